@@ -138,3 +138,166 @@ SELECT item_id, obs_date, own_stock, stock_c1, stock_c2, stock_c3, stock_c4 FROM
 
 REPAIR_STOCK_GAPS = f"""WITH {CLEAN_PANEL_STEPS}
 SELECT item_id, obs_date, own_stock, stock_c1, stock_c2, stock_c3, stock_c4 FROM clean_panel"""
+
+
+def _arrivals(source: str, share: str) -> str:
+    parts = [
+        f"SELECT item_id, rn, obs_date, '{c}' AS competitor, "
+        f"lag(stock_{c}) OVER w AS prev_stock, stock_{c} - lag(stock_{c}) OVER w AS volume "
+        f"FROM {source} WINDOW w AS (PARTITION BY item_id ORDER BY obs_date)"
+        for c in _C]
+    union = "\n  UNION ALL ".join(parts)
+    return (f"SELECT * FROM ({union}) a "
+            f"WHERE volume >= 100 AND volume >= CAST({share} AS DOUBLE) * prev_stock")
+
+
+DEMAND_STEPS = """
+demand AS (
+  SELECT item_id,
+    coalesce(CASE WHEN isnan(arg_min(monthly_demand, row_order)) THEN NULL
+                  ELSE arg_min(monthly_demand, row_order) END, 0) AS monthly_demand,
+    arg_min(unit_cost, row_order) AS unit_cost
+  FROM item_demand GROUP BY item_id
+)
+"""
+
+# Episodes by islands (row number minus row number within the out/in state),
+# restocks attached with a row-range join.
+EPISODE_STEPS = f"""
+{CLEAN_PANEL_STEPS},
+{DEMAND_STEPS},
+items AS (
+  SELECT p.item_id, bool_or(own_stock > 0) AS ever,
+    count(*) FILTER (WHERE obs_date >= (SELECT w FROM work) - 29) AS recent, count(*) AS n
+  FROM clean_panel p GROUP BY p.item_id
+),
+numbered AS (
+  SELECT p.*, row_number() OVER (PARTITION BY item_id ORDER BY obs_date) AS rn,
+    count(*) OVER (PARTITION BY item_id) AS last_rn,
+    coalesce(d.monthly_demand, 0) AS md,
+    CASE WHEN coalesce(d.monthly_demand, 0) >= 5 THEN d.monthly_demand / 20 ELSE 0 END AS thr
+  FROM clean_panel p LEFT JOIN demand d USING (item_id)
+),
+zero_isl AS (
+  SELECT n.*, rn - row_number() OVER (PARTITION BY item_id, own_stock <= 0 ORDER BY obs_date) AS grp
+  FROM numbered n JOIN items i USING (item_id)
+  WHERE i.ever AND i.recent >= 5
+),
+zero_runs AS (
+  SELECT item_id, min(rn) AS s_rn, max(rn) AS r_rn, max(last_rn) AS last_rn,
+    min(obs_date) AS start_date, count(*) AS rows, arg_min(own_stock, rn) AS first_own
+  FROM zero_isl WHERE own_stock <= 0 GROUP BY item_id, grp
+),
+zero_eps AS (
+  SELECT r.item_id, r.start_date, nx.obs_date AS end_date, r.rows, r.s_rn,
+    CASE WHEN nx.rn IS NULL THEN r.last_rn ELSE nx.rn END AS e_rn, nx.rn IS NULL AS open
+  FROM zero_runs r LEFT JOIN numbered nx ON nx.item_id = r.item_id AND nx.rn = r.r_rn + 1
+  WHERE r.first_own = 0 AND r.s_rn > 1 AND r.start_date >= (SELECT w FROM work) - 89
+),
+thr_isl AS (
+  SELECT n.*, rn - row_number() OVER (PARTITION BY item_id, own_stock < thr ORDER BY obs_date) AS grp
+  FROM numbered n JOIN items i USING (item_id)
+  WHERE i.ever AND i.recent >= 3 AND i.n >= 2
+),
+thr_runs AS (
+  SELECT item_id, min(rn) AS s_rn, max(rn) AS r_rn, max(last_rn) AS last_rn,
+    min(obs_date) AS start_date, count(*) AS rows
+  FROM thr_isl WHERE own_stock < thr GROUP BY item_id, grp
+),
+thr_eps AS (
+  SELECT r.item_id, r.start_date, nx.obs_date AS end_date, r.rows, r.s_rn,
+    CASE WHEN nx.rn IS NULL THEN r.last_rn ELSE nx.rn END AS e_rn, nx.rn IS NULL AS open
+  FROM thr_runs r LEFT JOIN numbered nx ON nx.item_id = r.item_id AND nx.rn = r.r_rn + 1
+  WHERE r.start_date >= (SELECT w FROM work) - 89
+),
+arr20 AS ({_arrivals('numbered', '0.2')}),
+arr10 AS ({_arrivals('numbered', '0.1')}),
+strict_arr AS (
+  SELECT e.item_id, e.start_date, a.competitor, a.obs_date, a.volume
+  FROM zero_eps e JOIN arr20 a ON a.item_id = e.item_id
+   AND a.rn BETWEEN e.s_rn + 2 AND CASE WHEN e.open THEN e.e_rn ELSE e.e_rn - 1 END
+),
+inclusive_arr AS (
+  SELECT e.item_id, e.start_date, a.competitor, a.obs_date, a.volume
+  FROM zero_eps e JOIN arr20 a ON a.item_id = e.item_id AND a.rn BETWEEN e.s_rn + 1 AND e.e_rn
+),
+threshold_arr AS (
+  SELECT e.item_id, e.start_date, a.competitor, a.obs_date, a.volume
+  FROM thr_eps e JOIN arr10 a ON a.item_id = e.item_id AND a.rn BETWEEN e.s_rn + 1 AND e.e_rn
+),
+names AS (
+  SELECT item_id, arg_min(item_name, obs_date) FILTER (WHERE item_name IS NOT NULL) AS item_name
+  FROM clean_panel GROUP BY item_id
+)
+"""
+
+
+def _episode_report(eps: str, arr: str, zero_variant: bool, extra: str = "") -> str:
+    bucket = ("CASE WHEN d <= 40 THEN '1-40' WHEN d <= 90 THEN '41-90' ELSE '>90' END"
+              if zero_variant else
+              "CASE WHEN d <= 0 THEN '0' WHEN d <= 40 THEN '1-40' WHEN d <= 90 THEN '41-90' ELSE '>90' END")
+    return f"""WITH {EPISODE_STEPS},
+tot AS (SELECT item_id, start_date, count(*) AS arrival_count, sum(volume) AS arrival_volume,
+          max(volume) AS max_delta, min(obs_date) AS first_arrival_date
+        FROM {arr} GROUP BY item_id, start_date),
+rep AS (
+  SELECT e.item_id, nm.item_name, e.start_date, e.end_date,
+    CASE WHEN e.end_date IS NULL THEN 'active' ELSE 'finished' END AS status,
+    CAST(datediff('day', e.start_date, coalesce(e.end_date, (SELECT w FROM work))) AS INTEGER) AS duration_days,
+    t.arrival_count, t.arrival_volume, t.max_delta, t.first_arrival_date,
+    CAST(datediff('day', e.start_date, t.first_arrival_date) AS INTEGER) AS lag_days,
+    datediff('day', e.start_date, (SELECT w FROM work)) AS d, e.s_rn, e.e_rn
+  FROM {eps} e JOIN tot t USING (item_id, start_date) LEFT JOIN names nm USING (item_id)
+)
+SELECT item_id, item_name, start_date, end_date, status, duration_days,
+  arrival_count, arrival_volume, {extra} first_arrival_date, lag_days, {{market}} {bucket} AS age_bucket
+FROM rep {{market_join}}
+ORDER BY CASE WHEN status = 'active' THEN 0 ELSE 1 END, start_date DESC, item_id"""
+
+
+DETECT_ARRIVALS = f"""WITH {EPISODE_STEPS}
+SELECT item_id, competitor, obs_date, prev_stock, volume FROM arr20"""
+
+ELIGIBLE_ITEMS = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT item_id, count(*) FILTER (WHERE obs_date >= (SELECT w FROM work) - 29) AS recent_rows
+FROM clean_panel GROUP BY item_id
+HAVING bool_or(own_stock > 0) AND recent_rows >= 5"""
+
+ZERO_STOCK_EPISODES = f"""WITH {EPISODE_STEPS}
+SELECT item_id, start_date, end_date, rows FROM zero_eps"""
+
+THRESHOLD_EPISODES = f"""WITH {EPISODE_STEPS}
+SELECT item_id, start_date, end_date, rows FROM thr_eps"""
+
+EPISODE_ARRIVALS = f"""WITH {EPISODE_STEPS}
+SELECT item_id, start_date, competitor, obs_date, volume FROM strict_arr"""
+
+EPISODE_REPORT_STRICT = _episode_report("zero_eps", "strict_arr", True).format(
+    market="", market_join="")
+EPISODE_REPORT_INCLUSIVE = _episode_report("zero_eps", "inclusive_arr", True).format(
+    market="", market_join="")
+EPISODE_REPORT_THRESHOLD = _episode_report("thr_eps", "threshold_arr", False, "max_delta,").format(
+    market="""CASE WHEN m.n >= 2 THEN m.lo END AS market_min,
+  CASE WHEN m.n >= 2 THEN m.hi END AS market_max,""",
+    market_join="""LEFT JOIN LATERAL (
+  SELECT count(*) AS n, min(stock_c1 + stock_c2 + stock_c3 + stock_c4) AS lo,
+         max(stock_c1 + stock_c2 + stock_c3 + stock_c4) AS hi
+  FROM numbered x WHERE x.item_id = rep.item_id AND x.rn BETWEEN rep.s_rn AND rep.e_rn) m ON true""")
+
+DEMAND_LOOKUP = f"WITH {DEMAND_STEPS} SELECT * FROM demand"
+
+CURRENT_STOCKOUTS = f"""WITH {EPISODE_STEPS},
+last_rows AS (
+  SELECT n.item_id, n.obs_date AS last_date, n.own_stock,
+    n.stock_c1 + n.stock_c2 + n.stock_c3 + n.stock_c4 AS competitor_total, n.md AS monthly_demand
+  FROM numbered n JOIN items i USING (item_id)
+  WHERE n.rn = n.last_rn AND i.ever AND i.recent >= 3
+)
+SELECT * FROM last_rows WHERE own_stock < monthly_demand / 20 AND competitor_total > 0"""
+
+CURRENT_STOCKOUT_START = f"""WITH {EPISODE_STEPS},
+ok AS (SELECT item_id, max(obs_date) FILTER (WHERE own_stock >= thr) AS last_ok_date
+       FROM numbered GROUP BY item_id)
+SELECT ok.item_id, ok.last_ok_date,
+  (SELECT min(obs_date) FROM numbered n WHERE n.item_id = ok.item_id AND n.obs_date > ok.last_ok_date) AS start_date
+FROM ok"""
