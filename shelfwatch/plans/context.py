@@ -1,10 +1,12 @@
 """Shared inputs of one run: tables, the clean panel and the work date.
 
 The clean panel feeds almost every report, so a run builds it once and
-checkpoints it to the session's shared checkpoint folder.  That cuts the
-lineage back to the raw feed (a lost executor recomputes from the
-checkpoint, not from the raw scan) and lets the work date be a literal in
-every later plan, so date filters fold into constants.
+writes it as a Parquet table in the run's folder below the shared
+checkpoint folder.  That cuts the lineage back to the raw feed (a lost
+executor re-reads the written panel, not the raw scan), computes the panel
+exactly once (a reliable ``checkpoint`` of an unpersisted plan computes it
+twice), keeps it columnar for pruning, and lets the work date be a literal
+in every later plan, so date filters fold into constants.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CUTOFF
 from ..operators import cleaning, episodes
-from ..session import checkpoint_root
-from ..sources.tables import read_optional, read_table
+from ..session import run_folder
+from ..sources.tables import PANEL_SCHEMA, read_optional, read_table
 
 
 class RunContext:
@@ -47,12 +49,13 @@ class RunContext:
 
     @cached_property
     def panel(self) -> DataFrame:
-        """The clean panel, checkpointed once per run."""
+        """The clean panel, materialised once per run."""
         built = cleaning.clean_panel(self.feed, self.holidays, self.cutoff)
         if not self.checkpoint:
             return built
-        checkpoint_root(self.spark)
-        return built.checkpoint(eager=True)
+        path = f"{run_folder(self.spark, 'panel')}/clean_panel"
+        built.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(PANEL_SCHEMA).parquet(path)
 
     @cached_property
     def work_date(self) -> dt.date:

@@ -133,7 +133,10 @@ def clean_panel_run(spark: SparkSession, data_dir: str, output: str,
     ctx = context(spark, data_dir)
     try:
         panel = ctx.panel
-        panel.write.mode("overwrite").partitionBy("obs_date").parquet(f"{output}/panel")
+        # One item-by-day panel date is small (one row per item), so each date
+        # is written by one task as one file.
+        panel.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date") \
+            .parquet(f"{output}/panel")
         Q.cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff).write.mode("overwrite") \
             .parquet(f"{output}/cleaning_audit")
         rows_in = ctx.feed.count()

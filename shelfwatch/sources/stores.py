@@ -83,7 +83,7 @@ def append_new_dates(spark: SparkSession, batch: DataFrame, store: str) -> int:
     new = new.withColumn("stored_at", F.localtimestamp()).select(*STORED_PANEL_SCHEMA.fieldNames())
     added = [r["obs_date"] for r in new.select("obs_date").distinct().collect()]
     if added:
-        new.write.mode("append").partitionBy("obs_date").parquet(store)
+        new.repartition("obs_date").write.mode("append").partitionBy("obs_date").parquet(store)
     return len(added)
 
 
