@@ -154,9 +154,9 @@ def _arrivals(source: str, share: str) -> str:
 DEMAND_STEPS = """
 demand AS (
   SELECT item_id,
-    coalesce(CASE WHEN isnan(arg_min(monthly_demand, row_order)) THEN NULL
-                  ELSE arg_min(monthly_demand, row_order) END, 0) AS monthly_demand,
-    arg_min(unit_cost, row_order) AS unit_cost
+    coalesce(CASE WHEN isnan(first(monthly_demand ORDER BY row_order)) THEN NULL
+                  ELSE first(monthly_demand ORDER BY row_order) END, 0) AS monthly_demand,
+    first(unit_cost ORDER BY row_order) AS unit_cost
   FROM item_demand GROUP BY item_id
 )
 """
@@ -301,3 +301,305 @@ ok AS (SELECT item_id, max(obs_date) FILTER (WHERE own_stock >= thr) AS last_ok_
 SELECT ok.item_id, ok.last_ok_date,
   (SELECT min(obs_date) FROM numbered n WHERE n.item_id = ok.item_id AND n.obs_date > ok.last_ok_date) AS start_date
 FROM ok"""
+
+
+# ---------------------------------------------------------------------------
+# Daily collapse parts, panel profiles and price moves.
+
+OWN_STOCK_DAILY = f"WITH {CLEAN_PANEL_STEPS} SELECT item_id, obs_date, own_stock FROM daily"
+COMPETITOR_STOCK_DAILY = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT item_id, obs_date, stock_c1, stock_c2, stock_c3, stock_c4 FROM daily"""
+MEDIAN_PRICE_DAILY = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT item_id, obs_date, price_c1, price_c2, price_c3, price_c4 FROM daily"""
+ITEM_TEXT_ROLLUP = f"WITH {CLEAN_PANEL_STEPS} SELECT item_id, item_name, sku_code, sku_name FROM rollup"
+
+DERIVED_COLUMNS = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT item_id, obs_date, stock_c1 + stock_c2 + stock_c3 + stock_c4 AS competitor_total, weekday
+FROM clean_panel"""
+
+STOCKOUT_THRESHOLD = f"""WITH {EPISODE_STEPS}
+SELECT DISTINCT item_id, md AS monthly_demand, thr AS threshold FROM numbered"""
+
+ITEM_METADATA = f"""WITH {EPISODE_STEPS}
+SELECT p.item_id, nm.item_name, max(p.obs_date) AS last_date
+FROM clean_panel p LEFT JOIN names nm USING (item_id) GROUP BY p.item_id, nm.item_name"""
+
+STOCK_SNAPSHOTS = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT item_id,
+  {_each('coalesce(max(stock_{c}) FILTER (WHERE obs_date = (SELECT w FROM work) - 1), 0) AS y_{c}')},
+  arg_max(own_stock, obs_date) AS last_own,
+  {_each('arg_max(stock_{c}, obs_date) AS last_{c}')}
+FROM clean_panel GROUP BY item_id"""
+
+PANEL_PROFILE = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT count(*) AS rows, count(DISTINCT item_id) AS items, count(DISTINCT obs_date) AS dates,
+  min(obs_date) AS min_date, max(obs_date) AS max_date,
+  count(DISTINCT item_id) FILTER (WHERE obs_date = (SELECT w FROM work)) AS items_on_work_date
+FROM clean_panel"""
+
+LAST_SEEN_DATES = f"""WITH {CLEAN_PANEL_STEPS},
+last AS (SELECT item_id, max(obs_date) AS last_date FROM clean_panel GROUP BY item_id)
+SELECT last_date, count(*) AS items FROM last GROUP BY last_date
+ORDER BY items DESC, last_date DESC LIMIT 5"""
+
+OWN_STOCK_PROFILE = f"""WITH {CLEAN_PANEL_STEPS},
+s AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE own_stock = 0) AS zero_rows,
+    count(*) FILTER (WHERE own_stock > 0) AS positive_rows,
+    count(*) FILTER (WHERE own_stock < 0) AS negative_rows,
+    quantile_cont(own_stock, 0.5) FILTER (WHERE own_stock > 0) AS median_positive,
+    max(own_stock) FILTER (WHERE own_stock > 0) AS max_positive
+  FROM clean_panel)
+SELECT zero_rows, positive_rows, negative_rows, zero_rows / n AS zero_share,
+  positive_rows / n AS positive_share, median_positive, max_positive,
+  CASE WHEN zero_rows / n > 0.5 THEN 'high_zero' WHEN zero_rows / n < 0.1 THEN 'low_zero'
+       ELSE 'normal' END AS band
+FROM s"""
+
+CALENDAR_CHECK = """
+SELECT count(*) FILTER (WHERE isodow(obs_date) >= 6) AS weekend_rows,
+  count(*) FILTER (WHERE isodow(obs_date) <= 5
+                   AND obs_date IN (SELECT holiday_date FROM holiday_dates)) AS holiday_rows,
+  count(*) FILTER (WHERE isodow(obs_date) >= 6) = 0
+  AND count(*) FILTER (WHERE isodow(obs_date) <= 5
+                       AND obs_date IN (SELECT holiday_date FROM holiday_dates)) = 0 AS ok
+FROM panel_store"""
+
+REMOVED_DATES = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT obs_date,
+  CASE WHEN isodow(obs_date) >= 6 THEN 'weekend'
+       WHEN obs_date IN (SELECT holiday_date FROM holiday_dates)
+         THEN 'holiday_' || CAST(year(obs_date) AS VARCHAR)
+       ELSE 'unexplained' END AS reason,
+  count(*) AS rows
+FROM collapsed WHERE obs_date NOT IN (SELECT obs_date FROM clean_panel)
+GROUP BY obs_date"""
+
+MISSING_DATES = """
+WITH win AS (SELECT (SELECT max(obs_date) FROM panel_store) - CAST(i AS INTEGER) AS d FROM range(16) r(i)),
+gone AS (SELECT d FROM win WHERE d NOT IN (SELECT obs_date FROM panel_store))
+SELECT count(*) AS missing_count, min(d) AS first_missing, max(d) AS last_missing FROM gone"""
+
+PRICE_STEPS = f"""
+{EPISODE_STEPS},
+filled AS (
+  SELECT item_id, obs_date,
+    {_each('last_value(CASE WHEN price_{c} <> 0 THEN price_{c} END IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price_{c}')}
+  FROM clean_panel
+),
+changes AS (
+  SELECT item_id, obs_date,
+    {_each('price_{c} - lag(price_{c}) OVER (PARTITION BY item_id ORDER BY obs_date) AS change_{c}')}
+  FROM filled
+),
+latest AS (
+  SELECT *, greatest(change_c1, change_c2, change_c3, change_c4) AS max_change,
+    least(change_c1, change_c2, change_c3, change_c4) AS min_change
+  FROM changes WHERE obs_date = (SELECT w FROM work)
+),
+price_changes AS (
+  SELECT item_id, change_c1, change_c2, change_c3, change_c4, max_change,
+    CASE WHEN change_c1 = max_change THEN 'c1' WHEN change_c3 = max_change THEN 'c3'
+         WHEN change_c2 = max_change THEN 'c2' WHEN change_c4 = max_change THEN 'c4' END AS max_competitor,
+    min_change,
+    CASE WHEN change_c1 = min_change THEN 'c1' WHEN change_c3 = min_change THEN 'c3'
+         WHEN change_c2 = min_change THEN 'c2' WHEN change_c4 = min_change THEN 'c4' END AS min_competitor
+  FROM latest WHERE max_change IS NOT NULL
+),
+second_last AS (SELECT max(obs_date) AS w2 FROM clean_panel WHERE obs_date < (SELECT w FROM work))
+"""
+
+PRICE_FORWARD_FILL = f"WITH {PRICE_STEPS} SELECT * FROM filled"
+PRICE_CHANGES = f"WITH {PRICE_STEPS} SELECT * FROM price_changes"
+
+
+def _top(value: str, owner: str, direction: str) -> str:
+    pick = " ".join(f"WHEN '{c}' THEN {{t}}.price_{c}" for c in _C)
+    return f"""WITH {PRICE_STEPS},
+top AS (
+  SELECT item_id, {owner} AS competitor, {value} AS change,
+    row_number() OVER (ORDER BY {value} {direction}, item_id) AS rank
+  FROM price_changes ORDER BY {value} {direction}, item_id LIMIT 20)
+SELECT CAST(top.rank AS INTEGER) AS rank, top.item_id, top.competitor, top.change,
+  CASE top.competitor {pick.format(t='p')} END AS price_prev,
+  CASE top.competitor {pick.format(t='l')} END AS price_last
+FROM top
+LEFT JOIN filled l ON l.item_id = top.item_id AND l.obs_date = (SELECT w FROM work)
+LEFT JOIN filled p ON p.item_id = top.item_id AND p.obs_date = (SELECT w2 FROM second_last)
+ORDER BY top.rank"""
+
+
+TOP_PRICE_RISES = _top("max_change", "max_competitor", "DESC")
+TOP_PRICE_DROPS = _top("min_change", "min_competitor", "ASC")
+
+COMPETITOR_DAILY_TOTALS = f"""WITH {CLEAN_PANEL_STEPS}
+SELECT obs_date, sum(own_stock) AS own_total,
+  {_each('sum(stock_{c}) AS total_{c}')}
+FROM clean_panel GROUP BY obs_date ORDER BY obs_date DESC LIMIT 20"""
+
+LATE_ROWS_REPORT = """
+SELECT CAST(s.loaded_at AS DATE) AS load_date, count(*) AS rows,
+  count(*) FILTER (WHERE date_diff('day', CAST(s.obs_ts AS DATE), CAST(s.loaded_at AS DATE)) >= 2) AS late_rows,
+  count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM stock_feed e
+    WHERE e.item_id IS NOT DISTINCT FROM s.item_id AND e.sku_code IS NOT DISTINCT FROM s.sku_code
+      AND e.obs_ts = s.obs_ts AND e.own_stock IS DISTINCT FROM s.own_stock
+      AND e.loaded_at < s.loaded_at)) AS corrections,
+  CAST(max(date_diff('day', CAST(s.obs_ts AS DATE), CAST(s.loaded_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM stock_feed s GROUP BY CAST(s.loaded_at AS DATE)"""
+
+# ---------------------------------------------------------------------------
+# Per-episode restock aggregates (strict profile) and the market range.
+
+ARRIVAL_SUMMARY = f"""WITH {EPISODE_STEPS},
+agg AS (SELECT item_id, start_date, count(*) AS n, sum(volume) AS vol, max(volume) AS mx,
+          count(DISTINCT competitor) AS k, string_agg(DISTINCT competitor, ', ' ORDER BY competitor) AS who
+        FROM strict_arr GROUP BY item_id, start_date)
+SELECT e.item_id, e.start_date, coalesce(a.n, 0) > 0 AS has_arrival, coalesce(a.n, 0) AS arrival_count,
+  coalesce(a.vol, 0) AS arrival_volume, a.mx AS max_delta, CAST(coalesce(a.k, 0) AS INTEGER) AS competitor_count,
+  coalesce(a.who, '') AS competitors
+FROM zero_eps e LEFT JOIN agg a USING (item_id, start_date)"""
+
+ARRIVALS_BY_COMPETITOR = f"""WITH {EPISODE_STEPS}
+SELECT e.item_id, e.start_date,
+  {_each("coalesce(sum(a.volume) FILTER (WHERE a.competitor = '{c}'), 0) AS volume_{c}")}
+FROM zero_eps e LEFT JOIN strict_arr a USING (item_id, start_date)
+GROUP BY e.item_id, e.start_date"""
+
+FIRST_ARRIVAL = f"""WITH {EPISODE_STEPS},
+first_days AS (SELECT item_id, start_date, min(obs_date) AS first_arrival_date FROM strict_arr GROUP BY ALL)
+SELECT f.item_id, f.start_date, f.first_arrival_date,
+  string_agg(a.competitor, ', ' ORDER BY a.competitor) AS first_competitors,
+  sum(a.volume) AS first_volume,
+  CAST(datediff('day', f.start_date, f.first_arrival_date) AS INTEGER) AS lag_days
+FROM first_days f JOIN strict_arr a ON a.item_id = f.item_id AND a.start_date = f.start_date
+  AND a.obs_date = f.first_arrival_date
+GROUP BY f.item_id, f.start_date, f.first_arrival_date"""
+
+ARRIVAL_LOG = f"""WITH {EPISODE_STEPS}
+SELECT e.item_id, e.start_date,
+  {_each("coalesce(string_agg(strftime(a.obs_date, '%d.%m.%y') || ' - ' || CAST(CAST(trunc(a.volume) AS BIGINT) AS VARCHAR) || ' шт', '; ' ORDER BY a.obs_date) FILTER (WHERE a.competitor = '{c}'), '0') AS log_{c}")}
+FROM zero_eps e LEFT JOIN strict_arr a USING (item_id, start_date)
+GROUP BY e.item_id, e.start_date"""
+
+EPISODE_MARKET_RANGE = f"""WITH {EPISODE_STEPS}
+SELECT e.item_id, e.start_date,
+  CASE WHEN count(*) >= 2 THEN min(x.stock_c1 + x.stock_c2 + x.stock_c3 + x.stock_c4) END AS market_min,
+  CASE WHEN count(*) >= 2 THEN max(x.stock_c1 + x.stock_c2 + x.stock_c3 + x.stock_c4) END AS market_max
+FROM thr_eps e JOIN numbered x ON x.item_id = e.item_id AND x.rn BETWEEN e.s_rn AND e.e_rn
+GROUP BY e.item_id, e.start_date"""
+
+# ---------------------------------------------------------------------------
+# Current report, loss report and its parts.
+
+REPORT_STEPS = f"""
+{EPISODE_STEPS},
+flagged AS (
+  SELECT n.item_id, n.obs_date AS last_date, n.own_stock,
+    n.stock_c1 + n.stock_c2 + n.stock_c3 + n.stock_c4 AS competitor_total, n.md AS monthly_demand
+  FROM numbered n JOIN items i USING (item_id)
+  WHERE n.rn = n.last_rn AND i.ever AND i.recent >= 3
+    AND n.own_stock < n.md / 20 AND n.stock_c1 + n.stock_c2 + n.stock_c3 + n.stock_c4 > 0
+),
+ok AS (SELECT item_id, max(obs_date) FILTER (WHERE own_stock >= thr) AS last_ok FROM numbered GROUP BY item_id),
+starts AS (
+  SELECT ok.item_id, (SELECT min(obs_date) FROM numbered n WHERE n.item_id = ok.item_id AND n.obs_date > ok.last_ok) AS start_date
+  FROM ok
+),
+cur_arr AS (
+  SELECT f.item_id, count(*) AS n, sum(a.volume) AS vol, min(a.obs_date) AS first_date,
+    string_agg(DISTINCT a.competitor, ', ' ORDER BY a.competitor) AS who
+  FROM flagged f JOIN starts s USING (item_id) JOIN arr10 a ON a.item_id = f.item_id AND a.obs_date > s.start_date
+  GROUP BY f.item_id
+),
+cur AS (
+  SELECT f.item_id, nm.item_name, s.start_date,
+    CAST(datediff('day', s.start_date, (SELECT w FROM work)) AS INTEGER) AS days_ago,
+    CASE WHEN s.start_date IS NULL THEN '>90'
+         WHEN datediff('day', s.start_date, (SELECT w FROM work)) <= 0 THEN '0'
+         WHEN datediff('day', s.start_date, (SELECT w FROM work)) <= 40 THEN '1-40'
+         WHEN datediff('day', s.start_date, (SELECT w FROM work)) <= 90 THEN '41-90' ELSE '>90' END AS age_bucket,
+    f.own_stock AS last_own, f.competitor_total AS last_total,
+    coalesce(c.n, 0) AS arrival_count, coalesce(c.vol, 0) AS arrival_volume,
+    c.first_date AS first_arrival_date,
+    CAST(datediff('day', s.start_date, c.first_date) AS INTEGER) AS lag_days,
+    coalesce(c.who, '') AS competitors_restocked
+  FROM flagged f LEFT JOIN starts s USING (item_id) LEFT JOIN cur_arr c USING (item_id)
+  LEFT JOIN names nm USING (item_id)
+),
+strict_tot AS (SELECT item_id, start_date, count(*) AS arrival_count, sum(volume) AS arrival_volume
+               FROM strict_arr GROUP BY ALL),
+eprep AS (
+  SELECT e.item_id, e.start_date, e.end_date,
+    CAST(datediff('day', e.start_date, coalesce(e.end_date, (SELECT w FROM work))) AS INTEGER) AS duration_days,
+    t.arrival_count, t.arrival_volume
+  FROM zero_eps e JOIN strict_tot t USING (item_id, start_date)
+),
+uni AS (
+  SELECT 'current' AS section, item_id, start_date, CAST(NULL AS DATE) AS end_date,
+    CAST(NULL AS INTEGER) AS duration_days, arrival_count, arrival_volume FROM cur
+  UNION ALL
+  SELECT 'finished', item_id, start_date, end_date, duration_days, arrival_count, arrival_volume FROM eprep
+),
+r2 AS (
+  SELECT section, item_id, start_date, end_date,
+    CASE WHEN section = 'current' THEN CAST(datediff('day', start_date, (SELECT w FROM work)) AS INTEGER)
+         ELSE duration_days END AS duration_days, arrival_count, arrival_volume
+  FROM uni WHERE NOT (section = 'finished' AND end_date IS NULL) AND coalesce(arrival_count, 0) > 0
+),
+rules AS (
+  SELECT section, item_id, start_date, end_date, duration_days, arrival_count, arrival_volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY section, item_id, start_date, end_date
+                                 ORDER BY duration_days) AS k FROM r2)
+  WHERE (section = 'current' OR k = 1) AND duration_days >= 3
+),
+rating AS (SELECT item_id, first(rating ORDER BY row_order) AS rating FROM item_rating GROUP BY item_id),
+dem AS (SELECT item_id, first(monthly_demand ORDER BY row_order) AS monthly_demand,
+          first(unit_cost ORDER BY row_order) AS unit_cost FROM item_demand GROUP BY item_id),
+sup AS (SELECT item_id, first(supplier ORDER BY row_order) AS supplier FROM item_supplier GROUP BY item_id),
+own AS (SELECT supplier, first(supplier_owner ORDER BY row_order) AS supplier_owner
+        FROM supplier_owner WHERE supplier IS NOT NULL GROUP BY supplier),
+prevkeys AS (SELECT DISTINCT item_id, start_date FROM previous_report WHERE trim(status) = 'Текущая'),
+loss AS (
+  SELECT r.section, r.item_id, nm.item_name, r.start_date, r.end_date, r.duration_days, r.arrival_volume,
+    d.monthly_demand, d.unit_cost, ra.rating, s.supplier, o.supplier_owner,
+    round_even(coalesce(d.unit_cost, 0) * coalesce(d.monthly_demand, 0) / 30
+               * coalesce(r.duration_days, 0) * 100, 0) / 100 AS lost_sales,
+    r.section = 'current' AND NOT EXISTS (
+      SELECT 1 FROM prevkeys p WHERE p.item_id = r.item_id
+        AND p.start_date IS NOT DISTINCT FROM r.start_date) AS is_new
+  FROM rules r LEFT JOIN rating ra USING (item_id) LEFT JOIN dem d USING (item_id)
+  LEFT JOIN sup s USING (item_id) LEFT JOIN own o ON o.supplier = s.supplier
+  LEFT JOIN names nm ON nm.item_id = r.item_id
+)
+"""
+
+CURRENT_STOCKOUT_REPORT = f"WITH {REPORT_STEPS} SELECT * FROM cur"
+UNION_REPORTS = f"WITH {REPORT_STEPS} SELECT * FROM uni"
+REPORT_RULES = f"WITH {REPORT_STEPS} SELECT * FROM rules"
+ENRICH_ITEM = f"""WITH {REPORT_STEPS}
+SELECT section, item_id, start_date, rating, monthly_demand, unit_cost FROM loss"""
+ENRICH_SUPPLIER = f"""WITH {REPORT_STEPS}
+SELECT section, item_id, start_date, supplier, supplier_owner FROM loss"""
+LOST_SALES = f"""WITH {REPORT_STEPS}
+SELECT section, item_id, start_date,
+  CASE WHEN section = 'current' THEN duration_days ELSE 0 END AS current_days,
+  CASE WHEN section = 'finished' THEN duration_days ELSE 0 END AS finished_days, lost_sales
+FROM loss"""
+LOSS_REPORT = f"WITH {REPORT_STEPS} SELECT * FROM loss"
+NEW_POSITIONS = f"""WITH {REPORT_STEPS}
+SELECT item_id, start_date, duration_days, lost_sales FROM loss WHERE section = 'current' AND is_new"""
+REPORT_TOTALS = f"""WITH {REPORT_STEPS}
+SELECT section, count(*) AS rows, count(monthly_demand) AS with_demand, count(rating) AS with_rating,
+  count(supplier) AS with_supplier, count(supplier_owner) AS with_owner, sum(lost_sales) AS lost_sales_total
+FROM loss GROUP BY section"""
+AGE_CATEGORY = f"WITH {REPORT_STEPS} SELECT item_id, start_date, days_ago, age_bucket FROM cur"
+EPISODE_TIMING = f"""WITH {REPORT_STEPS}
+SELECT item_id, start_date, CASE WHEN end_date IS NULL THEN 'active' ELSE 'finished' END AS status,
+  duration_days, CAST(datediff('day', e.start_date, a.first_date) AS INTEGER) AS lag_days
+FROM eprep e JOIN (SELECT item_id, start_date, min(obs_date) AS first_date FROM strict_arr GROUP BY ALL) a
+  USING (item_id, start_date)"""
+REPORT_ORDER = f"""WITH {REPORT_STEPS}
+SELECT row_number() OVER (ORDER BY CASE WHEN end_date IS NULL THEN 0 ELSE 1 END, start_date DESC, item_id) AS position,
+  item_id, start_date, CASE WHEN end_date IS NULL THEN 'active' ELSE 'finished' END AS status
+FROM eprep"""

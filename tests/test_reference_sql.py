@@ -4,7 +4,7 @@ import pytest
 
 from compare import duckdb_connection, frames_match
 from conftest import data_dir
-from shelfwatch.plans import detection, panel
+from shelfwatch.plans import detection, ingest, panel, prices, quality, reporting
 from shelfwatch.plans import reference_sql as sql
 
 CASES = [
@@ -26,6 +26,43 @@ CASES = [
     ("episode_report_strict", detection.episode_report_strict, sql.EPISODE_REPORT_STRICT, True),
     ("episode_report_inclusive", detection.episode_report_inclusive, sql.EPISODE_REPORT_INCLUSIVE, True),
     ("episode_report_threshold", detection.episode_report_threshold, sql.EPISODE_REPORT_THRESHOLD, True),
+    ("own_stock_daily", panel.own_stock_daily, sql.OWN_STOCK_DAILY, False),
+    ("competitor_stock_daily", panel.competitor_stock_daily, sql.COMPETITOR_STOCK_DAILY, False),
+    ("median_price_daily", panel.median_price_daily, sql.MEDIAN_PRICE_DAILY, False),
+    ("item_text_rollup", panel.item_text_rollup, sql.ITEM_TEXT_ROLLUP, False),
+    ("derived_columns", panel.derived_columns, sql.DERIVED_COLUMNS, False),
+    ("stockout_threshold", detection.stockout_threshold, sql.STOCKOUT_THRESHOLD, False),
+    ("item_metadata", detection.item_metadata, sql.ITEM_METADATA, False),
+    ("stock_snapshots", detection.stock_snapshots, sql.STOCK_SNAPSHOTS, False),
+    ("panel_profile", quality.panel_profile, sql.PANEL_PROFILE, False),
+    ("last_seen_dates", quality.last_seen_dates, sql.LAST_SEEN_DATES, False),
+    ("own_stock_profile", quality.own_stock_profile, sql.OWN_STOCK_PROFILE, False),
+    ("calendar_check", quality.calendar_check, sql.CALENDAR_CHECK, False),
+    ("removed_dates", quality.removed_dates, sql.REMOVED_DATES, False),
+    ("missing_dates", quality.missing_dates, sql.MISSING_DATES, False),
+    ("price_forward_fill", prices.price_forward_fill, sql.PRICE_FORWARD_FILL, False),
+    ("price_changes", prices.price_changes, sql.PRICE_CHANGES, False),
+    ("top_price_rises", prices.top_price_rises, sql.TOP_PRICE_RISES, False),
+    ("top_price_drops", prices.top_price_drops, sql.TOP_PRICE_DROPS, False),
+    ("competitor_daily_totals", prices.competitor_daily_totals, sql.COMPETITOR_DAILY_TOTALS, False),
+    ("late_rows_report", ingest.late_rows_report, sql.LATE_ROWS_REPORT, False),
+    ("arrival_summary", detection.arrival_summary, sql.ARRIVAL_SUMMARY, False),
+    ("arrivals_by_competitor", detection.arrivals_by_competitor, sql.ARRIVALS_BY_COMPETITOR, False),
+    ("first_arrival", detection.first_arrival, sql.FIRST_ARRIVAL, False),
+    ("arrival_log", detection.arrival_log, sql.ARRIVAL_LOG, False),
+    ("episode_market_range", detection.episode_market_range, sql.EPISODE_MARKET_RANGE, False),
+    ("current_stockout_report", detection.current_stockout_report, sql.CURRENT_STOCKOUT_REPORT, False),
+    ("union_reports", reporting.union_reports, sql.UNION_REPORTS, False),
+    ("report_rules", reporting.report_rules, sql.REPORT_RULES, False),
+    ("enrich_item", reporting.enrich_item, sql.ENRICH_ITEM, False),
+    ("enrich_supplier", reporting.enrich_supplier, sql.ENRICH_SUPPLIER, False),
+    ("lost_sales", reporting.lost_sales, sql.LOST_SALES, False),
+    ("loss_report", reporting.loss_report, sql.LOSS_REPORT, False),
+    ("new_positions", reporting.new_positions, sql.NEW_POSITIONS, False),
+    ("report_totals", reporting.report_totals, sql.REPORT_TOTALS, False),
+    ("age_category", detection.age_category, sql.AGE_CATEGORY, False),
+    ("episode_timing", detection.episode_timing, sql.EPISODE_TIMING, False),
+    ("report_order", detection.report_order, sql.REPORT_ORDER, False),
 ]
 
 
