@@ -233,7 +233,12 @@ def clean_panel(feed: DataFrame, holidays: DataFrame | None = None,
     repair, in that order: the zeroing maximum sees weekends and holidays,
     the repair does not.
     """
-    collapsed = collapse_daily(feed, cutoff)
+    return panel_from_collapsed(collapse_daily(feed, cutoff), holidays, holiday_list)
+
+
+def panel_from_collapsed(collapsed: DataFrame, holidays: DataFrame | None = None,
+                         holiday_list: Sequence[dt.date] | None = None) -> DataFrame:
+    """The clean panel from the daily collapse: zeroing, business days, gap repair."""
     zeroed = zero_small_stocks(collapsed)
     kept = business_days(zeroed, holidays, holiday_list)
     return repair_stock_gaps(kept).select(*PANEL_COLUMNS)

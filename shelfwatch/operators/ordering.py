@@ -7,22 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                  scratch: str | None = None) -> DataFrame:
     """Adds a 1-based, gap-free position following ``order``.
 
     The rows are range-partitioned and sorted; within each partition the
     low bits of ``monotonically_increasing_id`` count rows in order, and
     the high bits name the partition.  Per-partition counts (one row per
-    partition) give each partition's offset.  The sorted rows are
-    checkpointed first, so the range bounds cannot change between the
-    count and the numbering.
+    partition) give each partition's offset.  The numbered rows are written
+    to ``scratch`` (a fresh folder of the run by default) and read back, so
+    the sampled range bounds cannot change between the count and the
+    numbering.
     """
-    sorted_rows = (df.orderBy(*order)
-                   .withColumn("_mono", F.monotonically_increasing_id()))
-    sorted_rows = sorted_rows.checkpoint(eager=True)
+    spark = df.sparkSession
+    scratch = scratch or f"{run_folder(spark, 'positions')}/rows"
+    (df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
+     .write.mode("overwrite").parquet(scratch))
+    sorted_rows = spark.read.parquet(scratch)
     local = (sorted_rows.withColumn("_part", F.shiftright("_mono", 33))
              .withColumn("_idx", F.col("_mono").bitwiseAND(F.lit(_LOW_BITS))))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

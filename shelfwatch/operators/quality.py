@@ -137,7 +137,8 @@ def coercion_audit(uploads: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(feed: DataFrame, holidays: DataFrame,
-                   cutoff: str | dt.date = DEFAULT_CUTOFF) -> DataFrame:
+                   cutoff: str | dt.date = DEFAULT_CUTOFF,
+                   collapsed: DataFrame | None = None) -> DataFrame:
     """What cleaning changed, one row per step and column.
 
     'repeats': rows dropped as exact repeats; 'zeroed': cells set to 0 by
@@ -151,7 +152,8 @@ def cleaning_audit(feed: DataFrame, holidays: DataFrame,
                .select(F.lit("repeats").alias("step"), F.lit("*").alias("column_name"),
                        F.coalesce(F.col("cells"), F.lit(0)).cast("long").alias("cells")))
 
-    collapsed = C.collapse_daily(feed, cutoff)
+    if collapsed is None:
+        collapsed = C.collapse_daily(feed, cutoff)
     originals = collapsed.select("*", *[F.col(c).alias(f"_o_{c}") for c in MEASURE_COLUMNS])
     zeroed = C.zero_small_stocks(originals)
     both = zeroed

@@ -47,16 +47,28 @@ class RunContext:
     def holidays(self) -> DataFrame:
         return self.table("holiday_dates")
 
-    @cached_property
-    def panel(self) -> DataFrame:
-        """The clean panel, materialised once per run."""
-        built = cleaning.clean_panel(self.feed, self.holidays, self.cutoff)
+    def _materialise(self, built: DataFrame, name: str) -> DataFrame:
         if not self.checkpoint:
             return built
-        path = f"{run_folder(self.spark, 'panel')}/clean_panel"
+        path = f"{run_folder(self.spark, name)}/{name}"
         built.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(PANEL_SCHEMA).parquet(path)
 
+    @cached_property
+    def collapsed(self) -> DataFrame:
+        """The daily collapse of the raw feed (weekends included), materialised once.
+
+        It is the only step that shuffles raw rows; the panel, the cleaning
+        audit and the removed-dates report all start from it.
+        """
+        return self._materialise(cleaning.collapse_daily(self.feed, self.cutoff), "collapsed")
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        """The clean panel, materialised once per run."""
+        return self._materialise(cleaning.panel_from_collapsed(self.collapsed, self.holidays),
+                                 "clean_panel")
+
     @cached_property
     def work_date(self) -> dt.date:
         w = episodes.work_date(self.panel)

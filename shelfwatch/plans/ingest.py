@@ -51,12 +51,10 @@ def ingest_feed_append(spark: SparkSession, data_dir: str, start: dt.date | None
 
 def latest_extract(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rows of the newest extract of a store where each load lands under its load date."""
-    feed = context(spark, data_dir).feed
-    if store is None:
-        store = f"{run_folder(spark, 'extracts')}/extracts"
-        S.land_extracts(feed, store)
-    return S.read_latest_extract(spark, store).select("obs_ts", "item_id", "sku_code",
-                                                     "own_stock", "loaded_at")
+    columns = ("obs_ts", "item_id", "sku_code", "own_stock", "loaded_at")
+    if store is not None:
+        return S.read_latest_extract(spark, store).select(*columns)
+    return S.latest_by_load_day(context(spark, data_dir).feed).select(*columns)
 
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:

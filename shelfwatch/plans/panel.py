@@ -55,7 +55,7 @@ def last_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item and day from the SKU rows."""
-    return C.collapse_daily(context(spark, data_dir).feed)
+    return context(spark, data_dir).collapsed
 
 
 def own_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +88,13 @@ _STOCKS = ("item_id", "obs_date", "own_stock", "stock_c1", "stock_c2", "stock_c3
 
 def zero_small_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily collapse with small values of large series set to 0."""
-    return C.zero_small_stocks(C.collapse_daily(context(spark, data_dir).feed)).select(*_STOCKS)
+    return C.zero_small_stocks(context(spark, data_dir).collapsed).select(*_STOCKS)
 
 
 def business_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zeroed daily rows on business days only."""
     ctx = context(spark, data_dir)
-    zeroed = C.zero_small_stocks(C.collapse_daily(ctx.feed))
+    zeroed = C.zero_small_stocks(ctx.collapsed)
     return C.business_days(zeroed, ctx.holidays).select(*_STOCKS)
 
 
@@ -137,7 +137,7 @@ def clean_panel_run(spark: SparkSession, data_dir: str, output: str,
         # is written by one task as one file.
         panel.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date") \
             .parquet(f"{output}/panel")
-        Q.cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff).write.mode("overwrite") \
+        Q.cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff, ctx.collapsed).write.mode("overwrite") \
             .parquet(f"{output}/cleaning_audit")
         rows_in = ctx.feed.count()
         stats = panel.agg(F.count(F.lit(1)).alias("n"), F.min("obs_date").alias("lo"),

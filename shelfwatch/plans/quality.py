@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import cleaning as C
 from ..operators import quality as Q
 from .context import context
 
@@ -41,7 +40,7 @@ def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changed, per step and column."""
     ctx = context(spark, data_dir)
-    return Q.cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff)
+    return Q.cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff, ctx.collapsed)
 
 
 def calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates lost in cleaning, with the reason."""
     ctx = context(spark, data_dir)
-    return Q.removed_dates(C.collapse_daily(ctx.feed, ctx.cutoff), ctx.panel, ctx.holidays)
+    return Q.removed_dates(ctx.collapsed, ctx.panel, ctx.holidays)
 
 
 def _store_bounds(store: DataFrame):

@@ -63,6 +63,21 @@ def read_latest_extract(spark: SparkSession, store: str) -> DataFrame:
     return stored.filter(F.col("extract_date") == F.lit(newest)).drop("extract_date")
 
 
+def latest_by_load_day(feed: DataFrame) -> DataFrame:
+    """Rows of the newest load day of a feed that is not partitioned by it.
+
+    The newest day comes from one aggregate over ``loaded_at`` alone; the
+    row filter is a range on ``loaded_at``, pushed to the scan, where row
+    group statistics skip everything loaded earlier.
+    """
+    newest = feed.agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return feed.limit(0)
+    start = dt.datetime.combine(newest.date(), dt.time())
+    return feed.filter((F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
+                       & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")))
+
+
 def stored_dates(spark: SparkSession, store: str) -> list[dt.date]:
     """Dates a date-partitioned store holds (at most one per calendar day)."""
     try:
