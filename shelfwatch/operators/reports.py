@@ -369,3 +369,15 @@ def format_report(loss: DataFrame) -> DataFrame:
         txt("supplier_owner").alias("Ответственный"),
         round_half_even(F.col("lost_sales"), 2).alias("Упущенные продажи"),
         F.col("is_new").alias("Новая"))
+
+
+def loss_by_owner(loss: DataFrame) -> DataFrame:
+    """Lost sales and stock-out counts per supplier manager (NULL when unknown)."""
+    current = F.col("section") == "current"
+    return loss.groupBy("supplier_owner").agg(
+        F.count_distinct("item_id").alias("items"),
+        F.count_if(current).alias("current_rows"),
+        F.count_if(~current).alias("finished_rows"),
+        F.coalesce(F.sum(F.when(current, F.col("lost_sales"))), F.lit(0.0)).alias("current_lost_sales"),
+        F.coalesce(F.sum(F.when(~current, F.col("lost_sales"))), F.lit(0.0)).alias("finished_lost_sales"),
+        F.coalesce(F.sum("lost_sales"), F.lit(0.0)).alias("lost_sales_total"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CUTOFF
 from ..operators import cleaning, episodes
+from ..operators.validation import FEED_REQUIRED, require_columns
 from ..session import run_folder
 from ..sources.tables import PANEL_SCHEMA, read_optional, read_table
 
@@ -41,7 +42,7 @@ class RunContext:
 
     @property
     def feed(self) -> DataFrame:
-        return self.table("stock_feed")
+        return require_columns(self.table("stock_feed"), FEED_REQUIRED, "stock_feed")
 
     @property
     def holidays(self) -> DataFrame:

@@ -10,9 +10,6 @@ from ..operators import prices as P
 from ..operators import reports as R
 from .context import RunContext, context
 
-# Most dates a wide history may turn into columns.
-MAX_WIDE_DATES = 60
-
 
 def _second_last(ctx: RunContext):
     return ctx.panel.filter(F.col("obs_date") < F.lit(ctx.work_date)).agg(F.max("obs_date")).first()[0]
@@ -65,9 +62,8 @@ def wide_history(spark: SparkSession, data_dir: str, value: str = "own_stock",
                  n: int = 20) -> DataFrame:
     """Item by date pivot of own stock (or ``competitor_total``) over the recent history."""
     ctx = context(spark, data_dir)
-    history = P.recent_history(ctx.panel, _current_items(ctx), n).cache()
-    dates = [r["obs_date"] for r in history.select("obs_date").distinct()
-             .orderBy(F.desc("obs_date")).limit(MAX_WIDE_DATES).collect()]
+    history = P.recent_history(ctx.panel, _current_items(ctx), n)
+    # One column per distinct date of the history: at most one per panel day.
+    dates = [r["obs_date"] for r in history.select("obs_date").distinct().collect()]
     names = E.item_metadata(ctx.panel).select("item_id", "item_name")
-    return P.wide_history(history.filter(F.col("obs_date").isin(*dates)) if dates else history,
-                          names, value, dates)
+    return P.wide_history(history, names, value, dates)

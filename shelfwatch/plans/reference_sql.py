@@ -603,3 +603,11 @@ REPORT_ORDER = f"""WITH {REPORT_STEPS}
 SELECT row_number() OVER (ORDER BY CASE WHEN end_date IS NULL THEN 0 ELSE 1 END, start_date DESC, item_id) AS position,
   item_id, start_date, CASE WHEN end_date IS NULL THEN 'active' ELSE 'finished' END AS status
 FROM eprep"""
+LOSS_BY_OWNER = f"""WITH {REPORT_STEPS}
+SELECT supplier_owner, count(DISTINCT item_id) AS items,
+  count(*) FILTER (WHERE section = 'current') AS current_rows,
+  count(*) FILTER (WHERE section <> 'current') AS finished_rows,
+  coalesce(sum(lost_sales) FILTER (WHERE section = 'current'), 0) AS current_lost_sales,
+  coalesce(sum(lost_sales) FILTER (WHERE section <> 'current'), 0) AS finished_lost_sales,
+  coalesce(sum(lost_sales), 0) AS lost_sales_total
+FROM loss GROUP BY supplier_owner"""

@@ -172,3 +172,8 @@ def publish_report_full(spark: SparkSession, data_dir: str,
     typed = typed.withColumn("duration_days", F.col("duration_days").cast("long"))
     target.replace(typed)
     return target.read(spark).select(*PUBLISHED_COLUMNS)
+
+
+def loss_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost sales and stock-outs per supplier manager, the view each manager acts on."""
+    return R.loss_by_owner(build_loss_report(context(spark, data_dir)))

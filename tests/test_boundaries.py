@@ -269,3 +269,11 @@ def test_supplier_owner_exact_and_null(spark):
                                 "supplier string, supplier_owner string, row_order long")
     got = {r["item_id"]: (r["supplier"], r["supplier_owner"]) for r in R.enrich_supplier(rows, sup, own).collect()}
     assert got == {1: ("Other", "m1"), 2: (None, None), 3: ("", "m2")}
+
+
+def test_missing_columns_are_all_named(spark):
+    from shelfwatch.operators.validation import MissingColumnsError, require_columns
+    df = spark.createDataFrame([(1,)], "item_id long")
+    with pytest.raises(MissingColumnsError) as err:
+        require_columns(df, ("item_id", "obs_ts", "own_stock"), "feed")
+    assert "obs_ts" in str(err.value) and "own_stock" in str(err.value)

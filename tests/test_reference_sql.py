@@ -63,6 +63,7 @@ CASES = [
     ("age_category", detection.age_category, sql.AGE_CATEGORY, False),
     ("episode_timing", detection.episode_timing, sql.EPISODE_TIMING, False),
     ("report_order", detection.report_order, sql.REPORT_ORDER, False),
+    ("loss_by_owner", reporting.loss_by_owner, sql.LOSS_BY_OWNER, False),
 ]
 
 
