@@ -9,10 +9,12 @@ exactly-once across restarts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,10 @@ STATE_SCHEMA = T.StructType([
 ])
 _STOCKS = [f"stock_{c}" for c in COMPETITORS]
 
+# The state function runs in Python workers; shipping this module's code with
+# it means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def restock_alerts(rows: pd.DataFrame, previous: tuple | None, share: float,
                    min_units: float) -> tuple[pd.DataFrame, tuple | None]:
