@@ -102,3 +102,23 @@ def arrival_log(episodes: DataFrame, arrivals: DataFrame, rounding: str = "trunc
         return F.when(F.size(items) > 0, joined_text).otherwise(F.lit("0")).alias(f"log_{c}")
 
     return joined.select(*EPISODE_KEY, *[text(c) for c in COMPETITORS])
+
+
+def restock_lead_times(arrivals: DataFrame) -> DataFrame:
+    """Per competitor, days from a stock-out's start to that competitor's first restock in it.
+
+    The first restock per episode and competitor comes from one grouped pass;
+    the per-competitor figures from a second one.  There are only four
+    competitors, but every aggregate combines map-side, and the exact
+    median's buffer counts distinct lead days, which the episode lookback
+    bounds, so no task holds more than a few hundred values.
+    """
+    firsts = (arrivals.groupBy(*EPISODE_KEY, "competitor")
+              .agg(F.min("obs_date").alias("first_date")))
+    lead = F.datediff("first_date", "start_date")
+    return firsts.groupBy("competitor").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.min(lead).alias("min_days"),
+        F.avg(lead).alias("mean_days"),
+        F.median(lead).alias("median_days"),
+        F.max(lead).alias("max_days"))

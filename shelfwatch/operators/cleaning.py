@@ -1,11 +1,12 @@
 """From raw SKU snapshots to the clean item x business-day panel.
 
-Only the first step touches raw rows: the deduplication and the choice of
-each SKU's latest snapshot share one hash exchange on (item, SKU, day), so
-a hot item spreads over its SKUs and days.  The daily collapse then
-aggregates with a map-side partial aggregate, after which the panel holds
-one row per item and day and every per-item window is bounded by the
-number of days, whatever the raw volume.
+Only the first steps touch raw rows.  Exact repeats are removed with a
+map-side partial aggregate, so copies collapse before any shuffle; each
+SKU's latest snapshot is then chosen per (item, SKU, day), so a hot item
+spreads over its SKUs and days.  The daily collapse aggregates with a
+map-side partial aggregate too, after which the panel holds one row per
+item and day and every per-item window is bounded by the number of days,
+whatever the raw volume.
 """
 
 from __future__ import annotations
@@ -81,11 +82,13 @@ def counted_rows(feed: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> Dat
             .filter(F.col("item_id").isNotNull())
             .withColumn("obs_date", F.to_date("obs_ts"))
             .withColumn("sku_key", F.trim("sku_code")))
-    # One exchange serves both the repeat removal and the latest-snapshot
-    # window: both are keyed by columns that include (item, SKU, day).
-    keys = ("item_id", "sku_key", "obs_date")
-    deduped = rows.repartition(*keys).distinct()
-    latest = Window.partitionBy(*keys).orderBy(F.desc("obs_ts"), F.desc("loaded_at"))
+    # The repeat removal aggregates map-side before its exchange, so a group
+    # of copies, however large, reaches the shuffle as one row per task.
+    # The latest-snapshot window then keeps only rank-1 rows on the map side
+    # too (a partial group limit) before exchanging on (item, SKU, day).
+    deduped = rows.distinct()
+    latest = Window.partitionBy("item_id", "sku_key", "obs_date") \
+        .orderBy(F.desc("obs_ts"), F.desc("loaded_at"))
     return (deduped.withColumn("_rank", F.rank().over(latest))
             .filter(F.col("_rank") == 1).drop("_rank"))
 

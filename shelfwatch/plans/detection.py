@@ -86,6 +86,15 @@ def arrival_log(spark: SparkSession, data_dir: str, profile: str = "strict") ->
     return A.arrival_log(eps, arr, as_profile(profile).volume_rounding)
 
 
+def restock_lead_time(spark: SparkSession, data_dir: str, profile: str = "strict") -> DataFrame:
+    """Per competitor, how many days after our stock-out began it first restocked, over all episodes.
+
+    Shows which competitor reacts fastest to our gaps: episode counts and
+    the minimum, mean, median and maximum lead in days.
+    """
+    return A.restock_lead_times(E.episode_arrivals_from_rows(_rows(spark, data_dir, profile)))
+
+
 def episode_market_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per threshold episode, the lowest and highest competitor total from start to recovery."""
     return E.episode_market_range(_rows(spark, data_dir, THRESHOLD))

@@ -476,6 +476,16 @@ FROM first_days f JOIN strict_arr a ON a.item_id = f.item_id AND a.start_date =
   AND a.obs_date = f.first_arrival_date
 GROUP BY f.item_id, f.start_date, f.first_arrival_date"""
 
+# Days from each strict episode's start to each competitor's first restock in it.
+RESTOCK_LEAD_TIME = f"""WITH {EPISODE_STEPS},
+lead_days AS (
+  SELECT competitor, datediff('day', start_date, min(obs_date)) AS lead
+  FROM strict_arr GROUP BY item_id, start_date, competitor
+)
+SELECT competitor, count(*) AS episodes, CAST(min(lead) AS INTEGER) AS min_days,
+  avg(lead) AS mean_days, median(lead) AS median_days, CAST(max(lead) AS INTEGER) AS max_days
+FROM lead_days GROUP BY competitor"""
+
 ARRIVAL_LOG = f"""WITH {EPISODE_STEPS}
 SELECT e.item_id, e.start_date,
   {_each("coalesce(string_agg(strftime(a.obs_date, '%d.%m.%y') || ' - ' || CAST(CAST(trunc(a.volume) AS BIGINT) AS VARCHAR) || ' шт', '; ' ORDER BY a.obs_date) FILTER (WHERE a.competitor = '{c}'), '0') AS log_{c}")}

@@ -39,3 +39,27 @@ def test_episode_detection_shuffles_the_panel_once(spark):
     rows = E.episode_rows(ctx.panel, STRICT, ctx.work_date)
     text = rows._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") <= 1
+
+
+def test_repeats_collapse_before_the_raw_shuffle(spark):
+    """Copies of a row are merged map-side: an aggregate sits between the scan and the first exchange."""
+    d = data_dir("sf0.001")
+    text = plan_text(C.counted_rows(read_table(spark, d, "stock_feed")))
+    lines = text.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "FileScan" in line)
+    first_exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert any("HashAggregate" in line for line in lines[first_exchange + 1:scan])
+
+
+def test_many_copies_count_once(spark):
+    import datetime as dt
+
+    from helpers import feed
+
+    ts = dt.datetime(2025, 9, 1)
+    row = {"obs_ts": ts, "item_id": 7, "sku_code": "1", "own_stock": 5.0, "stock_c1": 3.0,
+           "price_c1": 10.0, "loaded_at": ts}
+    other = {**row, "sku_code": "2", "own_stock": 1.0, "price_c1": 20.0}
+    rows = C.daily_measures(C.counted_rows(feed(spark, [row] * 500 + [other]))).collect()
+    assert len(rows) == 1
+    assert rows[0]["own_stock"] == 6.0 and rows[0]["price_c1"] == 15.0

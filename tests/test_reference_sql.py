@@ -50,6 +50,7 @@ CASES = [
     ("arrivals_by_competitor", detection.arrivals_by_competitor, sql.ARRIVALS_BY_COMPETITOR, False),
     ("first_arrival", detection.first_arrival, sql.FIRST_ARRIVAL, False),
     ("arrival_log", detection.arrival_log, sql.ARRIVAL_LOG, False),
+    ("restock_lead_time", detection.restock_lead_time, sql.RESTOCK_LEAD_TIME, False),
     ("episode_market_range", detection.episode_market_range, sql.EPISODE_MARKET_RANGE, False),
     ("current_stockout_report", detection.current_stockout_report, sql.CURRENT_STOCKOUT_REPORT, False),
     ("union_reports", reporting.union_reports, sql.UNION_REPORTS, False),
