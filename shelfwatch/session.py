@@ -42,8 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write checkpoints and their run folders below it.  When the
-    setting is absent (a local session, a test) a private folder is made
-    and registered, so that ``DataFrame.checkpoint`` works.
+    setting is absent in a local session (a test, a laptop) a private
+    folder is made and registered, so that ``DataFrame.checkpoint`` works;
+    on a cluster a machine-local folder would be lost with its executor,
+    so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="shelfwatch-")
     sc.setCheckpointDir(configured)
     # The context may qualify the path (adds a scheme or a sub-folder).
