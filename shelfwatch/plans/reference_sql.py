@@ -621,3 +621,26 @@ SELECT supplier_owner, count(DISTINCT item_id) AS items,
   coalesce(sum(lost_sales) FILTER (WHERE section <> 'current'), 0) AS finished_lost_sales,
   coalesce(sum(lost_sales), 0) AS lost_sales_total
 FROM loss GROUP BY supplier_owner"""
+
+# Whole clean-panel history of items anyone held above 0 in the last 3 months.
+ACTIVE_ITEMS = f"""WITH {CLEAN_PANEL_STEPS},
+since AS (SELECT max(obs_date) - INTERVAL 3 MONTH AS m FROM clean_panel),
+held AS (
+  SELECT DISTINCT p.item_id FROM clean_panel p JOIN since s ON p.obs_date >= s.m
+  WHERE greatest(p.own_stock, p.stock_c1, p.stock_c2, p.stock_c3, p.stock_c4) > 0
+)
+SELECT item_id, obs_date, own_stock, stock_c1, stock_c2, stock_c3, stock_c4
+FROM clean_panel WHERE item_id IN (SELECT item_id FROM held)"""
+
+# Items of the current report and the threshold episode report, classed.
+REPORT_OVERLAP = f"""WITH c AS (SELECT DISTINCT item_id FROM ({CURRENT_STOCKOUT_REPORT})),
+e AS (SELECT item_id, count(*) AS n FROM ({EPISODE_REPORT_THRESHOLD}) GROUP BY item_id),
+classes(class) AS (VALUES ('both'), ('current_only'), ('episodes_only')),
+j AS (
+  SELECT CASE WHEN c.item_id IS NOT NULL AND e.item_id IS NOT NULL THEN 'both'
+              WHEN c.item_id IS NOT NULL THEN 'current_only' ELSE 'episodes_only' END AS class,
+         coalesce(e.n, 0) AS n
+  FROM c FULL JOIN e ON c.item_id = e.item_id
+)
+SELECT k.class, count(j.n) AS items, coalesce(sum(j.n), 0) AS episodes
+FROM classes k LEFT JOIN j ON j.class = k.class GROUP BY k.class"""

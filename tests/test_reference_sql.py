@@ -65,6 +65,8 @@ CASES = [
     ("episode_timing", detection.episode_timing, sql.EPISODE_TIMING, False),
     ("report_order", detection.report_order, sql.REPORT_ORDER, False),
     ("loss_by_owner", reporting.loss_by_owner, sql.LOSS_BY_OWNER, False),
+    ("active_items", panel.active_items, sql.ACTIVE_ITEMS, False),
+    ("report_overlap", detection.report_overlap, sql.REPORT_OVERLAP, False),
 ]
 
 
