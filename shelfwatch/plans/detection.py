@@ -218,12 +218,11 @@ def detection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count_if(F.col("end_date").isNull()).alias("strict_active"),
                      F.count_if(F.col("end_date").isNotNull()).alias("strict_finished"),
                      F.count_if(F.col("_a").isNotNull()).alias("strict_with_arrival")))
-    stages = ["items", "ever_stocked", "eligible_5", "eligible_3", "current",
-              "current_with_start", "strict_active", "strict_finished", "strict_with_arrival"]
-    # Three one-row aggregates side by side, joined on a constant key.
-    merged = (items.withColumn("_k", F.lit(1))
-              .join(cur.withColumn("_k", F.lit(1)), "_k")
-              .join(ep_stats.withColumn("_k", F.lit(1)), "_k"))
-    entries = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("count"))
-                        for s in stages])
-    return merged.select(F.explode(entries).alias("e")).select("e.*")
+    # Each one-row aggregate is turned into (stage, count) rows and the
+    # three are stacked, so no join pairs them.
+    parts = [(items, ["items", "ever_stocked", "eligible_5", "eligible_3"]),
+             (cur, ["current", "current_with_start"]),
+             (ep_stats, ["strict_active", "strict_finished", "strict_with_arrival"])]
+    stacked = [df.select(*[F.col(c).cast("long").alias(c) for c in cols])
+               .unpivot([], cols, "stage", "count") for df, cols in parts]
+    return stacked[0].unionByName(stacked[1]).unionByName(stacked[2])

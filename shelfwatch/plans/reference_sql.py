@@ -644,3 +644,23 @@ j AS (
 )
 SELECT k.class, count(j.n) AS items, coalesce(sum(j.n), 0) AS episodes
 FROM classes k LEFT JOIN j ON j.class = k.class GROUP BY k.class"""
+
+# Items passing each eligibility and stock-out test; strict episodes by status and restock.
+DETECTION_FUNNEL = f"""WITH {EPISODE_STEPS},
+cur AS (
+  SELECT n.item_id FROM numbered n JOIN items i USING (item_id)
+  WHERE n.rn = n.last_rn AND i.ever AND i.recent >= 3
+    AND n.own_stock < n.md / 20 AND n.stock_c1 + n.stock_c2 + n.stock_c3 + n.stock_c4 > 0
+),
+ok AS (SELECT item_id, max(obs_date) FILTER (WHERE own_stock >= thr) AS last_ok FROM numbered GROUP BY item_id),
+started AS (SELECT DISTINCT ok.item_id FROM ok JOIN numbered n ON n.item_id = ok.item_id AND n.obs_date > ok.last_ok)
+SELECT 'items' AS stage, count(*) AS count FROM items
+UNION ALL SELECT 'ever_stocked', count(*) FILTER (WHERE ever) FROM items
+UNION ALL SELECT 'eligible_5', count(*) FILTER (WHERE ever AND recent >= 5) FROM items
+UNION ALL SELECT 'eligible_3', count(*) FILTER (WHERE ever AND recent >= 3) FROM items
+UNION ALL SELECT 'current', count(*) FROM cur
+UNION ALL SELECT 'current_with_start', count(*) FROM cur WHERE item_id IN (SELECT item_id FROM started)
+UNION ALL SELECT 'strict_active', count(*) FILTER (WHERE open) FROM zero_eps
+UNION ALL SELECT 'strict_finished', count(*) FILTER (WHERE NOT open) FROM zero_eps
+UNION ALL SELECT 'strict_with_arrival', count(*) FROM zero_eps e
+  WHERE EXISTS (SELECT 1 FROM strict_arr a WHERE a.item_id = e.item_id AND a.start_date = e.start_date)"""

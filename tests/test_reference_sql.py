@@ -67,6 +67,7 @@ CASES = [
     ("loss_by_owner", reporting.loss_by_owner, sql.LOSS_BY_OWNER, False),
     ("active_items", panel.active_items, sql.ACTIVE_ITEMS, False),
     ("report_overlap", detection.report_overlap, sql.REPORT_OVERLAP, False),
+    ("detection_funnel", detection.detection_funnel, sql.DETECTION_FUNNEL, False),
 ]
 
 
