@@ -664,3 +664,16 @@ UNION ALL SELECT 'strict_active', count(*) FILTER (WHERE open) FROM zero_eps
 UNION ALL SELECT 'strict_finished', count(*) FILTER (WHERE NOT open) FROM zero_eps
 UNION ALL SELECT 'strict_with_arrival', count(*) FROM zero_eps e
   WHERE EXISTS (SELECT 1 FROM strict_arr a WHERE a.item_id = e.item_id AND a.start_date = e.start_date)"""
+
+# What cleaning changed: repeats dropped, cells zeroed and repaired, calendar rows dropped.
+CLEANING_AUDIT = f"""WITH {CLEAN_PANEL_STEPS},
+active AS (SELECT * FROM stock_feed WHERE active_flag = 'Да' AND obs_ts > TIMESTAMP '2025-01-01 00:00:00')
+SELECT 'repeats' AS step, '*' AS column_name,
+  (SELECT count(*) FROM active) - (SELECT count(*) FROM filtered) AS cells
+UNION ALL SELECT 'zeroed', 'own_stock', count(*) FILTER (WHERE z.own_stock IS DISTINCT FROM c.own_stock)
+  FROM zeroed z JOIN collapsed c USING (item_id, obs_date)
+{_each("UNION ALL SELECT 'zeroed', 'stock_{c}', count(*) FILTER (WHERE z.stock_{c} IS DISTINCT FROM c.stock_{c}) FROM zeroed z JOIN collapsed c USING (item_id, obs_date)", chr(10))}
+UNION ALL SELECT 'weekend', '*', count(*) FILTER (WHERE isodow(obs_date) > 5) FROM zeroed
+UNION ALL SELECT 'holiday', '*', count(*) FILTER (
+  WHERE isodow(obs_date) <= 5 AND obs_date IN (SELECT holiday_date FROM holiday_dates)) FROM zeroed
+{_each("UNION ALL SELECT 'repaired', 'stock_{c}', count(*) FILTER (WHERE p.stock_{c} IS DISTINCT FROM b.stock_{c}) FROM clean_panel p JOIN bdays b USING (item_id, obs_date)", chr(10))}"""

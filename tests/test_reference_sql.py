@@ -68,6 +68,7 @@ CASES = [
     ("active_items", panel.active_items, sql.ACTIVE_ITEMS, False),
     ("report_overlap", detection.report_overlap, sql.REPORT_OVERLAP, False),
     ("detection_funnel", detection.detection_funnel, sql.DETECTION_FUNNEL, False),
+    ("cleaning_audit", quality.cleaning_audit, sql.CLEANING_AUDIT, False),
 ]
 
 
