@@ -677,3 +677,31 @@ UNION ALL SELECT 'weekend', '*', count(*) FILTER (WHERE isodow(obs_date) > 5) FR
 UNION ALL SELECT 'holiday', '*', count(*) FILTER (
   WHERE isodow(obs_date) <= 5 AND obs_date IN (SELECT holiday_date FROM holiday_dates)) FROM zeroed
 {_each("UNION ALL SELECT 'repaired', 'stock_{c}', count(*) FILTER (WHERE p.stock_{c} IS DISTINCT FROM b.stock_{c}) FROM clean_panel p JOIN bdays b USING (item_id, obs_date)", chr(10))}"""
+
+# The 20 latest clean-panel rows of each item in the current stock-out report.
+RECENT_HISTORY = f"""WITH {REPORT_STEPS},
+ranked AS (
+  SELECT item_id, obs_date, own_stock, stock_c1 + stock_c2 + stock_c3 + stock_c4 AS competitor_total,
+    row_number() OVER (PARTITION BY item_id ORDER BY obs_date DESC) AS r
+  FROM clean_panel WHERE item_id IN (SELECT item_id FROM cur)
+)
+SELECT item_id, obs_date, own_stock, competitor_total FROM ranked WHERE r <= 20"""
+
+
+def _warehouse_float(c: str) -> str:
+    v = f"try_cast({c} AS FLOAT)"
+    return f"CASE WHEN isnan({v}) OR isinf({v}) THEN NULL ELSE {v} END AS {c}"
+
+
+def _warehouse_text(c: str) -> str:
+    return f"CASE WHEN lower(trim({c})) = 'nan' THEN NULL ELSE {c} END AS {c}"
+
+
+# Feed rows in warehouse types.
+WAREHOUSE_TYPES = f"""
+SELECT date_trunc('second', obs_ts) AS obs_ts, CAST(item_id AS BIGINT) AS item_id,
+  {", ".join(_warehouse_text(c) for c in ("active_flag", "item_name", "sku_code", "sku_name"))},
+  {", ".join(_warehouse_float(c) for c in ("own_stock", "stock_c1", "stock_c2", "stock_c3", "stock_c4",
+                                           "price_c1", "price_c2", "price_c3", "price_c4"))},
+  date_trunc('second', loaded_at) AS loaded_at
+FROM stock_feed"""

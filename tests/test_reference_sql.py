@@ -69,6 +69,8 @@ CASES = [
     ("report_overlap", detection.report_overlap, sql.REPORT_OVERLAP, False),
     ("detection_funnel", detection.detection_funnel, sql.DETECTION_FUNNEL, False),
     ("cleaning_audit", quality.cleaning_audit, sql.CLEANING_AUDIT, False),
+    ("recent_history", prices.recent_history, sql.RECENT_HISTORY, False),
+    ("warehouse_types", ingest.warehouse_types_query, sql.WAREHOUSE_TYPES, False),
 ]
 
 
