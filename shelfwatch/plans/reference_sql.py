@@ -705,3 +705,47 @@ SELECT date_trunc('second', obs_ts) AS obs_ts, CAST(item_id AS BIGINT) AS item_i
                                            "price_c1", "price_c2", "price_c3", "price_c4"))},
   date_trunc('second', loaded_at) AS loaded_at
 FROM stock_feed"""
+
+
+def _upload_timestamp(c: str) -> str:
+    t = f"trim({c})"
+    return f"""CASE
+    WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({t}, '%Y-%m-%d')
+    WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime({t}, '%Y-%m-%dT%H:%M:%S')
+    WHEN regexp_full_match({t}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') THEN try_strptime({t}, '%d.%m.%Y')
+  END"""
+
+
+def _upload_number(c: str) -> str:
+    t = f"trim({c})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST({t} AS DOUBLE) END"
+
+
+def _upload_key(c: str) -> str:
+    return f"CAST(trunc({_upload_number(c)}) AS BIGINT)"
+
+
+# Upload date and key text read in the analysis, storage and lookup key modes.
+NORMALIZE_KEYS = f"""
+SELECT obs_date AS raw_obs_date, item_id AS raw_item_id,
+  {_upload_timestamp('obs_date')} AS obs_ts,
+  {_upload_key('item_id')} AS key_analysis,
+  CASE WHEN regexp_full_match(regexp_replace(trim(item_id), '\\.0$', ''), '[0-9]+')
+       THEN regexp_replace(trim(item_id), '\\.0$', '') END AS key_storage,
+  coalesce(CAST({_upload_key('item_id')} AS VARCHAR), trim(item_id)) AS key_lookup
+FROM manual_feed"""
+
+# Typed rows of the text uploads whose date and key can be read.
+MANUAL_FEED_PARSE = f"""
+SELECT * FROM (
+  SELECT {_upload_timestamp('obs_date')} AS obs_ts, {_upload_key('item_id')} AS item_id,
+    active_flag, item_name, sku_code, sku_name,
+    {", ".join(f"coalesce({_upload_number(c)}, 0) AS {c}"
+               for c in ("own_stock", "stock_c1", "stock_c2", "stock_c3", "stock_c4"))},
+    {", ".join(f"{_upload_number(c)} AS {c}" for c in ("price_c1", "price_c2", "price_c3", "price_c4"))},
+    source_file
+  FROM manual_feed
+) WHERE obs_ts IS NOT NULL AND item_id IS NOT NULL"""

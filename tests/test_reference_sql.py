@@ -71,6 +71,8 @@ CASES = [
     ("cleaning_audit", quality.cleaning_audit, sql.CLEANING_AUDIT, False),
     ("recent_history", prices.recent_history, sql.RECENT_HISTORY, False),
     ("warehouse_types", ingest.warehouse_types_query, sql.WAREHOUSE_TYPES, False),
+    ("normalize_keys", ingest.normalize_keys, sql.NORMALIZE_KEYS, False),
+    ("manual_feed_parse", ingest.manual_feed_parse, sql.MANUAL_FEED_PARSE, False),
 ]
 
 
