@@ -749,3 +749,21 @@ SELECT * FROM (
     source_file
   FROM manual_feed
 ) WHERE obs_ts IS NOT NULL AND item_id IS NOT NULL"""
+
+
+def _audit_column(c: str, parsed: str | None) -> str:
+    missing = f"{c} IS NULL OR trim({c}) = ''"
+    bad = f"count(*) FILTER (WHERE NOT ({missing}) AND {parsed} IS NULL)" if parsed else "0"
+    return (f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {missing}) AS missing, "
+            f"CAST({bad} AS BIGINT) AS bad, "
+            f"(count(*) - count(*) FILTER (WHERE {missing})) / count(*) AS filled_share FROM manual_feed")
+
+
+# Per upload column: rows, missing values and values that cannot be read.
+COERCION_AUDIT = "\nUNION ALL ".join(
+    [_audit_column("obs_date", _upload_timestamp("obs_date")),
+     _audit_column("item_id", _upload_key("item_id"))]
+    + [_audit_column(c, None) for c in ("active_flag", "item_name", "sku_code", "sku_name")]
+    + [_audit_column(c, _upload_number(c)) for c in ("own_stock", "stock_c1", "stock_c2", "stock_c3",
+                                                     "stock_c4", "price_c1", "price_c2", "price_c3",
+                                                     "price_c4")])

@@ -73,6 +73,7 @@ CASES = [
     ("warehouse_types", ingest.warehouse_types_query, sql.WAREHOUSE_TYPES, False),
     ("normalize_keys", ingest.normalize_keys, sql.NORMALIZE_KEYS, False),
     ("manual_feed_parse", ingest.manual_feed_parse, sql.MANUAL_FEED_PARSE, False),
+    ("coercion_audit", quality.coercion_audit, sql.COERCION_AUDIT, False),
 ]
 
 
