@@ -145,7 +145,13 @@ def item_text_rollup(rows: DataFrame) -> DataFrame:
 
 
 def collapse_daily(feed: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """One row per item and day from the raw SKU rows (measures, weekday, item text)."""
+    """One row per item and day from the raw SKU rows (measures, weekday, item text).
+
+    The measures and the item text both start from the counted rows.  Spark
+    reuses the raw scan and the repeat-removal exchange for the two; the
+    (item, SKU, day) exchange appears in each branch but carries only that
+    branch's columns (measures or text), so the feed's bytes cross it once.
+    """
     rows = counted_rows(feed, cutoff)
     daily = daily_measures(rows).withColumn("weekday", weekday("obs_date"))
     text = item_text_rollup(rows)
