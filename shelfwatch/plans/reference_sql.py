@@ -767,3 +767,8 @@ COERCION_AUDIT = "\nUNION ALL ".join(
     + [_audit_column(c, _upload_number(c)) for c in ("own_stock", "stock_c1", "stock_c2", "stock_c3",
                                                      "stock_c4", "price_c1", "price_c2", "price_c3",
                                                      "price_c4")])
+
+# Feed rows of the newest load day, unchanged.
+LATEST_EXTRACT = """
+SELECT obs_ts, item_id, sku_code, own_stock, loaded_at FROM stock_feed
+WHERE CAST(loaded_at AS DATE) = (SELECT max(CAST(loaded_at AS DATE)) FROM stock_feed)"""

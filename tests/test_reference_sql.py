@@ -74,6 +74,7 @@ CASES = [
     ("normalize_keys", ingest.normalize_keys, sql.NORMALIZE_KEYS, False),
     ("manual_feed_parse", ingest.manual_feed_parse, sql.MANUAL_FEED_PARSE, False),
     ("coercion_audit", quality.coercion_audit, sql.COERCION_AUDIT, False),
+    ("latest_extract", ingest.latest_extract, sql.LATEST_EXTRACT, False),
 ]
 
 
