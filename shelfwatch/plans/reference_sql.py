@@ -772,3 +772,7 @@ COERCION_AUDIT = "\nUNION ALL ".join(
 LATEST_EXTRACT = """
 SELECT obs_ts, item_id, sku_code, own_stock, loaded_at FROM stock_feed
 WHERE CAST(loaded_at AS DATE) = (SELECT max(CAST(loaded_at AS DATE)) FROM stock_feed)"""
+
+# Automatic load range with the default run date: the gap before the newest stored date.
+LOAD_RANGE = f"""WITH gap AS ({MISSING_DATES})
+SELECT first_missing AS start_date, last_missing AS end_date, 'gap' AS reason FROM gap WHERE missing_count > 0"""

@@ -75,6 +75,7 @@ CASES = [
     ("manual_feed_parse", ingest.manual_feed_parse, sql.MANUAL_FEED_PARSE, False),
     ("coercion_audit", quality.coercion_audit, sql.COERCION_AUDIT, False),
     ("latest_extract", ingest.latest_extract, sql.LATEST_EXTRACT, False),
+    ("load_range", quality.load_range, sql.LOAD_RANGE, False),
 ]
 
 
