@@ -776,3 +776,21 @@ WHERE CAST(loaded_at AS DATE) = (SELECT max(CAST(loaded_at AS DATE)) FROM stock_
 # Automatic load range with the default run date: the gap before the newest stored date.
 LOAD_RANGE = f"""WITH gap AS ({MISSING_DATES})
 SELECT first_missing AS start_date, last_missing AS end_date, 'gap' AS reason FROM gap WHERE missing_count > 0"""
+
+# Every feed row as appended to the raw store over the whole span: day added, NaN measures NULL.
+INGEST_FEED_APPEND = f"""
+SELECT obs_ts, CAST(obs_ts AS DATE) AS obs_date, item_id, active_flag, item_name, sku_code, sku_name,
+  {", ".join(f"{_nan_null(c)} AS {c}" for c in ("own_stock", "stock_c1", "stock_c2", "stock_c3",
+                                                "stock_c4", "price_c1", "price_c2", "price_c3",
+                                                "price_c4"))},
+  loaded_at
+FROM stock_feed"""
+
+# A fresh warehouse table loaded from the stored panel: every stored row in warehouse types.
+WAREHOUSE_APPEND_NEW_DATES = f"""
+SELECT CAST(item_id AS BIGINT) AS item_id, obs_date,
+  {", ".join(_warehouse_float(c) for c in ("own_stock", "stock_c1", "stock_c2", "stock_c3", "stock_c4",
+                                           "price_c1", "price_c2", "price_c3", "price_c4"))},
+  CAST(weekday AS BIGINT) AS weekday,
+  {", ".join(_warehouse_text(c) for c in ("item_name", "sku_code", "sku_name"))}
+FROM panel_store"""

@@ -76,6 +76,8 @@ CASES = [
     ("coercion_audit", quality.coercion_audit, sql.COERCION_AUDIT, False),
     ("latest_extract", ingest.latest_extract, sql.LATEST_EXTRACT, False),
     ("load_range", quality.load_range, sql.LOAD_RANGE, False),
+    ("ingest_feed_append", ingest.ingest_feed_append, sql.INGEST_FEED_APPEND, False),
+    ("warehouse_append_new_dates", ingest.warehouse_append_new_dates, sql.WAREHOUSE_APPEND_NEW_DATES, False),
 ]
 
 
