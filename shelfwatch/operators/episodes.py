@@ -241,6 +241,23 @@ def episode_market_range(tagged: DataFrame) -> DataFrame:
                         F.when(F.col("_n") >= 2, F.col("hi")).alias("market_max"))
 
 
+def stockout_recurrence(episodes: DataFrame) -> DataFrame:
+    """Per item: its stock-out episodes, first and last start, and the mean days between starts.
+
+    The mean of the gaps between consecutive starts telescopes to
+    (last start - first start) / (episodes - 1), so one grouped pass with a
+    partial aggregate gives it without ordering an item's episodes; it is
+    NULL for an item with a single episode.
+    """
+    per_item = episodes.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.min("start_date").alias("first_start"),
+        F.max("start_date").alias("last_start"))
+    gap = F.when(F.col("episodes") > 1,
+                 F.datediff("last_start", "first_start") / (F.col("episodes") - 1))
+    return per_item.withColumn("mean_gap_days", gap)
+
+
 def item_metadata(panel: DataFrame) -> DataFrame:
     """Per item: the name of its earliest row with a name, and its last date."""
     named = F.when(F.col("item_name").isNotNull(), F.struct("obs_date", "item_name"))

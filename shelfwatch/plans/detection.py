@@ -95,6 +95,15 @@ def restock_lead_time(spark: SparkSession, data_dir: str, profile: str = "strict
     return A.restock_lead_times(E.episode_arrivals_from_rows(_rows(spark, data_dir, profile)))
 
 
+def stockout_recurrence(spark: SparkSession, data_dir: str, profile: str = "strict") -> DataFrame:
+    """Per item, how often it ran out within the lookback and how many days apart the runs began.
+
+    Items that run out again and again point at a replenishment problem
+    rather than a one-off gap.
+    """
+    return E.stockout_recurrence(E.episodes_from_rows(_rows(spark, data_dir, profile)))
+
+
 def episode_market_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per threshold episode, the lowest and highest competitor total from start to recovery."""
     return E.episode_market_range(_rows(spark, data_dir, THRESHOLD))

@@ -794,3 +794,13 @@ SELECT CAST(item_id AS BIGINT) AS item_id, obs_date,
   CAST(weekday AS BIGINT) AS weekday,
   {", ".join(_warehouse_text(c) for c in ("item_name", "sku_code", "sku_name"))}
 FROM panel_store"""
+
+# Per item: strict episodes in the lookback, first and last start, mean days between starts.
+STOCKOUT_RECURRENCE = f"""WITH {EPISODE_STEPS},
+starts AS (
+  SELECT item_id, start_date, lag(start_date) OVER (PARTITION BY item_id ORDER BY start_date) AS prev_start
+  FROM zero_eps
+)
+SELECT item_id, count(*) AS episodes, min(start_date) AS first_start, max(start_date) AS last_start,
+  avg(datediff('day', prev_start, start_date)) AS mean_gap_days
+FROM starts GROUP BY item_id"""

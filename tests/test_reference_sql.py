@@ -78,6 +78,7 @@ CASES = [
     ("load_range", quality.load_range, sql.LOAD_RANGE, False),
     ("ingest_feed_append", ingest.ingest_feed_append, sql.INGEST_FEED_APPEND, False),
     ("warehouse_append_new_dates", ingest.warehouse_append_new_dates, sql.WAREHOUSE_APPEND_NEW_DATES, False),
+    ("stockout_recurrence", detection.stockout_recurrence, sql.STOCKOUT_RECURRENCE, False),
 ]
 
 
