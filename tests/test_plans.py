@@ -63,3 +63,15 @@ def test_many_copies_count_once(spark):
     rows = C.daily_measures(C.counted_rows(feed(spark, [row] * 500 + [other]))).collect()
     assert len(rows) == 1
     assert rows[0]["own_stock"] == 6.0 and rows[0]["price_c1"] == 15.0
+
+
+def test_competitor_lead_times_combine_before_their_exchange(spark):
+    """Only four competitor keys: every aggregate, the median included, runs partially map-side."""
+    from shelfwatch.operators import arrivals as A
+    from shelfwatch.operators import episodes as E
+
+    ctx = RunContext(spark, data_dir("sf0.001"))
+    arrivals = E.episode_arrivals_from_rows(E.episode_rows(ctx.panel, STRICT, ctx.work_date))
+    text = plan_text(A.restock_lead_times(arrivals))
+    assert_clean_plan(text)
+    assert "partial_percentile" in text and "partial_count" in text
