@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,9 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's outputs, below the shared root."""
-    root = spark.conf.get("shelfwatch.output.dir", None) or checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh path for one run's outputs, below the shared root; its writer creates it.
+
+    ``shelfwatch.output.dir`` replaces the root.  On a cluster it may not be a
+    machine-local (``file:``) folder, which other executors cannot read.
+    """
+    root = spark.conf.get("shelfwatch.output.dir", None)
+    if root and root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("shelfwatch.output.dir must be a folder every executor can reach")
+    return f"{(root or checkpoint_root(spark)).rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
