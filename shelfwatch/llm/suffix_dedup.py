@@ -3,7 +3,8 @@
 Every string of LENGTH bytes has an anchor, its smallest k-gram by hash, and equal
 strings have equal anchors.  Strings whose anchor occurs once cannot repeat.  The rest is
 sent, packed into stretches that share an anchor, to shards where all stretches of an
-anchor meet.  A suffix array of each shard then finds the equal strings.
+anchor meet.  There equal stretches are settled at once, and a suffix array of the others
+finds the equal strings.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ WINDOW = LENGTH - GRAM + 1
 # Bits of the table of repeated anchors that every task holds (8 MB).  A fuller table lets more
 # strings through to the shards, with the same result.
 TABLE_BITS = 1 << 26
-# Bytes of text per suffix array; memory is some 100 times that.
-SHARD_BYTES = 2 << 20
+# Bytes of stretches per shard; memory is up to 100 times that.
+SHARD_BYTES = 4 << 20
 PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -70,6 +72,12 @@ def repeated_anchors(docs: DataFrame, text: str) -> np.ndarray:
     return table
 
 
+def _gather(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given parts of ``data`` side by side, and where each begins."""
+    cuts = np.concatenate([[0], np.cumsum(size)])
+    return data[np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)], cuts
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Stretches of neighbouring strings with one repeated anchor: anchor, document, start, bytes."""
     for batch in batches:
@@ -80,21 +88,21 @@ def _stretches(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator
             start, place, hashed = start[often], place[often], hashed[often]
             if not len(start):
                 continue
-            new = (np.diff(place, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1)
+            # Periodic text meets the same anchor again and again; it stays in one stretch.
+            new = np.append(True, hashed[1:] != hashed[:-1]) | (np.diff(start, prepend=-1) != 1)
             head = np.flatnonzero(new)
             tail = np.append(head[1:], len(start)) - 1
             begin, end = start[head], start[tail] + LENGTH
             row = np.searchsorted(offsets, begin, "right") - 1
             size = end - begin
-            cuts = np.concatenate([[0], np.cumsum(size)])
-            taken = data[np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)]
+            taken, cuts = _gather(data, begin, size)
             rows = pa.array(first + row)
             yield pa.RecordBatch.from_arrays([
                 pa.array(hashed[head].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
-                pa.array((begin - offsets[row]).astype(np.int32)),
+                pa.array((begin - offsets[row]).astype(np.int32)), pa.array(place[head] != place[tail]),
                 pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(cuts.astype(np.int32)),
                                                                pa.py_buffer(taken)])],
-                names=["anchor", "doc", "version", "start", "bytes"])
+                names=["anchor", "doc", "version", "start", "loops", "bytes"])
 
 
 def prefix_ranks(data: np.ndarray, depth: int = 64) -> np.ndarray:
@@ -165,24 +173,39 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def solve(table: pa.Table) -> pa.RecordBatch:
         nonlocal seen, open_anchor
-        anchor, doc, version, begin = (table[c].to_numpy() for c in ("anchor", "doc", "version", "start"))
+        anchor, doc, version, begin, loops = (
+            table[c].to_numpy() for c in ("anchor", "doc", "version", "start", "loops"))
         column = table["bytes"].combine_chunks()
         column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
         (_, data, offsets), = tokens.pieces(column, 1 << 40)
-        size = np.diff(offsets)
-        start, repeat, hashed = _repeats(data, size, seen if anchor[0] == open_anchor else np.zeros(0, np.uint64))
-        of = np.repeat(np.arange(len(size)), size - LENGTH + 1)
+        size, content = np.diff(offsets), tokens.span_hashes(data, offsets[:-1], offsets[1:])
+        # Of equal stretches all but the first are repeats throughout.  A stretch holds no string twice
+        # unless it loops, so an anchor with one stretch left needs no suffix array.
+        order = np.lexsort((content, anchor))
+        new = np.ones(len(order), bool)
+        new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+        copies, single = order[~new], order[new]
+        of_anchor = anchor[single]
+        alone = np.append(True, of_anchor[1:] != of_anchor[:-1]) & np.append(of_anchor[1:] != of_anchor[:-1], True)
+        spans_shards = (of_anchor == open_anchor) | (of_anchor == anchor[-1])
+        work = np.sort(single[~alone | loops[single] | spans_shards])
+        taken, cuts = _gather(data, offsets[work], size[work])
+        start, repeat, hashed = _repeats(taken, size[work],
+                                         seen if anchor[0] == open_anchor else np.zeros(0, np.uint64))
+        of = np.repeat(np.arange(len(work)), size[work] - LENGTH + 1)
         # Only the last anchor can go on in the next shard.
-        last = np.unique(hashed[anchor[of] == anchor[-1]])
+        last = np.unique(hashed[anchor[work][of] == anchor[-1]])
         seen = np.union1d(seen, last) if anchor[-1] == open_anchor else last
         open_anchor = anchor[-1]
         start, of = start[repeat], of[repeat]
         head = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(of, prepend=-1) != 0))
         tail = np.append(head[1:], len(start)) - 1
-        row, shift = of[head], begin[of[head]] - offsets[of[head]]
+        row = np.concatenate([work[of[head]], copies])
+        left = np.concatenate([start[head] - cuts[of[head]], np.zeros(len(copies), np.int64)]) + begin[row]
+        right = np.concatenate([start[tail] - cuts[of[head]] + LENGTH, size[copies]]) + begin[row]
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[row]), pa.array(version[row]), pa.array((start[head] + shift).astype(np.int32)),
-             pa.array((start[tail] + shift + LENGTH).astype(np.int32))], names=["doc", "version", "start", "end"])
+            [pa.array(doc[row]), pa.array(version[row]), pa.array(left.astype(np.int32)),
+             pa.array(right.astype(np.int32))], names=["doc", "version", "start", "end"])
 
     previous = None
     for batch in batches:
@@ -192,11 +215,14 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          (where[:, 1:] == where[:, :-1]).all(axis=0))[:len(batch)]
         previous = where[:, -1] if len(batch) else previous
         rest = batch.filter(pa.array(~same))
-        step = max(1, SHARD_BYTES // (2 * LENGTH))
-        for at in range(0, len(rest), step):
-            waiting.append(rest.slice(at, step))
-            held += len(waiting[-1])
-            if held >= step:
+        ends = np.cumsum(pc.binary_length(rest.column(5)).to_numpy().astype(np.int64))
+        at = 0
+        while at < len(rest):
+            done = ends[at - 1] if at else 0
+            upto = max(at + 1, int(np.searchsorted(ends, done + SHARD_BYTES - held, "right")))
+            waiting.append(rest.slice(at, upto - at))
+            held, at = held + ends[upto - 1] - done, upto
+            if held >= SHARD_BYTES or at < len(rest):
                 yield solve(pa.Table.from_batches(waiting))
                 waiting, held = [], 0
     if held:
@@ -236,7 +262,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text))
     runs = (known.select("doc", "version", text)
             .mapInArrow(lambda it: _stretches(it, table.value),
-                        "anchor bigint, doc bigint, version bigint, start int, bytes binary")
+                        "anchor bigint, doc bigint, version bigint, start int, loops boolean, bytes binary")
             .repartition("anchor").sortWithinPartitions("anchor", "doc", "version", "start")
             .mapInArrow(_shards, "doc bigint, version bigint, start int, end int")
             .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))

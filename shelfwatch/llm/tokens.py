@@ -108,6 +108,14 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = PLAIN,
     return Words(np.repeat(np.arange(rows), np.diff(first)), start, end, hashed, first, heads)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span."""
+    up, down = _POWERS.get(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes from each place on, as far as they fit."""
     n = len(data)
