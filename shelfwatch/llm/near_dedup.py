@@ -24,17 +24,25 @@ from shelfwatch.llm.storage import stored
 # share no band with a chance of (1 - 0.8^4)^32, about 5 in 100 million.
 BANDS, LANES, MANTISSA_BITS = 32, 4, 10
 REGISTERS = BANDS * LANES
-EMPTY_BAND = -1
+# Where an untouched register looks for a value: from a place of its own in odd steps, which
+# visits every register.  Small sets then agree register by register as large ones do.
+_DRAW = np.random.default_rng(5)
+FIRST_LOOK, STEP = _DRAW.integers(0, REGISTERS, REGISTERS), 2 * _DRAW.integers(0, REGISTERS // 2, REGISTERS) + 1
 # Chance that different minima of one bucket share a register.
 COLLISION = 0.17 / 2 ** MANTISSA_BITS
-# Estimates below the threshold by this much (over six standard errors) are dropped.
-MARGIN = 0.25
+# Estimates below the threshold by this much (five standard errors) are dropped.
+MARGIN = 0.177
+# Sets up to this size travel whole beside their sketch, which then holds no less.
+SMALL = 64
 # A broadcast of candidate ids takes 8 bytes a row in the plan, some 40 in memory.
 BROADCAST_IDS = 2_000_000
 
 
 def registers(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
-    """Registers of each row; ``hashes`` ascend within a row.  Untouched ones are 65535."""
+    """Registers of each row; ``hashes`` ascend within a row.
+
+    Untouched registers borrow from others; those of a row without hashes are 65535.
+    """
     bucket = rows * REGISTERS + (hashes >> np.uint64(57)).astype(np.int64)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     # The double nearest to the rest of the minimum holds both parts; the low
@@ -45,7 +53,17 @@ def registers(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
     mantissa = (bits >> np.uint64(52 - MANTISSA_BITS)).astype(np.int64) & (2 ** MANTISSA_BITS - 1)
     found = np.full(n_rows * REGISTERS, 65535, np.uint16)
     found[bucket[first]] = zeros * 2 ** MANTISSA_BITS + mantissa
-    return found.reshape(n_rows, REGISTERS)
+    found = found.reshape(n_rows, REGISTERS)
+    touched = found != 65535
+    row, register = np.nonzero(~touched & touched.any(axis=1)[:, None])
+    for look in range(REGISTERS):
+        source = (FIRST_LOOK[register] + look * STEP[register]) % REGISTERS
+        hit = touched[row, source]
+        found[row[hit], register[hit]] = found[row[hit], source[hit]]
+        row, register = row[~hit], register[~hit]
+        if not len(row):
+            break
+    return found
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
@@ -74,8 +92,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(done, len(sets)), pa.array(lengths),
                 pa.array([_set_id(s) for s in sets], pa.binary()),
-                _lists(bands.view(np.int64).ravel(), np.full(len(sets), BANDS))],
-                names=["doc_id", "n_shingles", "set_id", "bands"])
+                _lists(bands.view(np.int64).ravel(), np.full(len(sets), BANDS)),
+                _lists(np.concatenate([s for s in sets if len(s) <= SMALL] or [np.zeros(0, np.uint64)])
+                       .view(np.int64), np.where(lengths <= SMALL, lengths, 0))],
+                names=["doc_id", "n_shingles", "set_id", "bands", "small"])
             done += len(sets)
 
 
@@ -90,20 +110,19 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two sketches, less the registers expected to agree by chance."""
-    def lanes(test):
-        return F.aggregate(F.zip_with(a, b, test), F.lit(0), lambda total, n: total + n)
+    def equal_lanes(x: Column, y: Column) -> Column:
+        different = x.bitwiseXOR(y)
+        return sum(((F.shiftrightunsigned(different, 16 * lane).bitwiseAND(F.lit(65535)) == 0).cast("int")
+                    for lane in range(LANES)), F.lit(0))
+
+    agree = F.aggregate(F.zip_with(a, b, equal_lanes), F.lit(0), lambda total, n: total + n)
+    return (agree / REGISTERS - COLLISION) / (1 - COLLISION)
 
-    def count(x, y, agree):
-        found = F.lit(0)
-        for lane in range(LANES):
-            left, right = (F.shiftrightunsigned(v, 16 * lane).bitwiseAND(F.lit(65535)) for v in (x, y))
-            same = (left == right) & (left != 65535)
-            found += (same if agree else (left != 65535) | (right != 65535)).cast("int")
-        return found
 
-    agree = lanes(lambda x, y: count(x, y, True))
-    used = lanes(lambda x, y: count(x, y, False))
-    return (agree - used * COLLISION) / (used * (1 - COLLISION))
+def similar(x: Column, y: Column, threshold: float) -> Column:
+    """Whether two shingle sets are at least so similar."""
+    common = F.size(F.array_intersect(x, y))
+    return common * 100 >= (F.size(x) + F.size(y) - common) * round(threshold * 100)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, size: int,
@@ -125,10 +144,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, si
                   .select(text).mapInArrow(lambda it: _full_sets(it, size),
                                            "set_id binary, shingles array<bigint>")
                   .where("set_id IS NOT NULL"), "near-sets").dropDuplicates(["set_id"])
-    common = F.size(F.array_intersect("x", "y"))
     return (likely.join(full.toDF("_a", "x"), F.col("a") == F.col("_a"))
             .join(full.toDF("_b", "y"), F.col("b") == F.col("_b"))
-            .where(common * 100 >= (F.size("x") + F.size("y") - common) * round(threshold * 100))
+            .where(similar(F.col("x"), F.col("y"), threshold))
             .select("a", "b"))
 
 
@@ -145,19 +163,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Documents with equal sets are one node, so copies never form pairs.  Within a
     band's bucket, nodes are first compared with its smallest node only; other pairs
-    are compared where a bucket still holds several components afterwards.  No
-    bucket is capped.
+    are compared where a bucket still holds several components afterwards, and only those with
+    similar sketches, or small sets that are similar in full, leave the join.  No bucket is capped.
     """
     sketches = stored(docs.select("doc_id", text).mapInArrow(
         lambda it: _sketch(it, shingle_words),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, "
-        "set_id binary, bands array<bigint>"), "near-sketches")
+        "set_id binary, bands array<bigint>, small array<bigint>"), "near-sketches")
     sets = stored(sketches.where("set_id IS NOT NULL").groupBy("set_id")
                   .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"),
-                       F.first("bands").alias("bands")), "near-nodes")
+                       F.first("bands").alias("bands"), F.first("small").alias("small")), "near-nodes")
 
     members = (sets.select("set_id", "n", F.posexplode("bands").alias("band", "value"))
-               .where(F.col("value") != EMPTY_BAND)
                .select("set_id", "n", F.xxhash64("band", "value").alias("bucket")))
     shared = (members.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
               .where("leader <> _last").select(F.col("bucket").alias("_bucket"), "leader"))
@@ -173,11 +190,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
               .select("bucket", "set_id", "n", F.coalesce("root", "set_id").alias("part")))
     mixed = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("bucket"))
-    placed = stored(placed.join(mixed, "bucket", "left_semi"), "near-mixed")
-    other = placed.toDF("_bucket", "b", "m", "_part")
+    sketch = sets.select(F.col("set_id").alias("_set"), "bands", "small")
+    placed = stored(placed.join(mixed, "bucket", "left_semi")
+                    .join(sketch, F.col("set_id") == F.col("_set")).drop("_set"), "near-mixed")
+    other = placed.toDF("_bucket", "b", "m", "_part", "_bands", "_small")
     rest = (placed.withColumnRenamed("set_id", "a")
             .join(other, (F.col("bucket") == F.col("_bucket")) & (F.col("part") < F.col("_part"))
-                  & (F.least("n", "m") >= F.greatest("n", "m") * (threshold - 1e-9)))
+                  & (F.least("n", "m") >= F.greatest("n", "m") * (threshold - 1e-9))
+                  & F.when((F.size("small") > 0) & (F.size("_small") > 0),
+                           similar(F.col("small"), F.col("_small"), threshold))
+                  .otherwise(estimated_similarity(F.col("bands"), F.col("_bands")) >= threshold - MARGIN))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     roots = components(links.union(confirmed(rest)))
