@@ -65,8 +65,11 @@ def parse_upload_time(text: str | Column) -> Column:
 
 
 def key_analysis(text: str | Column) -> Column:
-    """Item key for analysis: a decimal number truncated toward zero."""
-    return parse_decimal(text).try_cast("long")
+    """Item key for analysis: a decimal number truncated toward zero, exact at any length."""
+    t = F.trim(col(text))
+    whole = F.regexp_replace(t, r"[.].*$", "")
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(whole.isin("", "+", "-"), F.lit(0).cast("long"))
+                  .otherwise(whole.try_cast("long")))
 
 
 def key_storage(text: str | Column) -> Column:

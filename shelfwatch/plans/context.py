@@ -16,12 +16,13 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CUTOFF
 from ..operators import cleaning, episodes
 from ..operators.validation import FEED_REQUIRED, require_columns
 from ..session import run_folder
-from ..sources.tables import PANEL_SCHEMA, read_optional, read_table
+from ..sources.tables import PANEL_SCHEMA, read_optional, read_table, table_path
 
 
 class RunContext:
@@ -42,7 +43,10 @@ class RunContext:
 
     @property
     def feed(self) -> DataFrame:
-        return require_columns(self.table("stock_feed"), FEED_REQUIRED, "stock_feed")
+        # The declared schema would fill an absent column with NULL, so the file's own is checked.
+        require_columns(self.spark.read.parquet(table_path(self.data_dir, "stock_feed")),
+                        FEED_REQUIRED, "stock_feed")
+        return self.table("stock_feed")
 
     @property
     def holidays(self) -> DataFrame:
@@ -83,17 +87,26 @@ class RunContext:
 
 
 _LOCK = threading.Lock()
-_CONTEXTS: dict[tuple[str, str, str], RunContext] = {}
+_CONTEXTS: dict[tuple[str, str, str], tuple[tuple, RunContext]] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number and digest of the input files' paths, sizes and times; contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir.rstrip('/')}/*.parquet"))
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                               .cast("decimal(38,0)"))).first())
 
 
 def context(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> RunContext:
-    """The run context of this session and folder, built on first use."""
+    """The run context of this session and folder, built anew when the input files changed."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cutoff)
+    state = _input_state(spark, data_dir)
     with _LOCK:
-        ctx = _CONTEXTS.get(key)
-        if ctx is None:
-            ctx = _CONTEXTS[key] = RunContext(spark, data_dir, cutoff)
-        return ctx
+        known = _CONTEXTS.get(key)
+        if known is None or known[0] != state:
+            known = _CONTEXTS[key] = (state, RunContext(spark, data_dir, cutoff))
+        return known[1]
 
 
 def reset_contexts() -> None:

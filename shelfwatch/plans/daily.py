@@ -45,7 +45,7 @@ def daily_stockout_run(spark: SparkSession, data_dir: str, output: str | None =
             status = "ok" if not detail.startswith("blocked") else "blocked"
         except Exception as exc:
             state["failed"] = True
-            rows, detail, status = None, f"{type(exc).__name__}: {exc}"[:1000], "failed"
+            rows, detail, status = None, f"{type(exc).__name__}: {exc}", "failed"
         steps.append((name, status, rows, time.monotonic() - t0, detail))
 
     def extract():

@@ -91,7 +91,7 @@ def warehouse_types_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_panel_store(spark: SparkSession, snapshot: DataFrame, store: str) -> None:
     """Start a panel store from an existing snapshot of stored panel rows."""
-    snapshot.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(store)
+    snapshot.hint("rebalance", "obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(store)
 
 
 def panel_append_new_dates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

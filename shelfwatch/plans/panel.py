@@ -133,9 +133,8 @@ def clean_panel_run(spark: SparkSession, data_dir: str, output: str,
     ctx = context(spark, data_dir)
     try:
         panel = ctx.panel
-        # One item-by-day panel date is small (one row per item), so each date
-        # is written by one task as one file.
-        panel.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date") \
+        # Few files per date, yet a large date spreads over several tasks.
+        panel.hint("rebalance", "obs_date").write.mode("overwrite").partitionBy("obs_date") \
             .parquet(f"{output}/panel")
         Q.cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff, ctx.collapsed).write.mode("overwrite") \
             .parquet(f"{output}/cleaning_audit")
@@ -149,7 +148,7 @@ def clean_panel_run(spark: SparkSession, data_dir: str, output: str,
                "weekend_rows": stats["we"], "status": "ok", "error": None}
     except Exception as exc:
         row = {"run_id": run_id, "started_at": started, "seconds": time.monotonic() - t0,
-               "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:2000]}
+               "status": "failed", "error": f"{type(exc).__name__}: {exc}"}
         _ledger_row(spark, row).write.mode("append").parquet(ledger)
         raise
     _ledger_row(spark, row).write.mode("append").parquet(ledger)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import STRICT
 from ..operators import episodes as E
@@ -73,18 +74,20 @@ def build_loss_report(ctx: RunContext, as_of: dt.date | None = None) -> DataFram
 def write_sections(loss: DataFrame, store: str, run_date: dt.date) -> None:
     """Store the report under its run date, one folder per section ('new' included).
 
-    Only this run date's folders are replaced; earlier runs stay as the
-    comparison base of later ones.
+    The whole run date is replaced, a section without rows included; earlier
+    runs stay as the comparison base of later ones.
     """
-    rows = loss.withColumn("run_date", F.lit(run_date))
+    rows = loss
     new = rows.filter((F.col("section") == "current") & F.col("is_new")).withColumn("section", F.lit("new"))
     (rows.unionByName(new).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date", "section").parquet(store))
+     .option("partitionOverwriteMode", "static")
+     .partitionBy("section").parquet(f"{store}/run_date={run_date}"))
 
 
-def read_sections(spark: SparkSession, store: str, run_date: dt.date) -> DataFrame:
-    return spark.read.parquet(store).filter(F.col("run_date") == F.lit(run_date))
+def read_sections(spark: SparkSession, store: str, run_date: dt.date, schema: T.StructType) -> DataFrame:
+    """The stored report of a run date; ``schema`` lets a report without rows be read too."""
+    return (spark.read.schema(schema).parquet(f"{store}/run_date={run_date}")
+            .withColumn("run_date", F.lit(run_date)))
 
 
 def loss_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -98,7 +101,7 @@ def loss_report(spark: SparkSession, data_dir: str, store: str | None = None) ->
     folder = store or run_folder(spark, "loss-report")
     sections = f"{folder}/sections"
     write_sections(loss, sections, ctx.work_date)
-    stored = read_sections(spark, sections, ctx.work_date)
+    stored = read_sections(spark, sections, ctx.work_date, loss.schema)
     main = stored.filter(F.col("section").isin("current", "finished")).select(*R.LOSS_COLUMNS)
     R.publish_gate(main, ctx.work_date).write.mode("overwrite").parquet(f"{folder}/gate")
     return main
@@ -108,8 +111,9 @@ def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sections current, new and finished of this run."""
     ctx = context(spark, data_dir)
     folder = run_folder(spark, "report-sections")
-    write_sections(build_loss_report(ctx), folder, ctx.work_date)
-    return read_sections(spark, folder, ctx.work_date).select(
+    loss = build_loss_report(ctx)
+    write_sections(loss, folder, ctx.work_date)
+    return read_sections(spark, folder, ctx.work_date, loss.schema).select(
         "run_date", "section", "item_id", "start_date", "duration_days", "lost_sales")
 
 

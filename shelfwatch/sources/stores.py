@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..config import MEASURE_COLUMNS, PRICE_COLUMNS
 from ..functions.columns import nan_to_null
-from ..sources.tables import STORED_PANEL_SCHEMA
+from ..sources.tables import STORED_PANEL_SCHEMA, is_absent
 
 RAW_COLUMNS = ("obs_ts", "obs_date", "item_id", "active_flag", "item_name", "sku_code", "sku_name",
                *MEASURE_COLUMNS, *PRICE_COLUMNS, "loaded_at")
@@ -83,7 +83,9 @@ def stored_dates(spark: SparkSession, store: str) -> list[dt.date]:
     try:
         dates = spark.read.schema(STORED_PANEL_SCHEMA).parquet(store).select("obs_date").distinct()
         return [r["obs_date"] for r in dates.collect()]
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not is_absent(exc):
+            raise
         return []
 
 
@@ -98,7 +100,7 @@ def append_new_dates(spark: SparkSession, batch: DataFrame, store: str) -> int:
     new = new.withColumn("stored_at", F.localtimestamp()).select(*STORED_PANEL_SCHEMA.fieldNames())
     added = [r["obs_date"] for r in new.select("obs_date").distinct().collect()]
     if added:
-        new.repartition("obs_date").write.mode("append").partitionBy("obs_date").parquet(store)
+        new.hint("rebalance", "obs_date").write.mode("append").partitionBy("obs_date").parquet(store)
     return len(added)
 
 

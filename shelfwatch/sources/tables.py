@@ -94,13 +94,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def is_absent(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at the path, not for any other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that may be absent; an absent table reads as empty."""
     try:
         df = read_table(spark, data_dir, name)
         df.schema  # resolves the path now
         return df
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not is_absent(exc):
+            raise
         return spark.createDataFrame([], SCHEMAS[name])
 
 

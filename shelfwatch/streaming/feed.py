@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..config import DEFAULT_CUTOFF, STOCK_COLUMNS
 from ..operators.cleaning import active_after_cutoff
-from ..sources.tables import FEED_SCHEMA
+from ..sources.tables import FEED_SCHEMA, is_absent
 
 STORED_COLUMNS = ("obs_ts", "obs_date", "item_id", "sku_code", "own_stock", *STOCK_COLUMNS,
                   "loaded_at")
@@ -31,7 +31,9 @@ def _stored(spark: SparkSession, store: str, load_days: list[dt.date]) -> DataFr
     try:
         stored_schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("load_day", T.DateType())])
         held = spark.read.schema(stored_schema).parquet(store)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not is_absent(exc):
+            raise
         return None
     return held.filter(F.col("load_day").isin(*[F.lit(d) for d in load_days])).drop("load_day")
 
