@@ -100,7 +100,7 @@ def read_archive(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
     raw = F.col("value").cast("binary")
     records = (spark.read.option("lineSep", boundary).text(path)
                .where(F.length("value") > 0)
-               .select(field("X-Page-ID").cast("long").alias("page_id"),
+               .select(field("X-Page-ID").try_cast("long").alias("page_id"),
                        field("WARC-Target-URI").alias("url"),
                        field("WARC-Type").alias("record_type"),
                        field("X-Refers-To-Page").cast("long").alias("refers_to"),
