@@ -9,10 +9,12 @@ similarity thins them out, and the full sets decide.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,11 @@ FIRST_LOOK, STEP = _DRAW.integers(0, REGISTERS, REGISTERS), 2 * _DRAW.integers(0
 COLLISION = 0.17 / 2 ** MANTISSA_BITS
 # Estimates below the threshold by this much (five standard errors) are dropped.
 MARGIN = 0.177
-# Sets up to this size travel whole beside their sketch, which then holds no less.
-SMALL = 64
+# Sets up to this size are too small for a sketch to judge.  They also meet by their least
+# hashes: of two similar sets, so few differ that one of the least is common to both.
+SMALL = 32
+# Shingles that one comparison of a crowded bucket holds at about most, twice over.
+BLOCK_SHINGLES = 500_000
 # A broadcast of candidate ids takes 8 bytes a row in the plan, some 40 in memory.
 BROADCAST_IDS = 2_000_000
 
@@ -83,19 +88,25 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
         pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _least(shingle_set: np.ndarray, threshold: float) -> np.ndarray:
+    """The hashes of a small set of which any similar set has at least one among its own."""
+    n = len(shingle_set)
+    return shingle_set[:n - math.ceil(threshold * n - 1e-9) + 1 if 0 < n <= SMALL else 0]
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for sets in _sets(batch.column(1), size):
             lengths = np.array([len(s) for s in sets])
+            least = [_least(s, threshold) for s in sets]
             bands = registers(np.repeat(np.arange(len(sets)), lengths), np.concatenate(sets), len(sets))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(done, len(sets)), pa.array(lengths),
                 pa.array([_set_id(s) for s in sets], pa.binary()),
                 _lists(bands.view(np.int64).ravel(), np.full(len(sets), BANDS)),
-                _lists(np.concatenate([s for s in sets if len(s) <= SMALL] or [np.zeros(0, np.uint64)])
-                       .view(np.int64), np.where(lengths <= SMALL, lengths, 0))],
-                names=["doc_id", "n_shingles", "set_id", "bands", "small"])
+                _lists(np.concatenate(least).view(np.int64), np.array([len(s) for s in least]))],
+                names=["doc_id", "n_shingles", "set_id", "bands", "least"])
             done += len(sets)
 
 
@@ -125,29 +136,127 @@ def similar(x: Column, y: Column, threshold: float) -> Column:
     return common * 100 >= (F.size(x) + F.size(y) - common) * round(threshold * 100)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, size: int,
-               threshold: float) -> DataFrame:
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of each cell, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column("cell").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if held and end > start and held[0].column("cell")[0].as_py() != cell[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def joining_links(sketches: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, part: np.ndarray,
+                  side: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between sets of different parts, as many as it takes to join all parts that are linked.
+
+    ``shingles`` holds the sets one after another.  Where there are two sides, only sets of
+    different sides are compared.
+    """
+    m, part, links = len(sizes), part.copy(), []
+    _, code, spread = np.unique(shingles, return_inverse=True, return_counts=True)
+    holder = np.repeat(np.arange(m), sizes)[np.argsort(code, kind="stable")]
+    first, ends = np.cumsum(spread) - spread, np.cumsum(sizes)
+    two_sides, percent = side.min() != side.max(), round(threshold * 100)
+    for x in range(m):
+        others = part != part[x]
+        if not others.any():
+            break
+        others[:x] = False
+        if two_sides:
+            others &= side != side[x]
+        others &= np.minimum(sizes, sizes[x]) * 100 >= np.maximum(sizes, sizes[x]) * percent
+        y = np.flatnonzero(others)
+        agree = (sketches[y] == sketches[x]).mean(axis=1)
+        y = y[((agree - COLLISION) / (1 - COLLISION) >= threshold - MARGIN)
+              | (np.minimum(sizes[y], sizes[x]) <= SMALL)]
+        if not len(y):
+            continue
+        own = code[ends[x] - sizes[x]:ends[x]]
+        counts = spread[own]
+        places = np.arange(counts.sum()) + np.repeat(first[own] - np.cumsum(counts) + counts, counts)
+        common = np.bincount(holder[places], minlength=m)[y]
+        y = y[common * 100 >= (sizes[y] + sizes[x] - common) * percent]
+        for other in y[np.unique(part[y], return_index=True)[1]]:
+            links.append((x, int(other)))
+            part[part == part[other]] = part[x]
+    return links
+
+
+def _joined(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for cell in _cells(batches):
+        cell = cell.combine_chunks()
+        sets = cell.column("shingles").combine_chunks()
+        links = joining_links(
+            cell.column("bands").combine_chunks().flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS),
+            sets.flatten().to_numpy(), pc.list_value_length(sets).to_numpy().astype(np.int64),
+            cell.column("part").combine_chunks().dictionary_encode().indices.to_numpy(),
+            cell.column("side").to_numpy(), threshold)
+        if links:
+            a, b = np.array(links).T
+            ids = cell.column("set_id").combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
+
+
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, text: str, size: int) -> DataFrame:
+    """(_set, shingles) of the nodes, read from the texts of their first documents."""
+    ids = stored(nodes.select(F.col("first_doc").alias("_id")).distinct(), "near-ids")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return stored(docs.select("doc_id", text).join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
+                  .select(text).mapInArrow(lambda it: _full_sets(it, size), "_set binary, shingles array<bigint>")
+                  .where("_set IS NOT NULL"), "near-sets").dropDuplicates(["_set"])
+
+
+def _links_to_leaders(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, size: int,
+                      threshold: float) -> DataFrame:
     """The pairs (a, b) of set ids whose full shingle sets are similar enough."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(f"_{name}"),
-                           *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    def side(name: str) -> DataFrame:
+        return sets.select(*[F.col(c).alias(f"{c}_{name}") for c in ("set_id", "n", "bands", "first_doc")])
 
     likely = stored(
-        pairs.join(side("a", "bands", "first_doc"), F.col("a") == F.col("_a"))
-        .join(side("b", "bands", "first_doc"), F.col("b") == F.col("_b"))
-        .where(estimated_similarity(F.col("bands_a"), F.col("bands_b")) >= threshold - MARGIN)
+        pairs.join(side("a"), F.col("a") == F.col("set_id_a")).join(side("b"), F.col("b") == F.col("set_id_b"))
+        .where((F.least("n_a", "n_b") <= SMALL)
+               | (estimated_similarity(F.col("bands_a"), F.col("bands_b")) >= threshold - MARGIN))
         .select("a", "b", "first_doc_a", "first_doc_b"), "near-pairs")
-    ids = stored(likely.select(F.col("first_doc_a").alias("_id"))
-                 .union(likely.select("first_doc_b")).distinct(), "near-ids")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    full = stored(docs.select("doc_id", text).join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
-                  .select(text).mapInArrow(lambda it: _full_sets(it, size),
-                                           "set_id binary, shingles array<bigint>")
-                  .where("set_id IS NOT NULL"), "near-sets").dropDuplicates(["set_id"])
-    return (likely.join(full.toDF("_a", "x"), F.col("a") == F.col("_a"))
-            .join(full.toDF("_b", "y"), F.col("b") == F.col("_b"))
-            .where(similar(F.col("x"), F.col("y"), threshold))
-            .select("a", "b"))
+    full = _shingle_sets(likely.select(F.col("first_doc_a").alias("first_doc")).union(likely.select("first_doc_b")),
+                         docs, text, size)
+    return stored(likely.join(full.toDF("_a", "x"), F.col("a") == F.col("_a"))
+                  .join(full.toDF("_b", "y"), F.col("b") == F.col("_b"))
+                  .where(similar(F.col("x"), F.col("y"), threshold))
+                  .select("a", "b"), "near-links")
+
+
+def _links_between_parts(crowd: DataFrame, roots: DataFrame, sets: DataFrame, docs: DataFrame, text: str,
+                         size: int, threshold: float) -> DataFrame:
+    """Links that join the components which still share a bucket.
+
+    A bucket is cut into blocks, and each two blocks are compared in one place, so memory is
+    bounded.  Only links that join components leave it, fewer than it has sets.
+    """
+    placed = (crowd.join(roots, F.col("set_id") == F.col("node"), "left")
+              .select("bucket", "set_id", "n", F.coalesce("root", "set_id").alias("part")))
+    mixed = (placed.groupBy(F.col("bucket").alias("_bucket"))
+             .agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                  F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+             .where("low <> high").select("_bucket", "blocks"))
+    placed = stored(placed.join(mixed, F.col("bucket") == F.col("_bucket"))
+                    .select("bucket", "set_id", "part", "blocks",
+                            F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("side")), "near-mixed")
+    nodes = sets.join(placed.select("set_id").distinct(), "set_id", "left_semi")
+    full = _shingle_sets(nodes, docs, text, size).join(nodes.select("set_id", "bands"), F.col("_set") == F.col("set_id"))
+    cells = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("cell"),
+                     "side", "part", F.col("set_id").alias("_id")))
+    return stored(cells.join(full, F.col("_id") == F.col("_set"))
+                  .select("cell", "side", "set_id", "part", "bands", "shingles")
+                  .repartition("cell").sortWithinPartitions("cell")
+                  .mapInArrow(lambda it: _joined(it, threshold), "a binary, b binary"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8,
@@ -162,47 +271,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     is linked with equal sets alone.  Other columns are ignored.
 
     Documents with equal sets are one node, so copies never form pairs.  Within a
-    band's bucket, nodes are first compared with its smallest node only; other pairs
-    are compared where a bucket still holds several components afterwards, and only those with
-    similar sketches, or small sets that are similar in full, leave the join.  No bucket is capped.
+    band's bucket, nodes are first compared with its smallest node only.  Where a bucket still
+    holds several components afterwards, its nodes are compared block by block, and only
+    links that join components come out.  No bucket is capped.
     """
     sketches = stored(docs.select("doc_id", text).mapInArrow(
-        lambda it: _sketch(it, shingle_words),
+        lambda it: _sketch(it, shingle_words, threshold),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, "
-        "set_id binary, bands array<bigint>, small array<bigint>"), "near-sketches")
+        "set_id binary, bands array<bigint>, least array<bigint>"), "near-sketches")
     sets = stored(sketches.where("set_id IS NOT NULL").groupBy("set_id")
                   .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"),
-                       F.first("bands").alias("bands"), F.first("small").alias("small")), "near-nodes")
+                       F.first("bands").alias("bands"), F.first("least").alias("least")), "near-nodes")
 
-    members = (sets.select("set_id", "n", F.posexplode("bands").alias("band", "value"))
-               .select("set_id", "n", F.xxhash64("band", "value").alias("bucket")))
+    members = (sets.select("set_id", "n", F.posexplode(F.concat("bands", "least")).alias("band", "value"))
+               .select("set_id", "n", F.xxhash64(F.least("band", F.lit(BANDS)), "value").alias("bucket")))
     shared = (members.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
               .where("leader <> _last").select(F.col("bucket").alias("_bucket"), "leader"))
     crowd = stored(members.join(shared, F.col("bucket") == F.col("_bucket")).drop("_bucket"), "near-buckets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return stored(_confirmed(pairs, sets, docs, text, shingle_words, threshold), "near-links")
-
     first = crowd.where("leader <> set_id").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = confirmed(first)
-    roots = components(links)
-    placed = (crowd.join(roots, F.col("set_id") == F.col("node"), "left")
-              .select("bucket", "set_id", "n", F.coalesce("root", "set_id").alias("part")))
-    mixed = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low <> high").select("bucket"))
-    sketch = sets.select(F.col("set_id").alias("_set"), "bands", "small")
-    placed = stored(placed.join(mixed, "bucket", "left_semi")
-                    .join(sketch, F.col("set_id") == F.col("_set")).drop("_set"), "near-mixed")
-    other = placed.toDF("_bucket", "b", "m", "_part", "_bands", "_small")
-    rest = (placed.withColumnRenamed("set_id", "a")
-            .join(other, (F.col("bucket") == F.col("_bucket")) & (F.col("part") < F.col("_part"))
-                  & (F.least("n", "m") >= F.greatest("n", "m") * (threshold - 1e-9))
-                  & F.when((F.size("small") > 0) & (F.size("_small") > 0),
-                           similar(F.col("small"), F.col("_small"), threshold))
-                  .otherwise(estimated_similarity(F.col("bands"), F.col("_bands")) >= threshold - MARGIN))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    roots = components(links.union(confirmed(rest)))
+    links = _links_to_leaders(first, sets, docs, text, shingle_words, threshold)
+    rest = _links_between_parts(crowd, components(links), sets, docs, text, shingle_words, threshold)
+    roots = components(links.union(rest))
 
     nodes = (sets.select("set_id", "first_doc")
              .join(roots, F.col("set_id") == F.col("node"), "left")
