@@ -58,10 +58,16 @@ def parse_decimal(text: str | Column) -> Column:
 
 
 def parse_upload_time(text: str | Column) -> Column:
-    """Trimmed text read in one of the upload layouts, else NULL."""
-    t = F.trim(col(text))
-    parsed = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in UPLOAD_TIME_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    """Trimmed text read in one of the upload layouts, else NULL.
+
+    The text is read as UTC and counted from the epoch, so that hours which the session's
+    time zone skips or repeats stay as written.
+    """
+    t = F.concat(F.trim(col(text)), F.lit("Z"))
+    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f"{fmt}X")) for fmt in UPLOAD_TIME_FORMATS])
+    seconds = F.unix_micros(parsed).cast("decimal(18,0)") / F.lit(1_000_000)
+    return (F.lit("1970-01-01").cast("timestamp_ntz")
+            + F.make_dt_interval(secs=seconds.cast("decimal(18,6)")))
 
 
 def key_analysis(text: str | Column) -> Column:

@@ -49,13 +49,18 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 def late_rows_report(feed: DataFrame, late_days: int = 2) -> DataFrame:
     """Per load day: rows, rows loaded ``late_days`` or more after observation,
-    corrections of an already loaded observation, and the largest lag."""
+    corrections of an already loaded observation, and the largest lag.
+
+    Repeated rows are counted before the exchange, so a row with many copies is one row in it.
+    """
     lag = F.datediff(F.to_date("loaded_at"), F.to_date("obs_ts"))
     micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
     earlier = (Window.partitionBy("item_id", "sku_code", "obs_ts").orderBy("_t")
                .rangeBetween(Window.unboundedPreceding, -1))
     own = F.col("own_stock")
-    rows = (feed.withColumn("_t", micros)
+    counted = (feed.groupBy("item_id", "sku_code", "obs_ts", "loaded_at", "own_stock")
+               .agg(F.count(F.lit(1)).alias("_copies")))
+    rows = (counted.withColumn("_t", micros)
             .withColumn("_lo", F.min(own).over(earlier))
             .withColumn("_hi", F.max(own).over(earlier))
             .withColumn("_nulls", F.count_if(own.isNull()).over(earlier))
@@ -64,7 +69,7 @@ def late_rows_report(feed: DataFrame, late_days: int = 2) -> DataFrame:
                .otherwise((F.col("_nulls") > 0) | (F.col("_lo") != own) | (F.col("_hi") != own)))
     flagged = rows.withColumn("_corr", F.coalesce(differs, F.lit(False)))
     return (flagged.groupBy(F.to_date("loaded_at").alias("load_date"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(lag >= late_days).alias("late_rows"),
-                 F.count_if(F.col("_corr")).alias("corrections"),
+            .agg(F.sum("_copies").alias("rows"),
+                 F.sum(F.when(lag >= late_days, F.col("_copies")).otherwise(0)).alias("late_rows"),
+                 F.sum(F.when(F.col("_corr"), F.col("_copies")).otherwise(0)).alias("corrections"),
                  F.max(lag).alias("max_lag_days")))

@@ -83,7 +83,7 @@ def daily_stockout_run(spark: SparkSession, data_dir: str, output: str | None =
         if not state.get("passed"):
             return 0, "blocked by the gate"
         target = WarehouseTable("loss_report_current", path=f"{folder}/warehouse/loss_report_current")
-        return reporting.publish_report_full(spark, data_dir, target).count(), "published"
+        return reporting.publish_report_full(spark, data_dir, target, state["loss"]).count(), "published"
 
     for name, work in (("extract", extract), ("clean", clean), ("detect", detect),
                        ("merge", merge), ("gate", gate), ("publish", publish)):

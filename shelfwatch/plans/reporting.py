@@ -163,12 +163,16 @@ PUBLISHED_COLUMNS = ("item_id", "start_date", "duration_days", "monthly_demand",
 
 
 def publish_report_full(spark: SparkSession, data_dir: str,
-                        target: WarehouseTable | None = None) -> DataFrame:
-    """Replace a warehouse table with the current section of the loss report."""
-    ctx = context(spark, data_dir)
+                        target: WarehouseTable | None = None,
+                        loss: DataFrame | None = None) -> DataFrame:
+    """Replace a warehouse table with the current section of the loss report.
+
+    ``loss`` is a report built before, such as one that passed the gate; else a new one is built.
+    """
     target = target or WarehouseTable("loss_report_current",
                                       path=f"{run_folder(spark, 'warehouse')}/loss_report_current")
-    current = build_loss_report(ctx).filter(F.col("section") == "current")
+    loss = build_loss_report(context(spark, data_dir)) if loss is None else loss
+    current = loss.filter(F.col("section") == "current")
     typed = warehouse_types(
         current.select(*PUBLISHED_COLUMNS),
         text_columns=("supplier", "supplier_owner"),

@@ -39,7 +39,9 @@ def warehouse_types(df: DataFrame, text_columns: tuple[str, ...] = (),
                                  .otherwise(F.col(c)))
     for c in time_columns:
         if c in out.columns:
-            out = out.withColumn(c, F.date_trunc("second", F.col(c)).cast("timestamp_ntz"))
+            t = F.col(c).cast("timestamp_ntz")
+            fraction = (F.extract(F.lit("SECOND"), t) % 1).cast("decimal(18,6)")
+            out = out.withColumn(c, t - F.make_dt_interval(secs=fraction))
     return out
 
 
