@@ -241,6 +241,49 @@ def episode_market_range(tagged: DataFrame) -> DataFrame:
                         F.when(F.col("_n") >= 2, F.col("hi")).alias("market_max"))
 
 
+def with_item_facts(rows: DataFrame) -> DataFrame:
+    """Puts the item's first known name in ``item_name`` and adds ``last``, its latest stocks."""
+    named = F.when(F.col("item_name").isNotNull(), F.struct("obs_date", "item_name"))
+    return (rows.withColumn("item_name", F.min(named).over(by_item())["item_name"])
+            .withColumn("last", F.max(F.struct("obs_date", "own_stock", *STOCK_COLUMNS)).over(by_item())))
+
+
+def restock_measures(counts: Column) -> list[Column]:
+    """Aggregates of the restocks on those rows where ``counts`` holds.
+
+    ``restocks_<c>`` lists a competitor's restocks in date order, at most one per day.
+    """
+    volumes = {c: F.when(counts, F.col(f"arr_{c}")) for c in COMPETITORS}
+    sums = {c: F.coalesce(F.sum(v), F.lit(0.0)) for c, v in volumes.items()}
+    return [
+        sum((F.count(v) for v in volumes.values()), F.lit(0)).cast("long").alias("arrival_count"),
+        sum(sums.values(), F.lit(0.0)).alias("arrival_volume"),
+        F.greatest(*[F.max(v) for v in volumes.values()]).alias("max_delta"),
+        F.min(F.when(F.coalesce(*volumes.values()).isNotNull(), F.col("obs_date")))
+        .alias("first_arrival_date"),
+        *[sums[c].alias(f"volume_{c}") for c in COMPETITORS],
+        *[F.array_sort(F.collect_list(F.when(v.isNotNull(), F.struct("obs_date", v.alias("volume")))))
+          .alias(f"restocks_{c}") for c, v in volumes.items()]]
+
+
+def episode_facts(tagged: DataFrame) -> DataFrame:
+    """One row per episode: end, restocks, market range, item name and latest stocks.
+
+    Every row that an episode's run, restocks or recovery uses carries the
+    episode in ``span``, so one grouping over the rows' own partitioning gives all of it.
+    """
+    total = competitor_total()
+    several = F.count(F.lit(1)) >= 2
+    return (with_item_facts(tagged).filter(F.col("span").isNotNull())
+            .groupBy("item_id", F.col("span").alias("start_date"))
+            .agg(F.max(F.when(F.col("ep").isNotNull(), F.struct("obs_date", "next_date")))["next_date"]
+                 .alias("end_date"),
+                 F.when(several, F.min(total)).alias("market_min"),
+                 F.when(several, F.max(total)).alias("market_max"),
+                 F.first("item_name").alias("item_name"), F.first("last").alias("last"),
+                 *restock_measures(F.col("owner").isNotNull())))
+
+
 def stockout_recurrence(episodes: DataFrame) -> DataFrame:
     """Per item: its stock-out episodes, first and last start, and the mean days between starts.
 
@@ -303,6 +346,31 @@ def current_stockout_start(panel: DataFrame, demand: DataFrame) -> DataFrame:
                  .alias("start_date")))
 
 
+def current_stockout_facts(panel: DataFrame, w: dt.date, demand: DataFrame, share: float = 0.1,
+                           min_recent_rows: int = 3) -> DataFrame:
+    """One row per current stock-out: start, restocks since, item name and latest stocks.
+
+    The rules of ``current_stockouts`` and ``current_stockout_start`` in one
+    pass by item, so the panel is read and exchanged once.
+    """
+    rows = with_item_facts(with_arrivals(with_thresholds(panel, demand), share))
+    rows = rows.withColumn("_ok", F.max(F.when(F.col("own_stock") >= F.col("threshold"),
+                                               F.col("obs_date"))).over(by_item()))
+    rows = rows.withColumn("_start", F.min(F.when(F.col("obs_date") > F.col("_ok"),
+                                                  F.col("obs_date"))).over(by_item()))
+    per_item = rows.groupBy("item_id").agg(
+        F.bool_or(F.col("own_stock") > 0).alias("_ever"),
+        F.count_if(F.col("obs_date") >= _recent_from(w)).alias("_recent"),
+        F.first("monthly_demand").alias("_demand"), F.first("_start").alias("start_date"),
+        F.first("item_name").alias("item_name"), F.first("last").alias("last"),
+        *restock_measures(F.col("obs_date") > F.col("_start")))
+    last_total = sum((F.col(f"last.{c}") for c in STOCK_COLUMNS), F.lit(0.0))
+    return (per_item.withColumn("last_total", last_total)
+            .filter(F.col("_ever") & (F.col("_recent") >= min_recent_rows) & (F.col("last_total") > 0)
+                    & (F.col("last.own_stock") < F.col("_demand") / DEMAND_DIVISOR))
+            .drop("_ever", "_recent", "_demand"))
+
+
 def stock_snapshots(panel: DataFrame, w: dt.date) -> DataFrame:
     """Competitor stock on exactly the day before ``w`` (0 if absent) and on each item's last date."""
     day_before = F.date_sub(F.lit(w), 1)

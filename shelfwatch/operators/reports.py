@@ -15,13 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import (COMPETITORS, DAYS_PER_MONTH, MIN_REPORT_DAYS, STATUS_CURRENT,
-                      STATUS_FINISHED,
+                      STATUS_FINISHED, UNIT_LABEL,
                       EpisodeProfile, profile as as_profile)
 from ..functions.columns import age_bucket, nan_to_null, ordered_names, round_half_even
-from .arrivals import EPISODE_KEY, arrival_totals
-from .episodes import (arrival_rows, current_stockout_start, current_stockouts,
-                       episode_arrivals_from_rows, episode_market_range, episode_rows,
-                       episodes_from_rows, item_metadata, with_arrivals)
+from .episodes import current_stockout_facts, episode_facts, episode_rows
 
 EPISODE_REPORT_COLUMNS = ("item_id", "item_name", "start_date", "end_date", "status",
                           "duration_days", "arrival_count", "arrival_volume",
@@ -33,12 +30,13 @@ THRESHOLD_REPORT_COLUMNS = ("item_id", "item_name", "start_date", "end_date", "s
 CURRENT_REPORT_COLUMNS = ("item_id", "item_name", "start_date", "days_ago", "age_bucket",
                           "last_own", "last_total", "arrival_count", "arrival_volume",
                           "first_arrival_date", "lag_days", "competitors_restocked")
-UNION_COLUMNS = ("section", "item_id", "start_date", "end_date", "duration_days",
-                 "arrival_count", "arrival_volume")
 LOSS_COLUMNS = ("section", "item_id", "item_name", "start_date", "end_date", "duration_days",
                 "arrival_volume", "monthly_demand", "unit_cost", "rating", "supplier",
                 "supplier_owner", "lost_sales", "is_new")
-DEFAULT_GATE_COLUMNS = ("arrival_volume", "lost_sales")
+# What the loss report's rows carry for the full report; the name comes first.
+LOSS_DETAILS = ("item_name", "last", *[f"volume_{c}" for c in COMPETITORS],
+                *[f"restocks_{c}" for c in COMPETITORS])
+DEFAULT_GATE_COLUMNS = tuple(f"{kind}_{c}" for kind in ("volume", "last") for c in COMPETITORS)
 
 
 def report_order_columns() -> list[Column]:
@@ -51,28 +49,26 @@ def episode_status(end_date: Column) -> Column:
     return F.when(end_date.isNull(), F.lit("active")).otherwise(F.lit("finished"))
 
 
+def episode_stockouts(panel: DataFrame, prof: EpisodeProfile | str, w: dt.date,
+                      demand: DataFrame | None = None) -> DataFrame:
+    """Episodes of the last 90 days that saw a competitor restock, with everything reports tell of them."""
+    prof = as_profile(prof)
+    days_ago = F.datediff(F.lit(w), F.col("start_date"))
+    return (episode_facts(episode_rows(panel, prof, w, demand))
+            .filter(F.col("arrival_count") > 0)
+            .withColumn("status", episode_status(F.col("end_date")))
+            .withColumn("duration_days",
+                        F.datediff(F.coalesce(F.col("end_date"), F.lit(w)), F.col("start_date")))
+            .withColumn("lag_days", F.datediff("first_arrival_date", "start_date"))
+            .withColumn("days_ago", days_ago)
+            .withColumn("age_bucket", age_bucket(days_ago, prof.age_variant)))
+
+
 def episode_report(panel: DataFrame, prof: EpisodeProfile | str, w: dt.date,
                    demand: DataFrame | None = None, ordered: bool = True) -> DataFrame:
     """Episodes of the last 90 days that saw a competitor restock, one row per episode."""
-    prof = as_profile(prof)
-    tagged = episode_rows(panel, prof, w, demand)
-    episodes = episodes_from_rows(tagged)
-    totals = arrival_totals(episode_arrivals_from_rows(tagged))
-    names = item_metadata(panel).select("item_id", "item_name")
-    report = (episodes.join(totals, EPISODE_KEY, "inner")
-              .join(names, "item_id", "left")
-              .withColumn("status", episode_status(F.col("end_date")))
-              .withColumn("duration_days",
-                          F.datediff(F.coalesce(F.col("end_date"), F.lit(w)), F.col("start_date")))
-              .withColumn("lag_days", F.datediff("first_arrival_date", "start_date"))
-              .withColumn("age_bucket",
-                          age_bucket(F.datediff(F.lit(w), F.col("start_date")), prof.age_variant)))
-    if prof.rule == "threshold":
-        report = report.join(episode_market_range(tagged), EPISODE_KEY, "left")
-        columns = THRESHOLD_REPORT_COLUMNS
-    else:
-        columns = EPISODE_REPORT_COLUMNS
-    report = report.select(*columns)
+    columns = THRESHOLD_REPORT_COLUMNS if as_profile(prof).rule == "threshold" else EPISODE_REPORT_COLUMNS
+    report = episode_stockouts(panel, prof, w, demand).select(*columns)
     return report.orderBy(*report_order_columns()) if ordered else report
 
 
@@ -84,6 +80,21 @@ def episode_timing(report: DataFrame, w: dt.date) -> DataFrame:
         F.datediff("first_arrival_date", "start_date").alias("lag_days"))
 
 
+def restocked_by(sep: str = ", ") -> Column:
+    """Names of the competitors that restocked."""
+    return ordered_names([(c, F.col(f"volume_{c}") > 0) for c in COMPETITORS], sep)
+
+
+def current_stockout_rows(panel: DataFrame, w: dt.date, demand: DataFrame,
+                          share: float = 0.1, min_recent_rows: int = 3) -> DataFrame:
+    """Items out of stock on their latest row, with everything reports tell of them."""
+    days_ago = F.datediff(F.lit(w), F.col("start_date"))
+    return (current_stockout_facts(panel, w, demand, share, min_recent_rows)
+            .withColumn("days_ago", days_ago)
+            .withColumn("age_bucket", age_bucket(days_ago, "threshold"))
+            .withColumn("lag_days", F.datediff("first_arrival_date", "start_date")))
+
+
 def current_stockout_report(panel: DataFrame, w: dt.date, demand: DataFrame,
                             share: float = 0.1, min_recent_rows: int = 3) -> DataFrame:
     """Items out of stock on their latest row while competitors hold stock.
@@ -91,28 +102,10 @@ def current_stockout_report(panel: DataFrame, w: dt.date, demand: DataFrame,
     Restocks count on the item's rows after its stock-out start; an item
     without a start or without restocks stays, with zero restocks.
     """
-    flagged = current_stockouts(panel, w, demand, min_recent_rows)
-    starts = current_stockout_start(panel, demand).select("item_id", "start_date")
-    base = flagged.join(starts, "item_id", "left")
-    rows = with_arrivals(panel.join(base.select("item_id", "start_date"), "item_id", "inner"), share)
-    arrivals = arrival_rows(rows.filter(F.col("obs_date") > F.col("start_date")), ["item_id"])
-    has = {c: F.bool_or(F.col("competitor") == c) for c in COMPETITORS}
-    per_item = arrivals.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("arrival_count"), F.sum("volume").alias("arrival_volume"),
-        F.min("obs_date").alias("first_arrival_date"),
-        ordered_names([(c, has[c]) for c in COMPETITORS]).alias("competitors_restocked"))
-    names = item_metadata(panel).select("item_id", "item_name")
-    days_ago = F.datediff(F.lit(w), F.col("start_date"))
-    return (base.join(per_item, "item_id", "left").join(names, "item_id", "left")
-            .select("item_id", "item_name", "start_date", days_ago.alias("days_ago"),
-                    age_bucket(days_ago, "threshold").alias("age_bucket"),
-                    F.col("own_stock").alias("last_own"),
-                    F.col("competitor_total").alias("last_total"),
-                    F.coalesce(F.col("arrival_count"), F.lit(0)).cast("long").alias("arrival_count"),
-                    F.coalesce(F.col("arrival_volume"), F.lit(0.0)).alias("arrival_volume"),
-                    "first_arrival_date",
-                    F.datediff("first_arrival_date", "start_date").alias("lag_days"),
-                    F.coalesce(F.col("competitors_restocked"), F.lit("")).alias("competitors_restocked")))
+    return (current_stockout_rows(panel, w, demand, share, min_recent_rows)
+            .withColumn("last_own", F.col("last.own_stock"))
+            .withColumn("competitors_restocked", restocked_by())
+            .select(*CURRENT_REPORT_COLUMNS))
 
 
 def age_category(rows: DataFrame, w: dt.date, variant: str = "threshold") -> DataFrame:
@@ -122,14 +115,17 @@ def age_category(rows: DataFrame, w: dt.date, variant: str = "threshold") -> Dat
                        age_bucket(days_ago, variant).alias("age_bucket"))
 
 
-def union_reports(current: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Current stock-outs tagged 'current' and all episodes tagged 'finished'."""
+def union_reports(current: DataFrame, episodes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Current stock-outs tagged 'current' and all episodes tagged 'finished'.
+
+    ``details`` names further columns of both sides to carry along.
+    """
     cur = current.select(F.lit("current").alias("section"), "item_id", "start_date",
                          F.lit(None).cast("date").alias("end_date"),
                          F.lit(None).cast("int").alias("duration_days"),
-                         "arrival_count", "arrival_volume")
+                         "arrival_count", "arrival_volume", *details)
     eps = episodes.select(F.lit("finished").alias("section"), "item_id", "start_date", "end_date",
-                          "duration_days", "arrival_count", "arrival_volume")
+                          "duration_days", "arrival_count", "arrival_volume", *details)
     return cur.unionByName(eps)
 
 
@@ -144,7 +140,7 @@ def report_rules(union: DataFrame, as_of: dt.date) -> DataFrame:
     finished = (rows.filter(F.col("section") == "finished")
                 .dropDuplicates(["item_id", "start_date", "end_date"]))
     rows = rows.filter(current).unionByName(finished)
-    return rows.filter(F.col("duration_days") >= MIN_REPORT_DAYS).select(*UNION_COLUMNS)
+    return rows.filter(F.col("duration_days") >= MIN_REPORT_DAYS).select(*union.columns)
 
 
 def first_per_key(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -220,20 +216,52 @@ def mark_new(rows: DataFrame, previous: DataFrame) -> DataFrame:
             .drop("_p_item", "_p_start", "_seen"))
 
 
-def loss_report(current: DataFrame, episodes: DataFrame, names: DataFrame, as_of: dt.date,
+def loss_report(current: DataFrame, episodes: DataFrame, as_of: dt.date,
                 item_demand: DataFrame, item_rating: DataFrame, item_supplier: DataFrame,
                 supplier_owner: DataFrame, previous: DataFrame) -> DataFrame:
     """Current stock-outs and finished episodes, enriched and costed.
 
     Current rows use the threshold rule and finished rows the zero rule,
     so their days may overlap; both are kept, as each answers its own
-    question.
+    question.  Besides the report's own columns, each row keeps its restocks
+    per competitor and its item's latest stocks, for ``full_loss_report``.
     """
-    rows = report_rules(union_reports(current, episodes), as_of)
+    rows = report_rules(union_reports(current, episodes, LOSS_DETAILS), as_of)
     enriched = enrich(rows, item_demand, item_rating, item_supplier, supplier_owner)
     costed = enriched.withColumn("lost_sales", lost_sales_expr())
-    marked = mark_new(costed, previous)
-    return marked.join(names, "item_id", "left").select(*LOSS_COLUMNS)
+    return mark_new(costed, previous).select(*LOSS_COLUMNS, "arrival_count", *LOSS_DETAILS[1:])
+
+
+def restock_log(restocks: Column, rounded: Column) -> Column:
+    """'dd.MM.yy - N шт' entries joined by '; ', '0' if none; N is rounded half to even or truncated."""
+    def entry(r: Column) -> Column:
+        quantity = F.when(rounded, round_half_even(r["volume"])).otherwise(r["volume"]).cast("long")
+        return F.concat(F.date_format(r["obs_date"], "dd.MM.yy"), F.lit(" - "), quantity.cast("string"),
+                        F.lit(f" {UNIT_LABEL}"))
+    return F.when(F.size(restocks) > 0, F.array_join(F.transform(restocks, entry), "; ")).otherwise("0")
+
+
+def full_loss_report(loss: DataFrame) -> DataFrame:
+    """Every row of the loss report with its restocks per competitor and its item's latest stocks."""
+    current = F.col("section") == "current"
+    days = F.coalesce(F.col("duration_days"), F.lit(0))
+
+    def money(c: str) -> Column:
+        return round_half_even(F.coalesce(F.col(c), F.lit(0.0)), 2).alias(c)
+
+    return loss.select(
+        "item_id", "item_name", "rating", money("monthly_demand"), money("unit_cost"), "supplier",
+        "supplier_owner", "section", "start_date", "end_date", "duration_days",
+        F.when(current, days).otherwise(0).alias("current_days"),
+        F.when(current, 0).otherwise(days).alias("finished_days"),
+        "lost_sales", "arrival_count",
+        sum(((F.col(f"volume_{c}") > 0).cast("int") for c in COMPETITORS), F.lit(0)).alias("competitor_count"),
+        restocked_by("; ").alias("competitors"),
+        F.col("arrival_volume").cast("long").alias("arrival_volume"),
+        *[restock_log(F.col(f"restocks_{c}"), current).alias(f"log_{c}") for c in COMPETITORS],
+        *[F.col(f"volume_{c}").cast("long").alias(f"volume_{c}") for c in COMPETITORS],
+        *[F.col(f"last.stock_{c}").cast("long").alias(f"last_{c}") for c in COMPETITORS],
+        F.col("last.own_stock").cast("long").alias("last_own"))
 
 
 def new_positions(loss: DataFrame) -> DataFrame:
@@ -323,52 +351,60 @@ def report_overlap(current: DataFrame, episodes: DataFrame) -> DataFrame:
 
 
 def align_report_schema(current: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Both results on the common report columns, NULL where a side lacks one."""
-    common = ("section", "item_id", "item_name", "start_date", "end_date", "status",
-              "duration_days", "days_ago", "age_bucket", "arrival_count", "arrival_volume",
-              "first_arrival_date", "lag_days", "competitors", "last_own", "last_total")
-
-    def align(df: DataFrame, section: str, renames: dict[str, str]) -> DataFrame:
-        df = df.withColumn("section", F.lit(section))
-        for old, new in renames.items():
-            df = df.withColumnRenamed(old, new)
-        types = {"end_date": "date", "status": "string", "duration_days": "int", "days_ago": "int",
-                 "age_bucket": "string", "first_arrival_date": "date", "lag_days": "int",
-                 "competitors": "string", "last_own": "double", "last_total": "double",
-                 "item_name": "string"}
-        cols = [F.col(c) if c in df.columns else F.lit(None).cast(types.get(c, "string")).alias(c)
-                for c in common]
-        return df.select(*cols)
-
-    cur = align(current.withColumn("status", F.lit("active")), "current",
-                {"competitors_restocked": "competitors"})
-    eps = align(episodes, "finished", {})
-    return cur.unionByName(eps)
+    """Both results on the common report columns, NULL where a side lacks one.
 
-
-def format_report(loss: DataFrame) -> DataFrame:
-    """The loss report for people: display names, dd.MM.yyyy dates, whole quantities, cents."""
+    Takes ``current_stockout_rows`` and ``episode_stockouts``.
+    """
+    def align(df: DataFrame, section: str, rounded: bool) -> DataFrame:
+        last_total = sum((F.col(f"last.stock_{c}") for c in COMPETITORS), F.lit(0.0))
+        return df.select(
+            F.lit(section).alias("section"), "item_id", "item_name", "start_date", "end_date", "status",
+            "duration_days", "days_ago", "age_bucket", "arrival_count", "arrival_volume",
+            "first_arrival_date", "lag_days", restocked_by().alias("competitors"),
+            *[f"volume_{c}" for c in COMPETITORS],
+            *[restock_log(F.col(f"restocks_{c}"), F.lit(rounded)).alias(f"log_{c}") for c in COMPETITORS],
+            F.col("last.own_stock").alias("last_own"),
+            *[F.col(f"last.stock_{c}").alias(f"last_{c}") for c in COMPETITORS],
+            last_total.alias("last_total"))
+
+    open_rows = (current.withColumn("status", F.lit("active"))
+                 .withColumn("end_date", F.lit(None).cast("date"))
+                 .withColumn("duration_days", F.lit(None).cast("int")))
+    return align(open_rows, "current", True).unionByName(align(episodes, "finished", False))
+
+
+def format_report(full: DataFrame) -> DataFrame:
+    """The full loss report for people: display names, dd.MM.yyyy dates, whole quantities, cents."""
     def d(c: str) -> Column:
         return F.coalesce(F.date_format(c, "dd.MM.yyyy"), F.lit(""))
 
     def txt(c: str) -> Column:
         return F.coalesce(F.when(F.trim(F.col(c)) != "", F.col(c)), F.lit("0"))
 
-    return loss.select(
+    def each(prefix: str, title: str) -> list[Column]:
+        return [F.col(f"{prefix}_{c}").alias(f"{title} {c}") for c in COMPETITORS]
+
+    return full.select(
         F.when(F.col("section") == "current", STATUS_CURRENT).otherwise(STATUS_FINISHED).alias("Статус"),
         F.col("item_id").alias("Код"),
         txt("item_name").alias("Наименование"),
-        d("start_date").alias("Начало"),
-        d("end_date").alias("Окончание"),
-        F.col("duration_days").cast("long").alias("Дней"),
-        F.col("arrival_volume").cast("long").alias("Объём прихода"),
-        F.col("monthly_demand").cast("long").alias("Спрос в месяц"),
-        round_half_even(F.col("unit_cost"), 2).alias("Себестоимость"),
         F.col("rating").alias("Рейтинг"),
+        F.col("monthly_demand").cast("long").alias("Спрос в месяц"),
+        F.col("unit_cost").alias("Себестоимость"),
         txt("supplier").alias("Поставщик"),
         txt("supplier_owner").alias("Ответственный"),
-        round_half_even(F.col("lost_sales"), 2).alias("Упущенные продажи"),
-        F.col("is_new").alias("Новая"))
+        d("start_date").alias("Начало"),
+        d("end_date").alias("Окончание"),
+        F.col("duration_days").alias("Дней"),
+        F.col("current_days").alias("Дней текущей"),
+        F.col("finished_days").alias("Дней завершённой"),
+        F.col("lost_sales").alias("Упущенные продажи"),
+        F.col("arrival_count").alias("Приходов"),
+        F.col("competitor_count").alias("Конкурентов с приходом"),
+        F.col("competitors").alias("Конкуренты"),
+        F.col("arrival_volume").alias("Объём прихода"),
+        *each("log", "Приходы"), *each("volume", "Объём"), *each("last", "Остаток"),
+        F.col("last_own").alias("Наш остаток"))
 
 
 def loss_by_owner(loss: DataFrame) -> DataFrame:

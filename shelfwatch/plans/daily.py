@@ -73,7 +73,7 @@ def daily_stockout_run(spark: SparkSession, data_dir: str, output: str | None =
         return loss.count(), "sections current, new, finished"
 
     def gate():
-        checks = R.publish_gate(state["loss"], context(spark, data_dir).work_date)
+        checks = spark.read.parquet(f"{folder}/loss_report/gate")
         passed = R.gate_passes(checks)
         state["passed"] = passed
         failed = [r["check_name"] for r in checks.filter(~F.col("passed")).collect()]

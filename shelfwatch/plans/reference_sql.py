@@ -597,6 +597,42 @@ SELECT section, item_id, start_date,
   CASE WHEN section = 'finished' THEN duration_days ELSE 0 END AS finished_days, lost_sales
 FROM loss"""
 LOSS_REPORT = f"WITH {REPORT_STEPS} SELECT * FROM loss"
+def _log(volume: str) -> str:
+    return _each("coalesce(string_agg(strftime(obs_date, '%d.%m.%y') || ' - ' || CAST(CAST(" + volume
+                 + " AS BIGINT) AS VARCHAR) || ' шт', '; ' ORDER BY obs_date)"
+                 " FILTER (WHERE competitor = '{c}'), '0') AS log_{c}")
+
+
+_RESTOCKS = f"""count(*) AS n, count(DISTINCT competitor) AS nc, string_agg(DISTINCT competitor, '; ' ORDER BY competitor) AS who,
+  {_each("coalesce(sum(volume) FILTER (WHERE competitor = '{c}'), 0) AS volume_{c}")}"""
+FULL_LOSS_REPORT = f"""WITH {REPORT_STEPS},
+restocks AS (
+  SELECT 'current' AS section, f.item_id, s.start_date, {_RESTOCKS}, {_log("round_even(volume, 0)")}
+  FROM flagged f JOIN starts s USING (item_id) JOIN arr10 a ON a.item_id = f.item_id AND a.obs_date > s.start_date
+  GROUP BY ALL
+  UNION ALL
+  SELECT 'finished', item_id, start_date, {_RESTOCKS}, {_log("trunc(volume)")} FROM strict_arr GROUP BY ALL
+)
+SELECT l.item_id, l.item_name, l.rating, round_even(coalesce(l.monthly_demand, 0) * 100, 0) / 100 AS monthly_demand,
+  round_even(coalesce(l.unit_cost, 0) * 100, 0) / 100 AS unit_cost, l.supplier, l.supplier_owner, l.section,
+  l.start_date, l.end_date, l.duration_days,
+  CASE WHEN l.section = 'current' THEN l.duration_days ELSE 0 END AS current_days,
+  CASE WHEN l.section = 'finished' THEN l.duration_days ELSE 0 END AS finished_days, l.lost_sales,
+  r.n AS arrival_count, r.nc AS competitor_count, r.who AS competitors,
+  CAST(trunc(l.arrival_volume) AS BIGINT) AS arrival_volume, {_each("r.log_{c}")},
+  {_each("CAST(trunc(r.volume_{c}) AS BIGINT) AS volume_{c}")},
+  {_each("CAST(trunc(n.stock_{c}) AS BIGINT) AS last_{c}")}, CAST(trunc(n.own_stock) AS BIGINT) AS last_own
+FROM loss l JOIN restocks r USING (section, item_id, start_date)
+JOIN numbered n ON n.item_id = l.item_id AND n.rn = n.last_rn"""
+_GATE_COLUMNS = [f"{kind}_{c}" for kind in ("volume", "last") for c in _C]
+PUBLISH_GATE = f"""WITH cur AS (SELECT * FROM ({FULL_LOSS_REPORT}) WHERE section = 'current'),
+age AS (SELECT datediff('day', max(start_date), (SELECT max(w) FROM (WITH {EPISODE_STEPS} SELECT w FROM work)) + 1) AS days FROM cur)
+SELECT 'non_empty' AS check_name, CAST(count(*) AS DOUBLE) AS value, 'error' AS severity, count(*) > 0 AS passed FROM cur
+UNION ALL
+SELECT 'freshness', days, CASE WHEN days IS NULL THEN 'warning' ELSE 'error' END, coalesce(days <= 7, false) FROM age
+UNION ALL
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'sum:{c}', coalesce(sum({c}), 0), 'error', coalesce(sum({c}), 0) >= 100 FROM cur" for c in _GATE_COLUMNS)
 NEW_POSITIONS = f"""WITH {REPORT_STEPS}
 SELECT item_id, start_date, duration_days, lost_sales FROM loss WHERE section = 'current' AND is_new"""
 REPORT_TOTALS = f"""WITH {REPORT_STEPS}

@@ -7,21 +7,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from ..config import STRICT
-from ..operators import episodes as E
+from ..config import STATUS_CURRENT, STRICT
 from ..operators import reports as R
 from ..session import run_folder
+from ..sources.tables import is_absent
 from ..sources.warehouse import WarehouseTable, warehouse_types
 from .context import RunContext, context
 
 
 def _current(ctx: RunContext) -> DataFrame:
-    return R.current_stockout_report(ctx.panel, ctx.work_date, ctx.demand)
+    return R.current_stockout_rows(ctx.panel, ctx.work_date, ctx.demand)
 
 
 def _episodes(ctx: RunContext) -> DataFrame:
-    return R.episode_report(ctx.panel, STRICT, ctx.work_date, ordered=False)
+    return R.episode_stockouts(ctx.panel, STRICT, ctx.work_date)
 
 
 def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +64,27 @@ def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                       ["section", "item_id", "start_date"]))
 
 
-def build_loss_report(ctx: RunContext, as_of: dt.date | None = None) -> DataFrame:
-    names = E.item_metadata(ctx.panel).select("item_id", "item_name")
-    return R.loss_report(_current(ctx), _episodes(ctx), names, as_of or ctx.work_date,
+def build_loss_report(ctx: RunContext, previous: DataFrame | None = None) -> DataFrame:
+    """The loss report with all its details; ``previous`` replaces the table of the last report."""
+    return R.loss_report(_current(ctx), _episodes(ctx), ctx.work_date,
                          ctx.optional("item_demand"), ctx.optional("item_rating"),
                          ctx.optional("item_supplier"), ctx.optional("supplier_owner"),
-                         ctx.optional("previous_report"))
+                         ctx.optional("previous_report") if previous is None else previous)
+
+
+def last_stored_report(spark: SparkSession, store: str, before: dt.date) -> DataFrame | None:
+    """Current rows of the newest run stored before a date, None if there is none."""
+    try:
+        stored = spark.read.schema("item_id long, start_date date, run_date date, section string").parquet(store)
+        newest = stored.filter(F.col("run_date") < F.lit(before)).agg(F.max("run_date")).first()[0]
+    except AnalysisException as exc:
+        if not is_absent(exc):
+            raise
+        return None
+    if newest is None:
+        return None
+    return (stored.filter((F.col("run_date") == F.lit(newest)) & (F.col("section") == "current"))
+            .select("item_id", "start_date", F.lit(STATUS_CURRENT).alias("status")))
 
 
 def write_sections(loss: DataFrame, store: str, run_date: dt.date) -> None:
@@ -95,16 +111,30 @@ def loss_report(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
     Writes the sections current, new and finished under the work date and
     the gate's checks next to them; returns the current and finished rows.
+    New rows are judged against the newest earlier run in ``store``, and
+    without one against the data folder's previous report.
     """
     ctx = context(spark, data_dir)
-    loss = build_loss_report(ctx)
     folder = store or run_folder(spark, "loss-report")
     sections = f"{folder}/sections"
+    loss = build_loss_report(ctx, last_stored_report(spark, sections, ctx.work_date))
     write_sections(loss, sections, ctx.work_date)
     stored = read_sections(spark, sections, ctx.work_date, loss.schema)
-    main = stored.filter(F.col("section").isin("current", "finished")).select(*R.LOSS_COLUMNS)
-    R.publish_gate(main, ctx.work_date).write.mode("overwrite").parquet(f"{folder}/gate")
-    return main
+    main = stored.filter(F.col("section").isin("current", "finished"))
+    R.publish_gate(R.full_loss_report(main), ctx.work_date).write.mode("overwrite").parquet(f"{folder}/gate")
+    return main.select(*R.LOSS_COLUMNS)
+
+
+def full_loss_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The complete report managers work from: each stock-out's loss, restocks and latest stocks.
+
+    Each run writes a version of its own below ``store``, so earlier ones stay.
+    """
+    ctx = context(spark, data_dir)
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+    path = f"{store or run_folder(spark, 'full-loss-report')}/version={version}"
+    R.full_loss_report(build_loss_report(ctx)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +156,7 @@ def publish_gate(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
                  columns: tuple[str, ...] = R.DEFAULT_GATE_COLUMNS) -> DataFrame:
     """Checks deciding whether the loss report may be sent."""
     ctx = context(spark, data_dir)
-    return R.publish_gate(build_loss_report(ctx), as_of or ctx.work_date, columns)
+    return R.publish_gate(R.full_loss_report(build_loss_report(ctx)), as_of or ctx.work_date, columns)
 
 
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +172,7 @@ def align_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss report rendered for people."""
-    return R.format_report(build_loss_report(context(spark, data_dir)))
+    return R.format_report(R.full_loss_report(build_loss_report(context(spark, data_dir))))
 
 
 def export_report(spark: SparkSession, data_dir: str, output: str | None = None,

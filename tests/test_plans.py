@@ -5,6 +5,7 @@ from shelfwatch.config import STRICT, THRESHOLD
 from shelfwatch.operators import cleaning as C
 from shelfwatch.operators import reports as R
 from shelfwatch.plans.context import RunContext
+from shelfwatch.plans.reporting import build_loss_report
 from shelfwatch.sources.tables import read_table
 
 
@@ -75,3 +76,16 @@ def test_competitor_lead_times_combine_before_their_exchange(spark):
     text = plan_text(A.restock_lead_times(arrivals))
     assert_clean_plan(text)
     assert "partial_percentile" in text and "partial_count" in text
+
+
+def test_reports_read_and_exchange_the_panel_once_per_side(spark):
+    """One scan and one exchange by item for each side; the others belong to the lookup tables."""
+    ctx = RunContext(spark, data_dir("sf0.001"))
+    current = plan_text(R.current_stockout_report(ctx.panel, ctx.work_date, ctx.demand))
+    strict = plan_text(R.episode_report(ctx.panel, STRICT, ctx.work_date, ordered=False))
+    assert (current.count("FileScan"), strict.count("FileScan")) == (2, 1)
+    assert current.count("Exchange hashpartitioning") <= 2
+    assert strict.count("Exchange hashpartitioning") == 1
+    panel_scans = [line for line in plan_text(build_loss_report(ctx)).splitlines()
+                   if "FileScan" in line and "own_stock" in line]
+    assert len(panel_scans) == 2

@@ -59,6 +59,8 @@ CASES = [
     ("enrich_supplier", reporting.enrich_supplier, sql.ENRICH_SUPPLIER, False),
     ("lost_sales", reporting.lost_sales, sql.LOST_SALES, False),
     ("loss_report", reporting.loss_report, sql.LOSS_REPORT, False),
+    ("full_loss_report", reporting.full_loss_report, sql.FULL_LOSS_REPORT, False),
+    ("publish_gate", reporting.publish_gate, sql.PUBLISH_GATE, False),
     ("new_positions", reporting.new_positions, sql.NEW_POSITIONS, False),
     ("report_totals", reporting.report_totals, sql.REPORT_TOTALS, False),
     ("age_category", detection.age_category, sql.AGE_CATEGORY, False),

@@ -53,6 +53,17 @@ def test_a_rerun_replaces_every_section(spark, tmp_path):
     assert sections() == set()
 
 
+def test_a_run_is_compared_with_the_newest_earlier_one(spark, tmp_path):
+    store, schema = str(tmp_path / "sections"), "section string, is_new boolean, item_id long, start_date date"
+    assert reporting.last_stored_report(spark, store, dt.date(2026, 1, 9)) is None
+    for day, item in ((5, 1), (6, 2), (9, 3)):
+        loss = spark.createDataFrame([("current", True, item, dt.date(2026, 1, 2)),
+                                      ("finished", False, 7, dt.date(2026, 1, 1))], schema)
+        reporting.write_sections(loss, store, dt.date(2026, 1, day))
+    rows = reporting.last_stored_report(spark, store, dt.date(2026, 1, 9)).collect()
+    assert [(r.item_id, r.status) for r in rows] == [(2, "Текущая")]
+
+
 def test_long_keys_stay_exact(spark):
     keys = spark.createDataFrame([("9007199254740993",), ("-7.9",), (".5",), ("x",)], "k string")
     assert [r[0] for r in keys.select(key_analysis("k")).collect()] == [9007199254740993, -7, 0, None]
