@@ -2,8 +2,8 @@
 
 State per item holds its last date and the four competitor stocks.  A new
 row later than that date is compared with it (the same rule as the batch
-restock detection); a row not later than the item's last date is late and
-ignored.  The Parquet sink and the checkpoint together make the output
+restock detection).  Rows count in the order they were stored; one stored
+after a later date of its item is late and ignored.  The Parquet sink and the checkpoint together make the output
 exactly-once across restarts.
 """
 
@@ -44,13 +44,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def restock_alerts(rows: pd.DataFrame, previous: tuple | None, share: float,
                    min_units: float) -> tuple[pd.DataFrame, tuple | None]:
     """Alerts for one item's new rows, given its previous (date, stocks); returns the new state."""
-    rows = rows.sort_values(["obs_date", "stored_at"], kind="stable")
-    rows = rows.drop_duplicates("obs_date", keep="first")
+    rows = rows.sort_values(["stored_at", "obs_date"], kind="stable")
+    day = pd.to_datetime(rows["obs_date"])
+    rows = rows[~(day <= day.cummax().shift())]
     if previous is not None:
         rows = rows[rows["obs_date"] > previous[0]]
     if rows.empty:
         return pd.DataFrame(columns=ALERT_SCHEMA.fieldNames()), previous
-    values = rows[_STOCKS].to_numpy(dtype="float64")
+    values = np.nan_to_num(rows[_STOCKS].to_numpy(dtype="float64"))
     before = np.vstack([np.array(previous[1:], dtype="float64")[None, :] if previous is not None
                         else np.full((1, len(_STOCKS)), np.nan), values[:-1]])
     delta = values - before
@@ -63,8 +64,7 @@ def restock_alerts(rows: pd.DataFrame, previous: tuple | None, share: float,
         idx = np.nonzero(hit[:, j])[0]
         out.append(pd.DataFrame({"item_id": item, "competitor": c, "obs_date": dates[idx],
                                  "prev_stock": before[idx, j], "volume": delta[idx, j]}))
-    last = rows.iloc[-1]
-    state = (last["obs_date"], *[float(last[s]) for s in _STOCKS])
+    state = (rows["obs_date"].iloc[-1], *values[-1].tolist())
     return pd.concat(out, ignore_index=True), state
 
 

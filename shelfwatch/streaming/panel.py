@@ -4,22 +4,38 @@ Each micro-batch is first merged into the raw store (deduplicated, see
 ``feed``).  The small-stock rule needs an item's all-time maximum and the
 gap repair looks two rows ahead, so a day cannot be cleaned alone: the
 batch re-cleans the raw history and appends only the dates the panel
-store lacks.  Stored dates are never rewritten, exactly as in the batch
-append.
+store lacks.  The two newest business days wait for later ones, since
+those decide their repair.  Stored dates are never rewritten, exactly as in
+the batch append.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_CUTOFF
-from ..operators.cleaning import active_after_cutoff, clean_panel
+from ..operators.cleaning import active_after_cutoff, business_days, clean_panel
 from ..sources.stores import append_new_dates
 from ..sources.tables import FEED_SCHEMA
 from .feed import merge_into_store
 
 
+# Days after a day that its gap repair looks at.
+REPAIR_DAYS = 2
+
+
+def settled_until(raw: DataFrame, holidays: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> dt.date | None:
+    """The newest business day that has as many later ones as the gap repair looks at."""
+    days = business_days(active_after_cutoff(raw, cutoff).filter(F.col("item_id").isNotNull())
+                         .select(F.to_date("obs_ts").alias("obs_date")).distinct(), holidays)
+    newest = days.orderBy(F.desc("obs_date")).limit(REPAIR_DAYS + 1).collect()
+    return newest[REPAIR_DAYS]["obs_date"] if len(newest) > REPAIR_DAYS else None
+
+
 def start_panel_append(spark: SparkSession, landing: str, raw_store: str, panel_store: str,
                        checkpoint: str, holidays: DataFrame, cutoff: str = DEFAULT_CUTOFF,
                        files_per_batch: int | None = None) -> StreamingQuery:
@@ -30,9 +46,14 @@ def start_panel_append(spark: SparkSession, landing: str, raw_store: str, panel_
     stream = active_after_cutoff(reader.parquet(landing), cutoff)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         merge_into_store(batch, raw_store)
         raw = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(raw_store)
-        append_new_dates(batch.sparkSession, clean_panel(raw, holidays, cutoff), panel_store)
+        until = settled_until(raw, holidays, cutoff)
+        if until is not None:
+            settled = clean_panel(raw, holidays, cutoff).filter(F.col("obs_date") <= F.lit(until))
+            append_new_dates(batch.sparkSession, settled, panel_store)
 
     return (stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
