@@ -32,28 +32,35 @@ _TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"'+,;(){}\[\]<>]++)
 PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]*+[ \t]*+(?::=|=>|==?|:)[ \t]*+"""
                   rf"({_TERM}(?:[ \t]*+\+[ \t]*+{_TERM})*+)", re.ASCII)
 TERM = re.compile(_TERM)
-PLACEHOLDER = re.compile(r"(?i)^(?:true|false|null|none|nil|change_?me|example|placeholder|"
-                         r"your[_-].*|x+|\*+|\$.*|%.*|<.*|\{.*|https?:.*)$")
+# Values that stand for a secret kept elsewhere: whole references to variables ($NAME, ${name},
+# %NAME%, {{ name }}, $(command)), not values that only begin like one, as crypt hashes do.
+PLACEHOLDER = re.compile(r"""(?ix)true|false|null|none|nil|change_?me|example|placeholder|your[_-].*|x+|\*+|https?:.*
+                         |<[^<>]*>|\$\(.*\)|\$?\{\{[^{}]*\}\}|[$\#%]?\{\ *[\w.\[\]'"]*\ *\}
+                         |\$+[a-z_]\w*(?:(?:::?|\.|->)\w+)*-?|%\w+%|%\(\w+\)[a-z]""")
 # Weight of the words in a target's name; a name scores its heaviest word.
 NAME_WEIGHTS = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0,
     "apikey": 1.0, "api_key": 1.0, "private_key": 1.0, "access_key": 1.0, "credential": 0.9,
     "auth": 0.6, "signing": 0.6, "session": 0.5, "salt": 0.5,
 }
-HARMLESS = re.compile(r"(?i)(?:public|file|path|url|field|label|length|count|type|name|expir)")
+# Names that end in one of these words tell of a secret without holding it: password_file, token_count.
+HARMLESS = re.compile(r"(?:^|[_.])(?:(?:file|path|url|field|label|length|count|type|name)s?"
+                      r"|expir[a-z]*(?:_(?:at|in|on))?|public_(?:api_|access_)?key)$")
+AUTHOR = re.compile(r"author(?!i[sz])")
 NAMED_SCORE = 0.5
 
 
 def name_score(name: str) -> float:
     """How sensitive a target name is, from 0 to 1."""
     plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).replace("-", "_").lower()
+    plain = AUTHOR.sub("writer", plain)
     score = max((w for word, w in NAME_WEIGHTS.items() if word in plain), default=0.0)
     return score * (0.4 if HARMLESS.search(plain) else 1.0)
 
 
 def literal_score(value: str) -> float:
     """How much a literal looks like a secret, from 0 to 1."""
-    if len(value) < MIN_SECRET or PLACEHOLDER.match(value) or " " in value.strip():
+    if len(value) < MIN_SECRET or PLACEHOLDER.fullmatch(value):
         return 0.0
     kinds = sum(bool(re.search(k, value)) for k in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(1.0, 0.4 + 0.2 * kinds + 0.01 * len(set(value)))

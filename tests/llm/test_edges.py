@@ -70,6 +70,22 @@ def test_constants_reach_sensitive_names():
         ("named", "Zx81-Qwerty")]
 
 
+@pytest.mark.parametrize("text, found", [
+    # The credentials are made up for the test.
+    ('account_password = "P!ssw0rd#1"', ["P!ssw0rd#1"]),
+    ('k = "P!ssw0rd#1"; discountPwd = k', ["P!ssw0rd#1"]),
+    ('username_password: "P!ssw0rd#1"', ["P!ssw0rd#1"]),
+    ('profile.passphrase = "correct horse battery staple"', ["correct horse battery staple"]),
+    ("db_password: $2b$12$Q9xZ0aLmN7", ["$2b$12$Q9xZ0aLmN7"]),
+    ('password = "%9fK!x2"; token = "%Zx81Qw"; pwd = "{SSHA}Zx81Qw=="', ["%9fK!x2", "%Zx81Qw", "{SSHA}Zx81Qw=="]),
+    ('password_file = "/run/db-Pass1"; tokenCount = "Zx81-Qwerty"; token_expires_at = "2031-01-01T10"', []),
+    ('password = "${DB_PASSWORD}"; pwd = $DB_PASSWORD; secret = "%DB_SECRET%"; token = "{{ vault.token }}"', []),
+    ('$password = $this->password; author = "Jane Q. Doe 3rd"', []),
+])
+def test_literals_under_sensitive_names(text, found):
+    assert [text[s["start"]:s["end"]] for s in secrets.scan(text) if s["kind"] == "named"] == found
+
+
 def test_pipeline_keeps_one_of_each(spark):
     folder = os.path.join(TEST_DATA_DIR, "sf0.001")
     kept = corpus_pipeline.run(spark, folder)
