@@ -2,10 +2,16 @@
 
 Low-quality texts, exact copies, near copies and texts with benchmark passages go; what is left is
 mixed by source and put in training order.  Each stage works on what the one before it kept.
+
+Every row counts as a text of its own: ids may repeat or be missing.  The first stage numbers the
+rows in the column ROW, by which later stages drop them; the last stage removes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +19,31 @@ from shelfwatch.llm import chunk_dedup, decontaminate, mixing, near_dedup, quali
 from shelfwatch.llm.storage import stored, table
 
 MIN_QUALITY = 0.3
-# Lists of dropped ids up to this length are broadcast, so that the texts stay in place.
-BROADCAST_IDS = 2_000_000
+ROW = "_corpus_row"
+# Lists of dropped rows up to this length are broadcast, so that the texts stay in place.
+BROADCAST_ROWS = 2_000_000
+# Above every row number and every doc_id.
+BEYOND = Decimal(2 ** 63)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Number the rows.  The numbers hold once the result is written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
 
+def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``dropped`` lists by doc_id.
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is listed; rows without a doc_id stay."""
-    ids = stored(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(ids, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    It is given the documents with a doc_id that no two rows share: the row number behind the
+    document's own id.  So the smallest id still goes first, and a missing one last.
+    """
+    if ROW not in docs.columns:
+        docs = stored(_numbered(docs), "corpus-rows")
+    own = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), F.lit(BEYOND))
+    rows = dropped(docs.withColumn("doc_id", (own * F.lit(BEYOND) + F.col(ROW)).cast("decimal(38,0)")))
+    rows = stored(rows.select(F.pmod("doc_id", F.lit(BEYOND)).cast("bigint").alias("_dropped")), "dropped")
+    rows = F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return docs.join(rows, F.col(ROW) == F.col("_dropped"), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,29 +51,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality(docs, labels)
     # The score gets a row of its own beside the document, whatever its columns are called.
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = _numbered(docs).select(F.struct("*").alias("row"), "text")
     return quality.score_quality(rows, model).where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is equal but for whitespace."""
-    return _without(docs, chunk_dedup.exact_duplicates(docs).where("NOT kept"))
+    return _without(docs, lambda rows: chunk_dedup.exact_duplicates(rows).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class linked by similar shingles."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("NOT kept"))
+    return _without(docs, lambda rows: near_dedup.near_duplicates(rows).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    return _without(docs, decontaminate.contaminated(docs, table(spark, data_dir, "benchmark"))
-                    .where("contaminated"))
+    benchmark = table(spark, data_dir, "benchmark")
+    return _without(docs, lambda rows: decontaminate.contaminated(rows, benchmark).where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per copy that the source mix takes, in training order."""
-    return mixing.training_order(mixing.mix(docs))
+    return mixing.training_order(mixing.mix(docs.drop(ROW)))
 
 
 STAGES = [

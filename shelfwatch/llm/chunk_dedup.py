@@ -60,11 +60,10 @@ def exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
              .select("doc_id", "n_chars", "text_sha256", F.col("chunks.id").alias("ids"),
                      F.when(F.col("_doubtful").isNotNull(), F.col("chunks.digest"))
                      .otherwise(F.array().cast("array<binary>")).alias("digests")))
-    best = F.max(F.struct("n_chars", F.col("doc_id").isNotNull().alias("known"),
-                          (-F.col("doc_id")).alias("first")))
+    best = F.min(F.struct((-F.col("n_chars")).alias("length"), F.col("doc_id").isNull().alias("unknown"), "doc_id"))
     groups = (known.groupBy(F.col("ids").alias("_ids"), F.col("digests").alias("_digests"))
               .agg(best.alias("best"), F.count("*").alias("group_size"))
-              .select("_ids", "_digests", (-F.col("best.first")).alias("keep_id"), "group_size"))
+              .select("_ids", "_digests", F.col("best.doc_id").alias("keep_id"), "group_size"))
     return (known.join(groups, (F.col("ids") == F.col("_ids"))
                        & (F.col("digests") == F.col("_digests")))
             .select("doc_id", "keep_id", "group_size",

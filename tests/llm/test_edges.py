@@ -94,3 +94,21 @@ def test_pipeline_keeps_one_of_each(spark):
     assert 0 < len(ids) < raw.count()
     unique = kept.dropDuplicates(["doc_id"]).select(*raw.columns)
     assert near_dedup.near_duplicates(unique).where("NOT kept").count() == 0
+
+
+def test_stages_drop_rows_not_ids(spark, tmp_path):
+    def words(name, n=60):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    rows = [(1, words("a")), (2, words("a")), (2, words("b")), (3, words("c")), (3, words("c")), (3, words("d")),
+            (None, words("a")), (None, words("c", 59) + " end"), (None, words("e")), (None, words("e") + " "),
+            (4, words("f")), (4, "so " + words("leak")), (None, words("leak") + " so"), (-5, words("g", 59) + " end"),
+            (2 ** 63 - 1, words("g")), (-2 ** 63, words("h"))]
+    spark.createDataFrame([(1, words("leak", 20))], "item_id bigint, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies,
+                  corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r.text[:1], r.doc_id) for r in docs.collect()) == [
+        ("a", 1), ("b", 2), ("c", 3), ("d", 3), ("e", None), ("f", 4), ("g", -5), ("h", -2 ** 63)]
