@@ -63,6 +63,20 @@ def test_rules_in_several_passes(spark, monkeypatch):
         ("a.org/", "block"), (None, "allow"), ("org/x", "allow")]
 
 
+def test_rules_meet_urls_by_range_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "RULES_PER_PASS", 10)
+    rules = [("org", "", "allow"), *[(f"h{i}.org", f"/{j}", "block") for i in range(20) for j in range(10)]]
+    urls = [(f"http://www.h{i}.org/{j}/x",) for i in range(25) for j in range(12)] + [("http://org/",)] * 50
+    found = url_rules.filter_urls(spark.createDataFrame(urls, "url string"),
+                                  spark.createDataFrame(rules, "host string, path string, verdict string"))
+    for r in (rows := found.collect()):
+        fits = [h + p for h, p, _ in rules if f".{r.host}".endswith(f".{h}") and r.path.startswith(p)]
+        assert r.rule == max(fits, key=len)
+    assert len(rows) == len(urls)
+    # The rules are not carried inside the plan's tasks, but read and exchanged like the URLs.
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_constants_reach_sensitive_names():
     # The credentials are made up for the test.
     text = 'k = "Zx81-Qwerty"\nclient_password: k\nlabel = "Zx81-Other"'
