@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import (ACTIVE_FLAG, BIG_STOCK, DEFAULT_CUTOFF, GAP_RETURN_TOLERANCE,
+from ..config import (ACTIVE_FLAG, BIG_STOCK, DEFAULT_CUTOFF, GAP_RETURN_TOLERANCE, MAX_GAP_ROWS,
                       MEASURE_COLUMNS, PRICE_COLUMNS, SMALL_STOCK, STOCK_COLUMNS)
 from ..functions.columns import clean_text, nan_to_null, round_half_even, stock_value, weekday
 
@@ -189,42 +189,36 @@ def business_days(panel: DataFrame, holidays: DataFrame | None = None,
 
 
 def repair_stock_gaps(panel: DataFrame, columns: Sequence[str] = STOCK_COLUMNS,
-                      tolerance: float = GAP_RETURN_TOLERANCE) -> DataFrame:
-    """Fill one- and two-row drops to zero when the series returns to its level.
+                      tolerance: float = GAP_RETURN_TOLERANCE, longest: int = MAX_GAP_ROWS) -> DataFrame:
+    """Interpolate short drops to zero in series that return to their level.
 
-    A row counts as zero for a competitor if its value is 0 or the four
-    competitors' total is 0, judged on the input.  Neighbours are the
-    previous and next rows of the item.  A two-row repair wins over a
-    one-row repair of the same cell.
+    A gap is up to ``longest`` consecutive zero rows of an item between two
+    positive values that differ by at most ``tolerance``.  A row is zero if
+    its value or the four competitors' total is 0.  Where a row fits several
+    gaps, the longest one, and of those the earliest, sets its value.
     """
-    w = Window.partitionBy("item_id").orderBy("obs_date")
-    market_zero = sum((F.col(c) for c in STOCK_COLUMNS), F.lit(0.0)) == 0
-    staged = panel.withColumn("_mz", market_zero)
-    helpers = []
-    for c in columns:
-        prev, nxt1, nxt2 = F.lag(c, 1).over(w), F.lead(c, 1).over(w), F.lead(c, 2).over(w)
-        cur_zero = (F.col(c) == 0) | F.col("_mz")
-        next_zero = (nxt1 == 0) | F.coalesce(F.lead("_mz", 1).over(w), F.lit(False))
-        denom = F.greatest(F.abs(prev), F.lit(1.0))
-        single = ((prev > 0) & cur_zero & (nxt1 > 0)
-                  & (F.abs(nxt1 - prev) / denom <= tolerance))
-        double = ((prev > 0) & cur_zero & next_zero & (nxt2 > 0)
-                  & (F.abs(nxt2 - prev) / denom <= tolerance))
-        staged = (staged
-                  .withColumn(f"_s_{c}", F.when(single, round_half_even((prev + nxt1) / 2)))
-                  .withColumn(f"_d_{c}", double)
-                  .withColumn(f"_v1_{c}", round_half_even(prev + (nxt2 - prev) * F.lit(1 / 3)))
-                  .withColumn(f"_v2_{c}", round_half_even(prev + (nxt2 - prev) * F.lit(2 / 3))))
-        helpers += [f"_s_{c}", f"_d_{c}", f"_v1_{c}", f"_v2_{c}"]
-    out = staged
-    for c in columns:
-        second = F.coalesce(F.lag(f"_d_{c}", 1).over(w), F.lit(False))
-        out = out.withColumn(
-            c, F.when(second, F.lag(f"_v2_{c}", 1).over(w))
-            .when(F.col(f"_d_{c}"), F.col(f"_v1_{c}"))
-            .when(F.col(f"_s_{c}").isNotNull(), F.col(f"_s_{c}"))
-            .otherwise(F.col(c)))
-    return out.drop("_mz", *helpers)
+    order = Window.partitionBy("item_id").orderBy("obs_date")
+    total = sum((F.col(c) for c in STOCK_COLUMNS), F.lit(0.0))
+    flagged = panel.withColumns({f"_zero_{c}": (F.col(c) == 0) | (total == 0) for c in columns})
+    # Each row sees the rows up to ``longest`` before and after it, numbered from the earliest.
+    steps = range(2 * longest + 1)
+    near = {f"{name}_{k}": F.lead(name, k - longest).over(order)
+            for c in columns for name in (c, f"_zero_{c}") for k in steps}
+
+    def filled(c: str, length: int, place: int) -> Column:
+        """Value of the ``place``-th row of a gap, if the row is one."""
+        first = longest - place
+        before, after = F.col(f"_near_{c}_{first}"), F.col(f"_near_{c}_{first + length + 1}")
+        gap = (before > 0) & (after > 0)
+        for k in range(first + 1, first + length + 1):
+            gap = gap & F.col(f"_near__zero_{c}_{k}")
+        level = F.abs(after - before) / F.greatest(before, F.lit(1.0)) <= tolerance
+        return F.when(gap & level, round_half_even(before + (after - before) * place / (length + 1)))
+
+    seen = flagged.withColumns({f"_near_{name}": value for name, value in near.items()})
+    repaired = {c: F.coalesce(*[filled(c, length, place) for length in range(longest, 0, -1)
+                                for place in range(length, 0, -1)], F.col(c)) for c in columns}
+    return seen.withColumns(repaired).select(*panel.columns)
 
 
 def derived_columns(panel: DataFrame) -> DataFrame:

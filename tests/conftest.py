@@ -4,18 +4,11 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [HERE, os.path.dirname(HERE)]
 
 from shelfwatch.session import build_session
 
-TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of input tables below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(TEST_DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="shelfwatch-tests", shuffle_partitions=8,

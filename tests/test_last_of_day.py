@@ -5,7 +5,7 @@ from functools import reduce
 import pytest
 
 from compare import duckdb_connection, frames_match
-from conftest import data_dir
+from folders import data_dir
 from shelfwatch.plans import panel
 
 COLUMNS = ["obs_ts", "item_id", "own_stock", "stock_c1", "stock_c2", "stock_c3", "stock_c4", "sku_code"]

@@ -1,6 +1,6 @@
 """Plan shape: no Python in batch plans, no cartesian products, filters at the scan."""
 
-from conftest import data_dir
+from folders import data_dir
 from shelfwatch.config import STRICT, THRESHOLD
 from shelfwatch.operators import cleaning as C
 from shelfwatch.operators import reports as R

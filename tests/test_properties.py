@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from helpers import days, panel, series
 from shelfwatch.config import INCLUSIVE, STRICT
 from shelfwatch.operators import cleaning as C

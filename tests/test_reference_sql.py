@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_connection, frames_match
-from conftest import data_dir
+from folders import data_dir
 from shelfwatch.plans import detection, ingest, panel, prices, quality, reporting
 from shelfwatch.plans import reference_sql as sql
 

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import data_dir
+from folders import data_dir
 from shelfwatch.plans import ingest, reporting
 from shelfwatch.sources.warehouse import WarehouseTable
 
