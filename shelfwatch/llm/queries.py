@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import chunk_dedup, decontaminate, mixing, near_dedup, quality, samples, secrets, suffix_dedup, toxicity, url_rules, warc
+from shelfwatch.llm import (bpe, chunk_dedup, decontaminate, mixing, near_dedup, quality, samples, secrets,
+                            suffix_dedup, toxicity, url_rules, warc)
 from shelfwatch.llm.storage import table
 from shelfwatch.session import run_folder
 
@@ -100,3 +101,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests."""
+    vocabulary = bpe.read_vocabulary()
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+        "doc_id", bpe.token_count().alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
