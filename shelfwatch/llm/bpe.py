@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 # Contractions, words, numbers, other signs, and blanks not followed by a word.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Words are looked at in pieces of this many characters, and remembered up to this number.
-PIECE_CHARS = 1 << 22
-KNOWN_WORDS = 1 << 20
+PIECE_CHARS = 1 << 21
+KNOWN_WORDS = 1 << 18
 NO_TOKEN = -1
 
 
@@ -66,7 +66,7 @@ class Vocabulary:
             self.texts[i] = bytes(signs[c] for c in token)
         for token, i in self.added.items():
             self.texts[i] = token.encode()
-        self.of_byte = np.array([ids[sign] for sign, _ in sorted(signs.items(), key=lambda s: s[1])], np.int64)
+        self.of_byte = np.array([ids[sign] for sign, _ in sorted(signs.items(), key=lambda s: s[1])], np.int32)
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.left, self.right, self.merged = (np.array([ids[t] for t in side], np.int64) for side in (
             [a for a, _ in pairs], [b for _, b in pairs], [a + b for a, b in pairs]))
@@ -82,7 +82,7 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair of tokens, or NO_TOKEN."""
-        wanted = left * len(self.texts) + right
+        wanted = left.astype(np.int64) * len(self.texts) + right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         found = (left >= 0) & (right >= 0) & (self.keys[at] == wanted) if len(self.keys) else wanted < wanted
         return np.where(found, self.order[at], NO_TOKEN) if len(self.keys) else np.full(len(wanted), NO_TOKEN)
@@ -121,13 +121,15 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     n = len(data)
     ends = np.cumsum([len(w) for w in words])
     # Place n stands for "no neighbour"; it never holds a token.
-    token = np.append(vocabulary.of_byte[data], NO_TOKEN)
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    token = np.append(vocabulary.of_byte[data], np.int32(NO_TOKEN))
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     after[ends[ends > 0] - 1] = after[n] = n
     before[np.concatenate([[0], ends[:-1]]).astype(np.int64)] = n
-    before = np.append(before[:n], n)
+    before[n] = n
     index = _PairIndex()
-    index.add(vocabulary.ranks(token[:n], token[after[:n]]), np.arange(n))
+    for start in range(0, n, PIECE_CHARS // 4):
+        places = np.arange(start, min(n, start + PIECE_CHARS // 4), dtype=np.int32)
+        index.add(vocabulary.ranks(token[places], token[after[places]]), places)
     while index.active:
         rank, places = index.pop()
         left, right = vocabulary.left[rank], vocabulary.right[rank]
@@ -183,7 +185,7 @@ class Encoder:
             while some := list(islice(found, PIECE_CHARS // 4)):
                 yield some
 
-    def _pieces(self, texts: list[str]) -> Iterator[tuple[int, list[str] | bytes]]:
+    def _pieces(self, texts: Iterable[str]) -> Iterator[tuple[int, list[str] | bytes]]:
         """(text number, its words or the id of an added token), in order."""
         for i, text in enumerate(texts):
             at = 0
@@ -193,9 +195,9 @@ class Encoder:
                 at = m.end()
             yield from ((i, words) for words in self._words(text[at:] if at else text))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian unsigned 32-bit integers."""
-        out: list[list[bytes]] = [[] for _ in texts]
+    def encode(self, texts: Iterable[str], count: int) -> list[bytes]:
+        """Ids of each of ``count`` texts, as little-endian unsigned 32-bit integers."""
+        out: list[list[bytes]] = [[] for _ in range(count)]
         waiting, size = [], 0
         for i, piece in self._pieces(texts):
             waiting.append((i, piece))
@@ -223,6 +225,11 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def _slices(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The same rows in smaller batches, so that fewer results wait in memory."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Add the column ``tokens``: the ids of each text, packed as little-endian unsigned 32-bit integers.
 
@@ -235,8 +242,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", tokens: str = "
     @F.arrow_udf("binary")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(held.value))
-        for batch in batches:
-            yield pa.array(encoder.encode([t or "" for t in batch.to_pylist()]), pa.binary())
+        for batch in _slices(batches):
+            yield pa.array(encoder.encode((t.as_py() or "" for t in batch), len(batch)), pa.binary())
 
     return docs.withColumn(tokens, packed(F.col(text)))
 
@@ -252,10 +259,10 @@ def decode(tokenized: DataFrame, vocabulary: str, tokens: str = "tokens", text:
     @F.arrow_udf("string")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = Vocabulary(held.value).texts
-        for batch in batches:
-            yield pa.array([None if ids is None else b"".join(
-                map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-                for ids in batch.to_pylist()], pa.string())
+        for batch in _slices(batches):
+            yield pa.array([None if not ids.is_valid else b"".join(
+                map(texts.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist())).decode("utf-8", "replace")
+                for ids in batch], pa.string())
 
     return tokenized.withColumn(text, joined(F.col(tokens)))
 

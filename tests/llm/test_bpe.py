@@ -24,16 +24,16 @@ def test_ids_equal_those_of_the_library(source):
     library = Tokenizer.from_str(source)
     texts = ["", " ", "a" * 30_001, "ab" * 20_000, "it's <|endoftext|> over<|endoftext|>", *random_texts(300)]
     encoder = bpe.Encoder(bpe.Vocabulary(source))
-    for text, ids in zip(texts, encoder.encode(texts)):
+    for text, ids in zip(texts, encoder.encode(texts, len(texts))):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_long_texts_in_pieces(source, monkeypatch):
     texts = random_texts(40)
-    whole = bpe.Encoder(bpe.Vocabulary(source)).encode(texts)
+    whole = bpe.Encoder(bpe.Vocabulary(source)).encode(texts, len(texts))
     monkeypatch.setattr(bpe, "PIECE_CHARS", 16)
     monkeypatch.setattr(bpe, "KNOWN_WORDS", 5)
-    assert bpe.Encoder(bpe.Vocabulary(source)).encode(texts) == whole
+    assert bpe.Encoder(bpe.Vocabulary(source)).encode(texts, len(texts)) == whole
 
 
 def test_columns_round_trip(spark, source):
@@ -46,7 +46,7 @@ def test_columns_round_trip(spark, source):
 
 def test_cut_characters_and_other_files(spark, source):
     encoder = bpe.Encoder(bpe.Vocabulary(source))
-    ids, = encoder.encode(["\U0001F9FF"])
+    ids, = encoder.encode(["\U0001F9FF"], 1)
     cut = spark.createDataFrame([(ids[:-4],), (None,)], "tokens binary")
     assert [r.decoded for r in bpe.decode(cut, source).collect()] == ["\ufffd", None]
     with pytest.raises(ValueError):
