@@ -9,6 +9,8 @@ names it ends up under.
 from __future__ import annotations
 
 import re
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +50,10 @@ HARMLESS = re.compile(r"(?:^|[_.])(?:(?:file|path|url|field|label|length|count|t
                       r"|expir[a-z]*(?:_(?:at|in|on))?|public_(?:api_|access_)?key)$")
 AUTHOR = re.compile(r"author(?!i[sz])")
 NAMED_SCORE = 0.5
+CHARACTER_KINDS = tuple(re.compile(kind) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+# Longer values are no placeholders; from so many different characters on, a value scores highest.
+PLACEHOLDER_CHARS = 1000
+MANY_SIGNS = 60
 
 
 def name_score(name: str) -> float:
@@ -58,41 +64,79 @@ def name_score(name: str) -> float:
     return score * (0.4 if HARMLESS.search(plain) else 1.0)
 
 
-def literal_score(value: str) -> float:
-    """How much a literal looks like a secret, from 0 to 1."""
-    if len(value) < MIN_SECRET or PLACEHOLDER.fullmatch(value):
-        return 0.0
-    kinds = sum(bool(re.search(k, value)) for k in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, 0.4 + 0.2 * kinds + 0.01 * len(set(value)))
+class Value(NamedTuple):
+    """What is known of an assigned value, which may be put together from many literals.
+
+    ``text`` is None beyond PLACEHOLDER_CHARS; ``signs`` holds up to MANY_SIGNS different
+    characters, more of which don't raise the score; ``kinds`` says which of CHARACTER_KINDS occur.
+    """
+
+    text: str | None
+    length: int
+    signs: frozenset[str]
+    kinds: int
+
+    @classmethod
+    def of(cls, text: str) -> Value:
+        kinds = sum(1 << k for k, kind in enumerate(CHARACTER_KINDS) if kind.search(text))
+        return cls(text if len(text) <= PLACEHOLDER_CHARS else None, len(text),
+                   frozenset(islice(dict.fromkeys(text), MANY_SIGNS)), kinds)
+
+    def __add__(self, other: Value) -> Value:
+        length = self.length + other.length
+        return Value(self.text + other.text if length <= PLACEHOLDER_CHARS else None, length,
+                     self.signs if len(self.signs) >= MANY_SIGNS else self.signs | other.signs,
+                     self.kinds | other.kinds)
+
+    def score(self) -> float:
+        """How much the value looks like a secret, from 0 to 1."""
+        if self.length < MIN_SECRET or self.text is not None and PLACEHOLDER.fullmatch(self.text):
+            return 0.0
+        return min(1.0, 0.4 + 0.2 * self.kinds.bit_count() + 0.01 * len(self.signs))
 
 
 def named_literals(text: str) -> list[tuple[int, int, float]]:
     """Spans of literals that reach a sensitive name, with their scores.
 
-    A bare word that names an earlier target stands for that target's literals,
-    so ``k = "…"; password = k`` reports the literal of the first assignment.
+    A bare word that names an earlier target stands for that target's value, so
+    ``k = "…"; password = k`` reports the literal of the first assignment.  Assignments keep
+    links to earlier ones; scores follow the links back in one pass, however long the chains.
     """
-    known: dict[str, list[tuple[int, int, str]]] = {}
-    best: dict[tuple[int, int], float] = {}
+    latest: dict[str, int] = {}
+    values: list[Value] = []
+    links: list[list[int]] = []
+    spans: dict[int, tuple[int, int]] = {}
+    scores: list[float] = []
+
+    def add(value: Value, parts: list[int], score: float) -> int:
+        values.append(value)
+        links.append(parts)
+        scores.append(score)
+        return len(values) - 1
+
     for pair in PAIR.finditer(text):
-        name, literals = pair[1], []
+        parts = []
         for term in TERM.finditer(text, pair.start(2), pair.end(2)):
-            word, quoted = term[0], term[0][0] in "\"'"
-            if quoted:
-                literals.append((term.start() + 1, term.end() - 1, word[1:-1]))
-            elif word in known:
-                literals += known[word]
+            word, quoted = term[0], int(term[0][0] in "\"'")
+            if not quoted and word in latest:
+                parts.append(latest[word])
             else:
-                literals.append((term.start(), term.end(), word))
-        known[name] = literals[:1] if len(literals) == 1 else list(dict.fromkeys(literals))
-        target = name_score(name)
-        whole = "".join(v for _, _, v in literals)
-        score = target * literal_score(whole)
-        if score >= NAMED_SCORE:
-            for start, end, _ in literals:
-                if end > start:
-                    best[start, end] = max(score, best.get((start, end), 0.0))
-    return [(start, end, score) for (start, end), score in best.items()]
+                start, end = term.start() + quoted, term.end() - quoted
+                parts.append(add(Value.of(text[start:end]), [], 0.0))
+                spans[parts[-1]] = start, end
+        value = values[parts[0]]
+        for part in parts[1:]:
+            value += values[part]
+        sensitive = name_score(pair[1])
+        latest[pair[1]] = add(value, parts, sensitive and sensitive * value.score())
+    found = []
+    for k in range(len(values) - 1, -1, -1):
+        if scores[k] >= NAMED_SCORE:
+            for part in links[k]:
+                scores[part] = max(scores[part], scores[k])
+            if k in spans and spans[k][0] < spans[k][1]:
+                found.append((*spans[k], scores[k]))
+    return found
 
 
 def scan(text: str | None) -> list[dict]:

@@ -1,6 +1,7 @@
 """Odd rows: nulls, empty and repeated rows, empty tables, columns with clashing names; and the pipeline."""
 
 import os
+import time
 
 import pytest
 
@@ -100,6 +101,17 @@ def test_literals_under_sensitive_names(text, found):
     assert [text[s["start"]:s["end"]] for s in secrets.scan(text) if s["kind"] == "named"] == found
 
 
+def test_values_put_together_from_many_literals():
+    # The credential is made up for the test.
+    parts = 200_000
+    text = 'x = "Zx81-Qwerty"\n' + 'x = x + "more"\n' * parts
+    assert secrets.named_literals(text) == []
+    began = time.monotonic()
+    found = secrets.named_literals(text + "password = x")
+    assert time.monotonic() - began < 60
+    assert len(found) == parts + 1 and (5, 16) in {(start, end) for start, end, _ in found}
+
+
 def test_pipeline_keeps_one_of_each(spark):
     folder = os.path.join(TEST_DATA_DIR, "sf0.001")
     kept = corpus_pipeline.run(spark, folder)
