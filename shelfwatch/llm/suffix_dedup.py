@@ -199,7 +199,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_anchor = anchor[-1]
         start, of = start[repeat], of[repeat]
         head = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(of, prepend=-1) != 0))
-        tail = np.append(head[1:], len(start)) - 1
+        tail = np.append(head[1:], len(start))[:len(head)] - 1
         row = np.concatenate([work[of[head]], copies])
         left = np.concatenate([start[head] - cuts[of[head]], np.zeros(len(copies), np.int64)]) + begin[row]
         right = np.concatenate([start[tail] - cuts[of[head]] + LENGTH, size[copies]]) + begin[row]

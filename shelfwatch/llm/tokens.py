@@ -28,6 +28,10 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(2024).integers(1, 2**63, 256).astype(np.uint64)
+# Sums modulo 2**64 alone are equal for some texts of a regular pattern, so each hash also
+# holds two polynomials modulo this prime, for which no such patterns exist.
+_PRIME = np.uint64(2**31 - 1)
+_PRIME_BASES = (1_267_650_601, 1_848_219_357)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,22 +41,53 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    for _ in range(2):
+        x = (x & _PRIME) + (x >> np.uint64(31))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
 class _Powers:
-    """Powers of the hash base and of its inverse, grown on demand."""
+    """Powers of a hash base and of its inverse, grown on demand; modulo the prime or 2**64."""
+
+    def __init__(self, base: int, prime: bool):
+        self.prime = prime
+        self.steps = base, pow(base, -1, int(_PRIME) if prime else 1 << 64)
+        self.powers = [np.ones(1, np.uint64)] * 2
+
+    def get(self, n: int) -> list[np.ndarray]:
+        """The first ``n`` powers of the base and of its inverse."""
+        while len(self.powers[0]) < n:
+            size = len(self.powers[0])
+            for k, step in enumerate(self.steps):
+                more = self.powers[k] * np.uint64(pow(step, size, int(_PRIME) if self.prime else 1 << 64))
+                self.powers[k] = np.concatenate([self.powers[k], _modulo(more) if self.prime else more])
+        return [p[:n] for p in self.powers]
+
+
+_POWERS = (_Powers(_BASE, False), *(_Powers(base, True) for base in _PRIME_BASES))
 
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
 
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            step = np.full(max(n, PIECE_BYTES * 2), _BASE, np.uint64)
-            back = np.full(len(step), pow(_BASE, -1, 1 << 64), np.uint64)
-            step[0] = back[0] = 1
-            self.up, self.down = np.cumprod(step), np.cumprod(back)
-        return self.up[:n], self.down[:n]
+class SpanHashes:
+    """Hashes of any spans of some bytes, from running sums over them."""
 
+    def __init__(self, data: np.ndarray):
+        self.sums, self.down = [], []
+        codes = _BYTE_CODES[data]
+        for powers in _POWERS:
+            up, down = powers.get(len(data) + 1)
+            terms = (codes & _PRIME if powers.prime else codes) * up[:len(data)]
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_modulo(terms) if powers.prime else terms, out=sums[1:])
+            self.sums.append(sums)
+            self.down.append(down)
 
-_POWERS = _Powers()
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        """Hash of each span from ``start`` to ``end``."""
+        whole, first, second = ((sums[end] - sums[start], down[start]) for sums, down in zip(self.sums, self.down))
+        first, second = (_modulo(_modulo(sums) * down) for sums, down in (first, second))
+        return mix(whole[0] * whole[1] ^ mix(first << np.uint64(31) | second))
 
 
 class Words(NamedTuple):
@@ -98,31 +133,22 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = PLAIN,
     start, end = bounds[:-1], bounds[1:]
     real = kind[start] > 0 if n else np.zeros(len(start), bool)
     start, end = start[real], end[real]
-    up, down = _POWERS.get(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[LOWER[data]] * up[:n], out=sums[1:])
-    hashed = mix((sums[end] - sums[start]) * down[start])
+    spans = SpanHashes(LOWER[data])
+    hashed = spans.of(start, end)
     first = np.searchsorted(start, offsets)
-    heads = tuple(mix((sums[np.minimum(end, start + k)] - sums[start]) * down[start] + np.uint64(k))
-                  for k in stems)
+    heads = tuple(mix(spans.of(start, np.minimum(end, start + k)) + np.uint64(k)) for k in stems)
     return Words(np.repeat(np.arange(rows), np.diff(first)), start, end, hashed, first, heads)
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each span."""
-    up, down = _POWERS.get(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start])
+    return SpanHashes(data).of(start, end)
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes from each place on, as far as they fit."""
-    n = len(data)
-    up, down = _POWERS.get(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:n], out=sums[1:])
-    return mix((sums[size:] - sums[:max(n - size + 1, 0)]) * down[:max(n - size + 1, 0)])
+    fits = max(len(data) - size + 1, 0)
+    return SpanHashes(data).of(slice(0, fits), slice(size, size + fits))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

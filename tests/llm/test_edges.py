@@ -44,6 +44,18 @@ def test_operators_take_odd_rows(spark, odd_docs):
         assert all(0 <= r.score <= 1 for r in scored.collect())
 
 
+def test_words_of_a_regular_pattern_differ(spark):
+    # Two complementary sequences whose sums modulo any power of two are the same.
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join("ab"[s ^ side] for s in signs) for side in (0, 1))
+    given = docs(spark, [(1, one, "a"), (2, other, "a")])
+    assert [r.kept for r in near_dedup.near_duplicates(given).collect()] == [True, True]
+    kept = suffix_dedup.remove_repeats(docs(spark, [(1, one[:150], "a"), (2, other[:150], "a")])).collect()
+    seen = {one[i:i + 100] for i in range(51)}
+    assert {r.doc_id: len(r.removed) > 0 for r in kept} == {
+        1: len(seen) < 51, 2: any(other[i:i + 100] in seen for i in range(51))}
+
+
 def test_repeated_payloads_without_ids_stay_responses(spark, tmp_path):
     pages = spark.createDataFrame([(None, "u", "x" * 2000), (None, None, "x" * 2000), (3, "u", None),
                                    (4, "u", "WARC/1.1\r\n\r\n" * 200), (5, "u", "WARC/1.1\r\n\r\n" * 200)],
