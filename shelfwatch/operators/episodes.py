@@ -371,6 +371,15 @@ def current_stockout_facts(panel: DataFrame, w: dt.date, demand: DataFrame, shar
             .drop("_ever", "_recent", "_demand"))
 
 
+def last_receipts(panel: DataFrame) -> DataFrame:
+    """Per item, the latest row on which own stock rose, and by how much; items without one are absent."""
+    rise = F.col("own_stock") - F.lag("own_stock").over(by_date())
+    return (panel.withColumn("_rise", rise).filter(F.col("_rise") > 0).groupBy("item_id")
+            .agg(F.max(F.struct("obs_date", "_rise")).alias("r"))
+            .select("item_id", F.col("r.obs_date").alias("last_receipt_date"),
+                    F.col("r._rise").alias("receipt_volume")))
+
+
 def stock_snapshots(panel: DataFrame, w: dt.date) -> DataFrame:
     """Competitor stock on exactly the day before ``w`` (0 if absent) and on each item's last date."""
     day_before = F.date_sub(F.lit(w), 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import MEASURE_COLUMNS, PRICE_COLUMNS
 from ..functions.columns import (key_analysis, key_lookup, key_storage, parse_decimal,
                                  parse_upload_time)
+from ..sources.tables import FEED_SCHEMA
 
 PARSED_COLUMNS = ("obs_ts", "item_id", "active_flag", "item_name", "sku_code", "sku_name",
                   *MEASURE_COLUMNS, *PRICE_COLUMNS, "source_file")
@@ -47,6 +48,16 @@ def quarantined(parsed: DataFrame) -> DataFrame:
         "raw_obs_date", "raw_item_id", "source_file", "reject_reason")
 
 
+def filling_gaps(uploads: DataFrame, feed: DataFrame) -> DataFrame:
+    """Uploads, as feed rows, for the item-days of which the feed has no row, active or not.
+
+    They have no load time, and copies from several files are the same row.
+    """
+    days = feed.select("item_id", F.to_date("obs_ts").alias("_day")).distinct()
+    return (uploads.withColumn("_day", F.to_date("obs_ts")).join(days, ["item_id", "_day"], "left_anti")
+            .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")).select(*FEED_SCHEMA.fieldNames()).distinct())
+
+
 def late_rows_report(feed: DataFrame, late_days: int = 2) -> DataFrame:
     """Per load day: rows, rows loaded ``late_days`` or more after observation,
     corrections of an already loaded observation, and the largest lag.

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import cleaning as C
 from ..operators import quality as Q
 from ..operators import uploads as U
 from ..session import run_folder
 from ..sources import stores as S
-from ..sources.tables import PANEL_SCHEMA
+from ..sources.tables import FEED_SCHEMA, PANEL_SCHEMA
 from ..sources.warehouse import WarehouseTable, warehouse_types
 from .context import context
 
@@ -77,6 +78,26 @@ def manual_feed_parse(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.parquet(f"{folder}/accepted")
 
 
+def panel_with_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The clean panel from the feed and the manual uploads, which fill the item-days the feed lacks.
+
+    ``from_upload`` tells the item-days that come from uploads.  Uploads whose date or key cannot
+    be read go to quarantine below ``output``.
+    """
+    ctx = context(spark, data_dir)
+    folder = output or run_folder(spark, "panel-with-uploads")
+    parsed = U.parse_uploads(ctx.table("manual_feed"))
+    U.quarantined(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    U.filling_gaps(U.accepted(parsed), ctx.feed).write.mode("overwrite").parquet(f"{folder}/counted")
+    counted = spark.read.schema(FEED_SCHEMA).parquet(f"{folder}/counted")
+    filled = counted.select("item_id", F.to_date("obs_ts").alias("obs_date"), F.lit(True).alias("from_upload"))
+    panel = C.clean_panel(ctx.feed.unionByName(counted), ctx.holidays, ctx.cutoff)
+    panel.join(filled.distinct(), ["item_id", "obs_date"], "left").select(
+        *C.PANEL_COLUMNS, F.coalesce("from_upload", F.lit(False)).alias("from_upload"),
+    ).write.mode("overwrite").parquet(f"{folder}/panel")
+    return spark.read.parquet(f"{folder}/panel")
+
+
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day: rows, late rows, corrections of loaded observations and the largest lag."""
     return U.late_rows_report(context(spark, data_dir).feed)
