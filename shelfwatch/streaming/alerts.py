@@ -1,21 +1,26 @@
-"""Live competitor-restock alerts as cleaned panel days arrive.
+"""Live alerts as cleaned panel days arrive: competitor restocks, and those of items we are out of.
 
-State per item holds its last date and the four competitor stocks.  A new
-row later than that date is compared with it (the same rule as the batch
-restock detection).  Rows count in the order they were stored; one stored
-after a later date of its item is late and ignored.  The Parquet sink and the checkpoint together make the output
-exactly-once across restarts.
+Rows count in the order they were stored, and rows stored at the same time in date order, however
+files and batches cut them.  A row stored after a later day of its item is late and ignored.
+
+State per item holds where it stood before the newest storing time, and the rows of that time.  If
+more of these rows arrive in a later batch, their alerts are worked out anew and appended under a
+higher revision; readers take the last one.  So alerts go out at once, nothing in the sink is
+rewritten, and the Parquet sink and the checkpoint make the output exactly-once across restarts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import math
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,72 +34,108 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("obs_date", T.DateType()),
     T.StructField("prev_stock", T.DoubleType()),
     T.StructField("volume", T.DoubleType()),
+    # First day of our own stock-out that the restock falls into, NULL if we were in stock.
+    T.StructField("start_date", T.DateType()),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_date", T.DateType()),
-    *[T.StructField(f"stock_{c}", T.DoubleType()) for c in COMPETITORS],
-])
-_STOCKS = [f"stock_{c}" for c in COMPETITORS]
+SINK_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("stored_at", T.TimestampNTZType()),
+                            T.StructField("revision", T.IntegerType())])
+STATE_SCHEMA = T.StructType([T.StructField("standing", T.StringType())])
+_STOCKS = ["own_stock", *[f"stock_{c}" for c in COMPETITORS]]
 
 # The state function runs in Python workers; shipping this module's code with
 # it means executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def restock_alerts(rows: pd.DataFrame, previous: tuple | None, share: float,
-                   min_units: float) -> tuple[pd.DataFrame, tuple | None]:
-    """Alerts for one item's new rows, given its previous (date, stocks); returns the new state."""
-    rows = rows.sort_values(["stored_at", "obs_date"], kind="stable")
-    day = pd.to_datetime(rows["obs_date"])
-    rows = rows[~(day <= day.cummax().shift())]
-    if previous is not None:
-        rows = rows[rows["obs_date"] > previous[0]]
-    if rows.empty:
-        return pd.DataFrame(columns=ALERT_SCHEMA.fieldNames()), previous
-    values = np.nan_to_num(rows[_STOCKS].to_numpy(dtype="float64"))
-    before = np.vstack([np.array(previous[1:], dtype="float64")[None, :] if previous is not None
-                        else np.full((1, len(_STOCKS)), np.nan), values[:-1]])
-    delta = values - before
-    with np.errstate(invalid="ignore"):
-        hit = (delta >= min_units) & (delta >= share * before)
-    out = []
-    dates = rows["obs_date"].to_numpy()
-    item = rows["item_id"].iloc[0]
-    for j, c in enumerate(COMPETITORS):
-        idx = np.nonzero(hit[:, j])[0]
-        out.append(pd.DataFrame({"item_id": item, "competitor": c, "obs_date": dates[idx],
-                                 "prev_stock": before[idx, j], "volume": delta[idx, j]}))
-    state = (rows["obs_date"].iloc[-1], *values[-1].tolist())
-    return pd.concat(out, ignore_index=True), state
+def _follow(standing: dict | None, day: str, stocks: list[float]) -> dict:
+    """Where an item stands after its next day: the day, its stocks, and our own stock-out if any.
+
+    A stock-out begins at exactly 0 after an earlier row; ``out`` holds its first day and its rows so
+    far.  Runs that begin otherwise count as none, up to the next row in stock.
+    """
+    own, out = stocks[0], None
+    if own <= 0:
+        if standing is None or own < 0 and standing["stocks"][0] > 0:
+            out = [None, 1]
+        elif standing["stocks"][0] > 0:
+            out = [day, 1]
+        else:
+            out = [standing["out"][0], standing["out"][1] + 1]
+    return {"day": day, "stocks": stocks, "out": out}
+
+
+def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units: float) -> tuple[list[tuple], str]:
+    """Alerts for one item's new rows, as sink rows without the item, and its new state."""
+    known = json.loads(state) if state else {"before": None, "stored_at": "", "rows": {}, "revision": -1}
+    found: list[tuple] = []
+    for stored_at, part in sorted(rows.groupby("stored_at", sort=False), key=lambda group: group[0]):
+        time = stored_at.isoformat()
+        if time < known["stored_at"]:
+            continue
+        if time > known["stored_at"]:
+            for day, stocks in sorted(known["rows"].items()):
+                known["before"] = _follow(known["before"], day, stocks)
+            known |= {"stored_at": time, "rows": {}, "revision": -1}
+        before = known["before"]
+        for day, *stocks in part[["obs_date", *_STOCKS]].itertuples(index=False, name=None):
+            # A row repeated within its storing time counts once.
+            if before is None or day.isoformat() > before["day"]:
+                known["rows"].setdefault(day.isoformat(), [0.0 if s is None or math.isnan(s) else s for s in stocks])
+        known["revision"] += 1
+        alerts = []
+        for day, stocks in sorted(known["rows"].items()):
+            now = _follow(before, day, stocks)
+            # As in the strict episode profile, the first two rows of a stock-out only set the level.
+            start = now["out"][0] if now["out"] and now["out"][1] > 2 else None
+            for c, held, had in zip(COMPETITORS, stocks[1:], before["stocks"][1:] if before else []):
+                if held - had >= min_units and held - had >= share * had:
+                    alerts.append((c, dt.date.fromisoformat(day), had, held - had,
+                                   start and dt.date.fromisoformat(start), stored_at, known["revision"]))
+            before = now
+        # A revision without alerts still has to replace the one before it.
+        found += alerts or ([(None, None, None, None, None, stored_at, known["revision"])] if known["revision"] else [])
+    return found, json.dumps(known)
 
 
 def _alerts_fn(share: float, min_units: float):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
-        previous = tuple(state.get) if state.exists else None
-        alerts, new_state = restock_alerts(rows, previous, share, min_units)
-        if new_state is not None:
-            state.update(new_state)
-        if not alerts.empty:
-            yield alerts
+        found, standing = item_alerts(rows, state.get[0] if state.exists else None, share, min_units)
+        state.update((standing,))
+        if found:
+            yield pd.DataFrame([(key[0], *row) for row in found], columns=SINK_SCHEMA.fieldNames())
     return fn
 
 
 def start_live_alerts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                       share: float = 0.2, min_units: float = 100.0,
-                      files_per_batch: int | None = 1) -> StreamingQuery:
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Stream stored panel days from ``landing`` and append restock alerts to ``sink``."""
     reader = spark.readStream.schema(STORED_PANEL_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     panel = reader.parquet(landing).select("item_id", "obs_date", *_STOCKS, "stored_at")
     alerts = panel.groupBy("item_id").applyInPandasWithState(
-        _alerts_fn(share, min_units), ALERT_SCHEMA, STATE_SCHEMA, "append",
+        _alerts_fn(share, min_units), SINK_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     return (alerts.writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start())
 
 
+def _last_revisions(spark: SparkSession, sink: str) -> DataFrame:
+    last = F.max("revision").over(Window.partitionBy("item_id", "stored_at"))
+    return (spark.read.schema(SINK_SCHEMA).parquet(sink).withColumn("_last", last)
+            .filter((F.col("revision") == F.col("_last")) & F.col("competitor").isNotNull()))
+
+
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+    """All competitor restocks."""
+    return _last_revisions(spark, sink).select("item_id", "competitor", "obs_date", "prev_stock", "volume")
+
+
+def read_missed_restocks(spark: SparkSession, sink: str) -> DataFrame:
+    """Restocks of items that we were out of, with how long we had been."""
+    return _last_revisions(spark, sink).filter(F.col("start_date").isNotNull()).select(
+        "item_id", "competitor", "obs_date", "start_date",
+        F.datediff("obs_date", "start_date").alias("days_out"), "volume")

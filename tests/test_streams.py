@@ -1,12 +1,14 @@
 """Streams give the same result however their rows fall into batches."""
 
 import datetime as dt
+import itertools
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from helpers import feed
 from shelfwatch.sources.stores import read_panel_store
-from shelfwatch.streaming.alerts import restock_alerts
+from shelfwatch.streaming.alerts import item_alerts, read_alerts, read_missed_restocks, start_live_alerts
 from shelfwatch.streaming.feed import run_until_drained
 from shelfwatch.streaming.panel import start_panel_append
 
@@ -35,15 +37,62 @@ def test_gap_repair_does_not_depend_on_batches(spark, tmp_path):
     assert _stored_series(spark, tmp_path / "two", [[1000.0, 0.0, 0.0], [1010.0, 1010.0, 1010.0]]) == expected
 
 
+def _panel_rows(*rows):
+    """Rows of one item from (day, stored on, own stock, stock of c1)."""
+    return pd.DataFrame([{"item_id": 1, "obs_date": dt.date(2026, 1, day), "own_stock": own,
+                          "stored_at": pd.Timestamp(2026, 1, stored), "stock_c1": stock,
+                          **{f"stock_c{i}": 0.0 for i in (2, 3, 4)}} for day, stored, own, stock in rows])
+
+
+def _last(found):
+    """What a reader of the sink sees: (day, previous stock, volume, start) of the last revisions."""
+    newest = {}
+    for *_, stored_at, revision in found:
+        newest[stored_at] = max(revision, newest.get(stored_at, 0))
+    return sorted((day.day, had, rise, start and start.day) for c, day, had, rise, start, stored_at, revision in found
+                  if c and revision == newest[stored_at])
+
+
 def test_alerts_skip_rows_stored_after_a_later_day():
-    rows = pd.DataFrame({"item_id": 1, "obs_date": [dt.date(2026, 1, d) for d in (5, 7, 6, 8)],
-                         "stored_at": pd.to_datetime(["2026-01-08", "2026-01-08", "2026-01-09", "2026-01-09"]),
-                         "stock_c1": [float("nan"), 200.0, 900.0, 500.0],
-                         **{f"stock_c{i}": 0.0 for i in (2, 3, 4)}})
-    whole, state = restock_alerts(rows, None, 0.2, 100.0)
-    first, held = restock_alerts(rows[:2], None, 0.2, 100.0)
-    second, resumed = restock_alerts(rows[2:], held, 0.2, 100.0)
-    expected = [(dt.date(2026, 1, 7), 0.0, 200.0), (dt.date(2026, 1, 8), 200.0, 300.0)]
-    for alerts in (whole, pd.concat([first, second])):
-        assert list(alerts[["obs_date", "prev_stock", "volume"]].itertuples(index=False, name=None)) == expected
+    rows = _panel_rows((5, 8, 9.0, float("nan")), (7, 8, 9.0, 200.0), (6, 9, 9.0, 900.0), (8, 9, 9.0, 500.0))
+    whole, state = item_alerts(rows, None, 0.2, 100.0)
+    first, held = item_alerts(rows[:2], None, 0.2, 100.0)
+    second, resumed = item_alerts(rows[2:], held, 0.2, 100.0)
+    assert _last(whole) == _last(first + second) == [(7, 0.0, 200.0, None), (8, 200.0, 300.0, None)]
     assert state == resumed
+
+
+def test_alerts_do_not_depend_on_batches():
+    # Out from the 6th on; the restock of the 7th comes too early to count as missed.
+    rows = _panel_rows((5, 12, 5.0, 0.0), (6, 12, 0.0, 0.0), (7, 12, 0.0, 200.0), (8, 12, -1.0, 400.0),
+                       (9, 13, 0.0, 800.0), (12, 13, 7.0, 1600.0))
+    expected = [(7, 0.0, 200.0, None), (8, 200.0, 200.0, 6), (9, 400.0, 400.0, 6), (12, 800.0, 800.0, None)]
+    for early in itertools.permutations(range(4)):
+        for late in ([4, 5], [5, 4]):
+            found, state = [], None
+            for k in [*early, *late]:
+                more, state = item_alerts(rows[k:k + 1], state, 0.2, 100.0)
+                found += more
+            assert _last(found) == expected
+    assert _last(item_alerts(rows, None, 0.2, 100.0)[0]) == expected
+
+
+def test_stock_outs_that_do_not_count():
+    first_row = _panel_rows((5, 9, 0.0, 0.0), (6, 9, 0.0, 0.0), (7, 9, 0.0, 300.0))
+    below_zero = _panel_rows((5, 9, 3.0, 0.0), (6, 9, -1.0, 0.0), (7, 9, 0.0, 0.0), (8, 9, 0.0, 300.0))
+    for rows in (first_row, below_zero):
+        (alert,) = _last(item_alerts(rows, None, 0.2, 100.0)[0])
+        assert alert[3] is None
+
+
+def test_one_file_a_batch_gives_the_same_alerts(spark, tmp_path):
+    rows = _panel_rows((7, 12, 0.0, 200.0), (5, 12, 5.0, 0.0), (8, 12, 0.0, 400.0), (6, 12, 0.0, 0.0))
+    for i in range(len(rows)):
+        given = spark.createDataFrame(rows[i:i + 1]).withColumn("stored_at", F.col("stored_at").cast("timestamp_ntz"))
+        given.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    sink = str(tmp_path / "alerts")
+    run_until_drained(lambda: start_live_alerts(spark, str(tmp_path / "landing"), sink, str(tmp_path / "checkpoint"),
+                                                files_per_batch=1))
+    assert sorted((r.obs_date.day, r.volume) for r in read_alerts(spark, sink).collect()) == [(7, 200.0), (8, 200.0)]
+    (missed,) = read_missed_restocks(spark, sink).collect()
+    assert (missed.competitor, missed.obs_date.day, missed.start_date.day, missed.days_out) == ("c1", 8, 6, 2)
