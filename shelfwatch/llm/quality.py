@@ -82,7 +82,7 @@ def fit_hinge(rows: list[np.ndarray], y: np.ndarray, ratio: np.ndarray) -> tuple
     return w, bias
 
 
-def _fit_line(margin: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+def fit_line(margin: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the log odds of label 1, by Newton's method with a mild prior."""
     x, theta = np.stack([margin, np.ones(len(margin))]), np.array([1.0, 0.0])
     for _ in range(30):
@@ -126,7 +126,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text",
     calibrating = label[held]
     weight = np.where(calibrating > 0, prior, 1 - prior) / np.maximum(
         np.where(calibrating > 0, (calibrating > 0).mean(), (calibrating == 0).mean()), 1e-9)
-    slope, offset = _fit_line(margin, calibrating, weight)
+    slope, offset = fit_line(margin, calibrating, weight)
     return QualityModel(np.stack([model.weights, norms]).astype(np.float32), bias, slope, offset)
 
 

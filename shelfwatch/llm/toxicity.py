@@ -1,8 +1,10 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-The examples stand in an inverted index cut into blocks.  The largest weight of
-each term in each block bounds the cosine any example of the block can reach, so
-most blocks are passed over while the nearest examples found are exact.
+All terms of a text count, each more the closer it goes with the label.  The examples
+stand in an inverted index cut into blocks.  The largest weight of each term in each
+block bounds the cosine any example of the block can reach, so most blocks are passed
+over while the nearest examples found are exact.  How the votes of near examples turn
+into chances is learned from the examples' votes on each other.
 """
 
 from __future__ import annotations
@@ -16,33 +18,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import tokens
+from shelfwatch.llm.quality import fit_line
 from shelfwatch.llm.samples import labelled_sample
 
 # Labelled documents of each class that the index holds at most.
 SAMPLE_ROWS = 2000
-# Terms are kept when their tie to the label is beyond chance (chi-squared, one degree of
-# freedom), the strongest first.
-MIN_CHI_SQUARED, MAX_TERMS = 30.0, 2048
-BLOCK, NEAREST = 64, 15
+# Terms weigh by the square of x / (x + CHANCE), x being their chi-squared against the label, and
+# LEAST_TIE more, so that terms without a tie, or that no example has, count a little too.
+CHANCE, LEAST_TIE = 10.0, 0.01
+BLOCK, NEAREST = 32, 15
+# Blocks that are read before the search looks again whether it can end.
+STEP = 4
 # Besides whole words, their first bytes are terms: inflected forms then count together.
 STEMS = (4, 6)
 
 
 class ToxicityIndex(NamedTuple):
-    """Postings by term and example, their block maxima, and what is known of the examples.
-
-    ``terms`` ascend; ``idf`` goes with them.  ``votes`` weighs each example so that the
-    classes count as in all labels.  ``blank`` is the score without any known term.
+    """Terms of the examples by place, and the examples in an order that puts similar ones together.
+
+    ``terms`` ascend, ``buckets`` leads to them by their first bits, and ``weights`` goes with them;
+    ``unknown`` is the weight of any other term.  The terms of example i and their shares of its
+    vector are those from ``starts[i]`` to ``starts[i + 1]``.  ``tops`` holds, for the terms from
+    ``top_starts``, the blocks that have them and the largest share there.  ``votes`` weighs each
+    example so that the classes count as in all labels, ``prior`` is the share of toxic ones, and
+    ``slope`` and ``offset`` turn votes into chances.
     """
 
     terms: np.ndarray
-    idf: np.ndarray
-    postings: np.ndarray
-    block_max: np.ndarray
+    buckets: np.ndarray
+    weights: np.ndarray
+    unknown: float
+    starts: np.ndarray
+    places: np.ndarray
+    shares: np.ndarray
+    top_starts: np.ndarray
+    top_blocks: np.ndarray
+    top_shares: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
-    blank: float
+    prior: float
+    slope: float = 1.0
+    offset: float = 0.0
+
+
+BUCKET_BITS = 20
+
+
+def _buckets(terms: np.ndarray) -> np.ndarray:
+    """Where the ascending terms of each leading bit pattern begin."""
+    edges = np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
+    return np.append(np.searchsorted(terms, edges), len(terms)).astype(np.int32)
+
+
+def _places(terms: np.ndarray, buckets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted term, or -1."""
+    bucket = (wanted >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    at, end = buckets[bucket], buckets[bucket + 1]
+    found = np.full(len(wanted), -1, np.int32)
+    left = np.flatnonzero(at < end)
+    while len(left):
+        hit = terms[at[left]] == wanted[left]
+        found[left[hit]] = at[left[hit]]
+        at[left] += 1
+        left = left[~hit & (at[left] < end[left])]
+    return found
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,56 +114,44 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 names=["doc_id", "label", "terms", "counts"])
 
 
-def _known(column: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Like the counts of a text column, but of the given terms only and by their place."""
-    for first, data, offsets in tokens.pieces(column):
-        row, term = _terms(data, offsets)
-        place = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
-        hit = terms[place] == term if len(terms) else np.zeros(len(term), bool)
-        keys, count = np.unique(row[hit] * MAX_TERMS + place[hit], return_counts=True)
-        yield first, keys // MAX_TERMS, keys % MAX_TERMS, count, len(offsets) - 1
-
-
 def _document_frequencies(docs: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
     """In how many of all documents each term occurs, and their number in the last place."""
-    held = docs.sparkSession.sparkContext.broadcast(terms)
+    held = docs.sparkSession.sparkContext.broadcast((terms, _buckets(terms)))
 
     def count(batches):
-        total = np.zeros(len(held.value) + 1, np.int64)
+        total = np.zeros(len(held.value[0]) + 1, np.int64)
         for batch in batches:
-            for _, _, place, _, rows in _known(batch.column(0), held.value):
-                total[:-1] += np.bincount(place, minlength=len(held.value))
+            for _, _, term, _, rows in _counts(batch.column(0)):
+                place = _places(*held.value, term)
+                total[:-1] += np.bincount(place[place >= 0], minlength=len(total) - 1)
                 total[-1] += rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)],
-                                         names=["place", "docs"])
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["place", "docs"])
 
-    found = docs.select(text).mapInArrow(count, "place bigint, docs bigint").groupBy("place").agg(F.sum("docs"))
+    found = (docs.select(text).mapInArrow(count, "place bigint, docs bigint")
+             .groupBy("place").agg(F.sum("docs").alias("docs")).toArrow())
     total = np.zeros(len(terms) + 1)
-    for place, n in found.collect():
-        total[place] = n
+    total[found["place"].to_numpy()] = found["docs"].to_numpy()
     return total
 
 
-def _associated(term_lists: list[np.ndarray], label: np.ndarray) -> np.ndarray:
-    """The terms whose presence goes with the label, ascending."""
-    toxic = np.repeat(label, [len(t) for t in term_lists])
-    terms, where = np.unique(np.concatenate(term_lists), return_inverse=True)
-    with_, n1, n = np.bincount(where, toxic), label.sum(), len(label)
-    present = np.bincount(where).astype(float)
+def _ties(place: np.ndarray, toxic: np.ndarray, terms: int, n1: float, n: int) -> np.ndarray:
+    """How closely the presence of each term goes with the label, from LEAST_TIE to about 1."""
+    present = np.bincount(place, minlength=terms).astype(float)
     expected = present * n1 / n
-    chi = ((with_ - expected) ** 2 * n * n
+    chi = ((np.bincount(place, toxic, terms) - expected) ** 2 * n * n
            / np.maximum(present * (n - present) * n1 * (n - n1) / n, 1e-9))
-    strongest = np.argsort(-chi, kind="stable")[:MAX_TERMS]
-    return np.sort(terms[strongest[chi[strongest] >= MIN_CHI_SQUARED]])
+    return (chi / (chi + CHANCE)) ** 2 + LEAST_TIE
 
 
-def _unit(weights: np.ndarray) -> np.ndarray:
-    return weights / max(np.linalg.norm(weights), 1e-12)
+def _chances(votes: np.ndarray | float, slope: float, offset: float) -> np.ndarray | float:
+    clipped = np.clip(votes, 1e-4, 1 - 1e-4)
+    return 1 / (1 + np.exp(-np.clip(slope * np.log(clipped / (1 - clipped)) + offset, -30, 30)))
 
 
 def build_index(docs: DataFrame, labels: DataFrame, text: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> ToxicityIndex:
-    """Index at most ``sample_rows`` labelled documents of each class.
+    """Index at most ``sample_rows`` labelled documents of each class, with all their terms.
 
     ``labels`` has doc_id and label; label 1 is toxic.  Inverse document frequencies count
     all of ``docs``.  With a class missing, the index is empty and every text gets the share
@@ -134,69 +162,113 @@ def build_index(docs: DataFrame, labels: DataFrame, text: str = "text",
     sample = (labelled_sample(docs, labels, sample_rows, text)
               .mapInArrow(_example_terms, "doc_id bigint, label int, terms array<bigint>, counts array<bigint>")
               .toArrow().sort_by("doc_id"))
-    label = np.array(sample["label"].to_pylist(), float)
-    term_lists = [t.values.to_numpy().view(np.uint64) for t in sample["terms"]]
-    terms = _associated(term_lists, label) if len(set(label)) > 1 else np.zeros(0, np.uint64)
-    if not len(terms):
-        none = np.zeros(0)
-        return ToxicityIndex(terms, none, np.zeros((0, 0)), np.zeros((0, 0)), none, none, none, prior)
+    label, doc_ids = np.array(sample["label"].to_pylist(), float), np.array(sample["doc_id"].to_pylist(), np.int64)
+    lengths = [len(t) for t in sample["terms"]]
+    if len(set(label)) < 2 or not sum(lengths):
+        none, no_place = np.zeros(0), np.zeros(0, np.int64)
+        return ToxicityIndex(np.zeros(0, np.uint64), _buckets(np.zeros(0, np.uint64)), none, 1.0, np.zeros(1, np.int64),
+                             no_place, none, np.zeros(1, np.int64), no_place, none, no_place, none, none, prior)
+    example = np.repeat(np.arange(len(label)), lengths)
+    flat = [np.concatenate([t.values.to_numpy() for t in sample[c]]) for c in ("terms", "counts")]
+    terms, place = np.unique(flat[0].view(np.uint64), return_inverse=True)
     frequency = _document_frequencies(docs, text, terms)
-    idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.1
-    votes = np.where(label > 0, prior / label.mean(), (1 - prior) / (1 - label.mean()))
-    postings = np.zeros((len(terms), -(-len(label) // BLOCK) * BLOCK), np.float32)
-    for example, (known, count) in enumerate(zip(term_lists, sample["counts"])):
-        _, at, of = np.intersect1d(terms, known, return_indices=True)
-        if len(at):
-            postings[at, example] = _unit((1 + np.log(count.values.to_numpy()[of])) * idf[at])
-    blank = ~postings.any(axis=0)[:len(label)]
-    score = (votes[blank] @ label[blank] + prior) / (votes[blank].sum() + 1)
-    return ToxicityIndex(terms, idf, postings, postings.reshape(len(terms), -1, BLOCK).max(axis=2),
-                         np.array(sample["doc_id"].to_pylist()), label, votes, float(score))
-
-
-def nearest(index: ToxicityIndex, place: np.ndarray, weight: np.ndarray,
-            k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` examples of largest cosine (the first ones among equals), and the cosines.
-
-    Examples that share no term are left out.  Blocks are read by falling bound, until
-    none can hold a nearer example than the k found.
+    ties = _ties(place, label[example], len(terms), label.sum(), len(label))
+    weights = (np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 0.1) * ties
+    share = (1 + np.log(flat[1])) * weights[place]
+    share /= np.sqrt(np.bincount(example, share ** 2, len(label)))[example]
+    # Examples led by the same term are similar, and come to stand in the same blocks.
+    by_share = np.lexsort((share, example))
+    leading = np.full(len(label), -1)
+    leading[example[by_share]] = place[by_share]
+    order = np.lexsort((doc_ids, leading, label))
+    example = np.argsort(order)[example]
+    sorted_ = np.lexsort((place, example))
+    example, place, share = example[sorted_], place[sorted_], share[sorted_].astype(np.float32)
+    blocks = -(-len(label) // BLOCK)
+    entry = place * blocks + example // BLOCK
+    by_entry = np.lexsort((share, entry))
+    last = np.append(entry[by_entry][1:] != entry[by_entry][:-1], True)
+    top = by_entry[last]
+    votes = np.where(label > 0, prior / label.mean(), (1 - prior) / (1 - label.mean()))[order]
+    index = ToxicityIndex(
+        terms, _buckets(terms), weights, (np.log(frequency[-1] + 1) + 0.1) * LEAST_TIE,
+        np.searchsorted(example, np.arange(len(label) + 1)), place, share,
+        np.searchsorted(place[top], np.arange(len(terms) + 1)), example[top] // BLOCK, share[top],
+        doc_ids[order], label[order], votes, prior)
+    own = np.array([_vote(index, *nearest(index, place[a:b], share[a:b], without=i))
+                    for i, (a, b) in enumerate(zip(index.starts[:-1], index.starts[1:]))])
+    clipped = np.clip(own, 1e-4, 1 - 1e-4)
+    slope, offset = fit_line(np.log(clipped / (1 - clipped)), index.toxic, votes)
+    return index._replace(slope=slope, offset=offset)
+
+
+def _runs(starts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from ``starts[i]`` to ``starts[i + 1]`` for each wanted i, and the length of each run."""
+    size = starts[wanted + 1] - starts[wanted]
+    ends = np.cumsum(size)
+    return np.arange(size.sum()) + np.repeat(starts[wanted] - ends + size, size), size
+
+
+def nearest(index: ToxicityIndex, place: np.ndarray, share: np.ndarray, k: int = NEAREST,
+            without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` examples of largest cosine (those of smaller doc_id among equals), and the cosines.
+
+    ``place`` and ``share`` are the known terms of a text and their shares of its vector.  Examples that
+    share no term are left out.  Blocks are read by falling bound, until none can hold a nearer example
+    than the k found.
     """
-    bound = weight @ index.block_max[place]
+    tops, size = _runs(index.top_starts, place)
+    bound = np.bincount(index.top_blocks[tops], np.repeat(share, size) * index.top_shares[tops],
+                        -(-len(index.toxic) // BLOCK))
     blocks = np.argsort(-bound, kind="stable")
-    found, cosine = np.zeros(0, np.int64), np.zeros(0, np.float32)
-    for at in range(0, len(blocks), 8):
+    text = np.zeros(len(index.terms), np.float32)
+    text[place] = share
+    found, cosine = np.zeros(0, np.int64), np.zeros(0)
+    for at in range(0, len(blocks), STEP):
         least = cosine[-1] if len(cosine) == k else 0.0
-        open_ = blocks[at:at + 8][bound[blocks[at:at + 8]] >= max(least - 1e-6, 1e-9)]
+        open_ = blocks[at:at + STEP][bound[blocks[at:at + STEP]] >= max(least - 2e-5, 1e-9)]
         if not len(open_):
             break
         examples = (open_[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        near = weight @ index.postings[np.ix_(place, examples)]
+        examples = examples[(examples < len(index.toxic)) & (examples != without)]
+        terms, size = _runs(index.starts, examples)
+        near = np.bincount(np.repeat(np.arange(len(examples)), size), text[index.places[terms]] * index.shares[terms],
+                           len(examples)).round(5)
         found, cosine = np.concatenate([found, examples[near > 0]]), np.concatenate([cosine, near[near > 0]])
-        best = np.lexsort((found, -cosine.round(5)))[:k]
+        best = np.lexsort((index.doc_ids[found], -cosine))[:k]
         found, cosine = found[best], cosine[best]
     return found, cosine
 
 
+def _vote(index: ToxicityIndex, found: np.ndarray, cosine: np.ndarray) -> float:
+    """Near examples count by their cosine, and the share of toxic ones by what is left."""
+    vote = cosine * index.votes[found]
+    rest = max(1.0 - cosine.max(initial=0.0), 0.01)
+    return float((vote @ index.toxic[found] + rest * index.prior) / (vote.sum() + rest))
+
+
 def _score(column: pa.Array, index: ToxicityIndex) -> tuple[list[float], list[list[int]]]:
     scores, evidence, seen = [], [], {}
-    for _, row, place, count, rows in _known(column, index.terms):
+    for _, row, term, count, rows in _counts(column):
+        place = _places(index.terms, index.buckets, term) if len(index.terms) else np.full(len(term), -1)
+        known = place >= 0
+        weight = np.full(len(term), index.unknown)
+        weight[known] = index.weights[place[known]]
+        share = (1 + np.log(count)) * weight
+        share /= np.maximum(np.sqrt(np.bincount(row, share ** 2, rows)), 1e-12)[row]
         cuts = np.searchsorted(row, np.arange(rows + 1))
         for a, b in zip(cuts[:-1], cuts[1:]):
-            if a == b:
-                scores.append(index.blank)
+            if not known[a:b].any():
+                scores.append(index.prior)
                 evidence.append([])
                 continue
-            key = place[a:b].tobytes() + count[a:b].tobytes()
+            key = hash(term[a:b].tobytes() + count[a:b].tobytes())
             if key not in seen:
-                weight = _unit((1 + np.log(count[a:b])) * index.idf[place[a:b]]).astype(np.float32)
-                found, cosine = nearest(index, place[a:b], weight)
-                # Near examples count by their cosine, and the blank score by what is left.
-                vote = cosine * index.votes[found]
-                rest = max(1.0 - float(cosine.max(initial=0.0)), 0.01)
-                seen[key] = (float((vote @ index.toxic[found] + rest * index.blank) / (vote.sum() + rest)),
-                             index.doc_ids[found].tolist())
                 if len(seen) > 10_000:
-                    seen = {key: seen[key]}
+                    seen.clear()
+                found, cosine = nearest(index, place[a:b][known[a:b]], share[a:b][known[a:b]])
+                seen[key] = (float(_chances(_vote(index, found, cosine), index.slope, index.offset)),
+                             index.doc_ids[found].tolist())
             scores.append(seen[key][0])
             evidence.append(seen[key][1])
     return scores, evidence
@@ -206,7 +278,7 @@ def score_toxicity(docs: DataFrame, index: ToxicityIndex, text: str = "text") ->
     """Add ``score``, the chance from 0 to 1 that a text is toxic, and ``evidence``.
 
     The evidence lists the doc_ids of the nearest labelled examples, nearest first; a text
-    without any term of the index has none.  Whole texts are scored; null counts as
+    that shares no term with any has none.  Whole texts are scored; null counts as
     empty.  Columns with these names are replaced.
     """
     held = docs.sparkSession.sparkContext.broadcast(tuple(index))
