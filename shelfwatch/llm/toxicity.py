@@ -9,6 +9,7 @@ into chances is learned from the examples' votes on each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,9 +27,13 @@ SAMPLE_ROWS = 2000
 # Terms weigh by the square of x / (x + CHANCE), x being their chi-squared against the label, and
 # LEAST_TIE more, so that terms without a tie, or that no example has, count a little too.
 CHANCE, LEAST_TIE = 10.0, 0.01
-BLOCK, NEAREST = 32, 15
-# Blocks that are read before the search looks again whether it can end.
-STEP = 4
+BLOCK, NEAREST = 128, 15
+# Blocks that are read first, to learn how near the others must be.
+FIRST_BLOCKS = 2
+# Terms that more than this share of the examples has stand in a matrix, not in postings.
+COMMON_TERM = 0.1
+# Rows of texts whose common terms are multiplied together.
+ROWS = 256
 # Besides whole words, their first bytes are terms: inflected forms then count together.
 STEMS = (4, 6)
 
@@ -37,23 +42,26 @@ class ToxicityIndex(NamedTuple):
     """Terms of the examples by place, and the examples in an order that puts similar ones together.
 
     ``terms`` ascend, ``buckets`` leads to them by their first bits, and ``weights`` goes with them;
-    ``unknown`` is the weight of any other term.  The terms of example i and their shares of its
-    vector are those from ``starts[i]`` to ``starts[i + 1]``.  ``tops`` holds, for the terms from
-    ``top_starts``, the blocks that have them and the largest share there.  ``votes`` weighs each
-    example so that the classes count as in all labels, ``prior`` is the share of toxic ones, and
-    ``slope`` and ``offset`` turn votes into chances.
+    ``unknown`` is the weight of any other term.  ``common`` gives a common term's row in ``matrix``,
+    which holds its share of each example's vector, and is -1 for other terms.  For these, ``tops``
+    are the blocks of examples that have the term, from ``top_starts``, with the largest share there
+    and the start of the block's postings.  ``votes`` weighs each example so that the classes count
+    as in all labels, ``prior`` is the share of toxic ones, and ``slope`` and ``offset`` turn votes
+    into chances.
     """
 
     terms: np.ndarray
     buckets: np.ndarray
     weights: np.ndarray
     unknown: float
-    starts: np.ndarray
-    places: np.ndarray
-    shares: np.ndarray
+    common: np.ndarray
+    matrix: np.ndarray
     top_starts: np.ndarray
     top_blocks: np.ndarray
     top_shares: np.ndarray
+    posting_starts: np.ndarray
+    examples: np.ndarray
+    shares: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
@@ -95,11 +103,12 @@ def _counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
     """(first row, row, term, count, rows) of each piece."""
     for first, data, offsets in tokens.pieces(column):
         row, term = _terms(data, offsets)
-        order = np.lexsort((term, row))
+        # A piece has fewer than 2**20 rows, so row and most of the hash fit into one number.
+        key = (row.astype(np.uint64) << np.uint64(44)) | (term >> np.uint64(20))
+        order = np.argsort(key)
+        key = key[order]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
         row, term = row[order], term[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (term[1:] != term[:-1])
-        start = np.flatnonzero(new)
         yield first, row[start], term[start], np.diff(start, append=len(row)), len(offsets) - 1
 
 
@@ -144,9 +153,9 @@ def _ties(place: np.ndarray, toxic: np.ndarray, terms: int, n1: float, n: int) -
     return (chi / (chi + CHANCE)) ** 2 + LEAST_TIE
 
 
-def _chances(votes: np.ndarray | float, slope: float, offset: float) -> np.ndarray | float:
-    clipped = np.clip(votes, 1e-4, 1 - 1e-4)
-    return 1 / (1 + np.exp(-np.clip(slope * np.log(clipped / (1 - clipped)) + offset, -30, 30)))
+def _chances(vote: float, slope: float, offset: float) -> float:
+    vote = min(max(vote, 1e-4), 1 - 1e-4)
+    return 1 / (1 + math.exp(-min(max(slope * math.log(vote / (1 - vote)) + offset, -30), 30)))
 
 
 def build_index(docs: DataFrame, labels: DataFrame, text: str = "text",
@@ -165,9 +174,10 @@ def build_index(docs: DataFrame, labels: DataFrame, text: str = "text",
     label, doc_ids = np.array(sample["label"].to_pylist(), float), np.array(sample["doc_id"].to_pylist(), np.int64)
     lengths = [len(t) for t in sample["terms"]]
     if len(set(label)) < 2 or not sum(lengths):
-        none, no_place = np.zeros(0), np.zeros(0, np.int64)
-        return ToxicityIndex(np.zeros(0, np.uint64), _buckets(np.zeros(0, np.uint64)), none, 1.0, np.zeros(1, np.int64),
-                             no_place, none, np.zeros(1, np.int64), no_place, none, no_place, none, none, prior)
+        none, start = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        terms = np.zeros(0, np.uint64)
+        return ToxicityIndex(terms, _buckets(terms), none, 1.0, none, np.zeros((0, 0)), start, none, none, start,
+                             none, none, none, none, none, prior)
     example = np.repeat(np.arange(len(label)), lengths)
     flat = [np.concatenate([t.values.to_numpy() for t in sample[c]]) for c in ("terms", "counts")]
     terms, place = np.unique(flat[0].view(np.uint64), return_inverse=True)
@@ -182,23 +192,26 @@ def build_index(docs: DataFrame, labels: DataFrame, text: str = "text",
     leading[example[by_share]] = place[by_share]
     order = np.lexsort((doc_ids, leading, label))
     example = np.argsort(order)[example]
-    sorted_ = np.lexsort((place, example))
-    example, place, share = example[sorted_], place[sorted_], share[sorted_].astype(np.float32)
-    blocks = -(-len(label) // BLOCK)
-    entry = place * blocks + example // BLOCK
-    by_entry = np.lexsort((share, entry))
-    last = np.append(entry[by_entry][1:] != entry[by_entry][:-1], True)
-    top = by_entry[last]
-    votes = np.where(label > 0, prior / label.mean(), (1 - prior) / (1 - label.mean()))[order]
+    toxic, doc_ids = label[order], doc_ids[order]
+    often = np.bincount(place, minlength=len(terms)) > COMMON_TERM * len(label)
+    common = np.where(often, np.cumsum(often) - 1, -1)
+    matrix = np.zeros((often.sum(), len(label)), np.float32)
+    matrix[common[place[often[place]]], example[often[place]]] = share[often[place]]
+    by_place = np.lexsort((example, place))
+    by_place = by_place[~often[place[by_place]]]
+    at, of, posted = place[by_place], example[by_place], share[by_place].astype(np.float32)
+    new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(of // BLOCK, prepend=-1) != 0))
     index = ToxicityIndex(
-        terms, _buckets(terms), weights, (np.log(frequency[-1] + 1) + 0.1) * LEAST_TIE,
-        np.searchsorted(example, np.arange(len(label) + 1)), place, share,
-        np.searchsorted(place[top], np.arange(len(terms) + 1)), example[top] // BLOCK, share[top],
-        doc_ids[order], label[order], votes, prior)
-    own = np.array([_vote(index, *nearest(index, place[a:b], share[a:b], without=i))
-                    for i, (a, b) in enumerate(zip(index.starts[:-1], index.starts[1:]))])
+        terms, _buckets(terms), weights, (np.log(frequency[-1] + 1) + 0.1) * LEAST_TIE, common, matrix,
+        np.searchsorted(at[new], np.arange(len(terms) + 1)), of[new] // BLOCK,
+        np.maximum.reduceat(posted, new) if len(new) else posted, np.append(new, len(at)),
+        of, posted, doc_ids, toxic,
+        np.where(toxic > 0, prior / label.mean(), (1 - prior) / (1 - label.mean())), prior)
+    by_row = np.lexsort((place, example))
+    own = [_vote(index, *found) for found in nearest(
+        index, example[by_row], place[by_row], share[by_row], len(label), apart=True)]
     clipped = np.clip(own, 1e-4, 1 - 1e-4)
-    slope, offset = fit_line(np.log(clipped / (1 - clipped)), index.toxic, votes)
+    slope, offset = fit_line(np.log(clipped / (1 - clipped)), toxic, index.votes)
     return index._replace(slope=slope, offset=offset)
 
 
@@ -206,37 +219,63 @@ def _runs(starts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """All places from ``starts[i]`` to ``starts[i + 1]`` for each wanted i, and the length of each run."""
     size = starts[wanted + 1] - starts[wanted]
     ends = np.cumsum(size)
-    return np.arange(size.sum()) + np.repeat(starts[wanted] - ends + size, size), size
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[wanted] - ends + size, size), size
 
 
-def nearest(index: ToxicityIndex, place: np.ndarray, share: np.ndarray, k: int = NEAREST,
-            without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` examples of largest cosine (those of smaller doc_id among equals), and the cosines.
+def nearest(index: ToxicityIndex, row: np.ndarray, place: np.ndarray, share: np.ndarray, rows: int,
+            k: int = NEAREST, apart: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the ``k`` examples of largest cosine and the cosines; ties go by doc_id.
 
-    ``place`` and ``share`` are the known terms of a text and their shares of its vector.  Examples that
-    share no term are left out.  Blocks are read by falling bound, until none can hold a nearer example
-    than the k found.
+    Text ``row`` has the known terms ``place`` with their ``share`` of its vector, in the order of rows.
+    Examples that share no term with it are left out.  With ``apart``, the texts are the examples
+    themselves, and none is near itself.
+    """
+    cuts = np.searchsorted(row, np.arange(rows + 1))
+    for first in range(0, rows, ROWS):
+        last = min(first + ROWS, rows)
+        of = np.arange(cuts[first], cuts[last])
+        often = of[index.common[place[of]] >= 0]
+        texts = np.zeros((last - first, len(index.matrix)), np.float32)
+        texts[row[often] - first, index.common[place[often]]] = share[often]
+        for i, near in zip(range(first, last), texts @ index.matrix):
+            if apart:
+                near[i] = -2
+            yield _nearest(index, near, place[cuts[i]:cuts[i + 1]], share[cuts[i]:cuts[i + 1]], k)
+
+
+def _nearest(index: ToxicityIndex, near: np.ndarray, place: np.ndarray, share: np.ndarray,
+             k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest examples of one text, given what common terms add to the cosine of each (``near``).
+
+    The first blocks show how near the k-th example is at least; of the others only those are read
+    whose bound reaches that.
     """
     tops, size = _runs(index.top_starts, place)
-    bound = np.bincount(index.top_blocks[tops], np.repeat(share, size) * index.top_shares[tops],
-                        -(-len(index.toxic) // BLOCK))
-    blocks = np.argsort(-bound, kind="stable")
-    text = np.zeros(len(index.terms), np.float32)
-    text[place] = share
+    share = np.repeat(share.astype(np.float32), size)
+    block = index.top_blocks[tops]
+    starts = np.arange(0, len(near), BLOCK)
+    bound = np.maximum.reduceat(near, starts) + np.bincount(block, share * index.top_shares[tops], len(starts))
+    unread, least = np.ones(len(starts), bool), 0.0
     found, cosine = np.zeros(0, np.int64), np.zeros(0)
-    for at in range(0, len(blocks), STEP):
-        least = cosine[-1] if len(cosine) == k else 0.0
-        open_ = blocks[at:at + STEP][bound[blocks[at:at + STEP]] >= max(least - 2e-5, 1e-9)]
-        if not len(open_):
-            break
-        examples = (open_[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        examples = examples[(examples < len(index.toxic)) & (examples != without)]
-        terms, size = _runs(index.starts, examples)
-        near = np.bincount(np.repeat(np.arange(len(examples)), size), text[index.places[terms]] * index.shares[terms],
-                           len(examples)).round(5)
-        found, cosine = np.concatenate([found, examples[near > 0]]), np.concatenate([cosine, near[near > 0]])
+    for chosen in (np.argsort(-bound, kind="stable")[:FIRST_BLOCKS], slice(None)):
+        read = np.zeros(len(starts), bool)
+        read[chosen] = True
+        # Cosines are compared to five places.
+        read &= unread & (bound >= max(least - 2e-5, 1e-9))
+        unread &= ~read
+        here = read[block]
+        postings, size = _runs(index.posting_starts, tops[here])
+        rare = np.bincount(index.examples[postings], np.repeat(share[here], size) * index.shares[postings], len(near))
+        some = np.flatnonzero(np.repeat(read, BLOCK)[:len(near)])
+        total = (near[some] + rare[some]).round(5)
+        found = np.concatenate([found, some[total > 0]])
+        cosine = np.concatenate([cosine, total[total > 0]])
+        if len(cosine) > k:
+            close = cosine >= np.partition(cosine, -k)[-k]
+            found, cosine = found[close], cosine[close]
         best = np.lexsort((index.doc_ids[found], -cosine))[:k]
         found, cosine = found[best], cosine[best]
+        least = cosine[-1] if len(cosine) == k else 0.0
     return found, cosine
 
 
@@ -248,29 +287,19 @@ def _vote(index: ToxicityIndex, found: np.ndarray, cosine: np.ndarray) -> float:
 
 
 def _score(column: pa.Array, index: ToxicityIndex) -> tuple[list[float], list[list[int]]]:
-    scores, evidence, seen = [], [], {}
+    scores, evidence = [], []
     for _, row, term, count, rows in _counts(column):
-        place = _places(index.terms, index.buckets, term) if len(index.terms) else np.full(len(term), -1)
+        if not len(index.terms):
+            scores += [index.prior] * rows
+            evidence += [[]] * rows
+            continue
+        place = _places(index.terms, index.buckets, term)
         known = place >= 0
-        weight = np.full(len(term), index.unknown)
-        weight[known] = index.weights[place[known]]
-        share = (1 + np.log(count)) * weight
+        share = (1 + np.log(count)) * np.where(known, index.weights[place], index.unknown)
         share /= np.maximum(np.sqrt(np.bincount(row, share ** 2, rows)), 1e-12)[row]
-        cuts = np.searchsorted(row, np.arange(rows + 1))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if not known[a:b].any():
-                scores.append(index.prior)
-                evidence.append([])
-                continue
-            key = hash(term[a:b].tobytes() + count[a:b].tobytes())
-            if key not in seen:
-                if len(seen) > 10_000:
-                    seen.clear()
-                found, cosine = nearest(index, place[a:b][known[a:b]], share[a:b][known[a:b]])
-                seen[key] = (float(_chances(_vote(index, found, cosine), index.slope, index.offset)),
-                             index.doc_ids[found].tolist())
-            scores.append(seen[key][0])
-            evidence.append(seen[key][1])
+        for found, cosine in nearest(index, row[known], place[known], share[known], rows):
+            scores.append(_chances(_vote(index, found, cosine), index.slope, index.offset))
+            evidence.append(index.doc_ids[found].tolist())
     return scores, evidence
 
 

@@ -37,17 +37,22 @@ def test_nearest_examples_equal_a_full_search(spark):
     labels = table(spark, FOLDER, "labels").selectExpr("doc_id", "toxic AS label")
     index = toxicity.build_index(docs, labels)
     n = len(index.toxic)
-    vectors = np.zeros((n, len(index.terms)))
-    for i in range(n):
-        of = slice(index.starts[i], index.starts[i + 1])
-        vectors[i, index.places[of]] = index.shares[of]
-    assert np.allclose(np.linalg.norm(vectors, axis=1)[np.diff(index.starts) > 0], 1, atol=1e-4)
-    for i in range(0, n, 7):
-        of = slice(index.starts[i], index.starts[i + 1])
-        found, cosine = toxicity.nearest(index, index.places[of], index.shares[of])
-        full = np.sort((vectors @ vectors[i]))[::-1][:toxicity.NEAREST]
-        assert np.allclose(cosine, full[full > 5e-6][:len(cosine)], atol=3e-5)
-        assert len(cosine) == (full > 5e-6).sum() or len(cosine) == toxicity.NEAREST
+    vectors = np.zeros((len(index.terms), n))
+    vectors[index.common >= 0] = index.matrix
+    term = np.repeat(np.arange(len(index.terms)), np.diff(index.posting_starts[index.top_starts]))
+    vectors[term, index.examples] = index.shares
+    norms = np.linalg.norm(vectors, axis=0)
+    assert np.allclose(norms[norms > 0], 1, atol=1e-4)
+    row, place = np.nonzero(vectors.T)
+    for apart in (False, True):
+        found = list(toxicity.nearest(index, row, place, vectors[place, row], n, apart=apart))
+        cosines = vectors.T @ vectors
+        if apart:
+            np.fill_diagonal(cosines, -1)
+        for (examples, cosine), full in zip(found, cosines, strict=True):
+            assert np.allclose(cosine, full[examples], atol=3e-5)
+            best = np.sort(full)[::-1][:toxicity.NEAREST]
+            assert np.allclose(np.pad(cosine, (0, len(best) - len(cosine))), np.maximum(best, 0), atol=3e-5)
 
 
 def test_every_term_of_a_text_counts():
