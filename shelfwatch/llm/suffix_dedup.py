@@ -37,7 +37,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     start = np.arange(room.sum()) + np.repeat(offsets[:-1] - np.concatenate([[0], np.cumsum(room)[:-1]]), room)
     if not len(start):
         return start, start, np.zeros(0, np.uint64)
-    hashed = tokens.gram_hashes(data, GRAM)
+    # Different k-grams with one hash only bring more strings together, which are then compared.
+    hashed = tokens.gram_hashes(data, GRAM, quick=True)
     # Order by hash, then by place: the leftmost of equal k-grams counts, in every copy alike.
     least = (hashed & ~PLACE) | np.arange(n, dtype=np.uint64)
     span = 1

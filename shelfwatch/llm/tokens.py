@@ -70,12 +70,16 @@ _POWERS = (_Powers(_BASE, False), *(_Powers(base, True) for base in _PRIME_BASES
 
 
 class SpanHashes:
-    """Hashes of any spans of some bytes, from running sums over them."""
+    """Hashes of any spans of some bytes, from running sums over them.
 
-    def __init__(self, data: np.ndarray):
+    ``quick`` ones leave out the polynomials modulo the prime; they serve where equal hashes of
+    different spans cost time but change no result.
+    """
+
+    def __init__(self, data: np.ndarray, quick: bool = False):
         self.sums, self.down = [], []
         codes = _BYTE_CODES[data]
-        for powers in _POWERS:
+        for powers in _POWERS[:1] if quick else _POWERS:
             up, down = powers.get(len(data) + 1)
             terms = (codes & _PRIME if powers.prime else codes) * up[:len(data)]
             sums = np.zeros(len(data) + 1, np.uint64)
@@ -85,9 +89,12 @@ class SpanHashes:
 
     def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """Hash of each span from ``start`` to ``end``."""
-        whole, first, second = ((sums[end] - sums[start], down[start]) for sums, down in zip(self.sums, self.down))
-        first, second = (_modulo(_modulo(sums) * down) for sums, down in (first, second))
-        return mix(whole[0] * whole[1] ^ mix(first << np.uint64(31) | second))
+        whole, *rest = ((sums[end] - sums[start], down[start]) for sums, down in zip(self.sums, self.down))
+        whole = whole[0] * whole[1]
+        if rest:
+            first, second = (_modulo(_modulo(sums) * down) for sums, down in rest)
+            whole ^= mix(first << np.uint64(31) | second)
+        return mix(whole)
 
 
 class Words(NamedTuple):
@@ -145,10 +152,10 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return SpanHashes(data).of(start, end)
 
 
-def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+def gram_hashes(data: np.ndarray, size: int, quick: bool = False) -> np.ndarray:
     """Hash of the ``size`` bytes from each place on, as far as they fit."""
     fits = max(len(data) - size + 1, 0)
-    return SpanHashes(data).of(slice(0, fits), slice(size, size + fits))
+    return SpanHashes(data, quick).of(slice(0, fits), slice(size, size + fits))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
