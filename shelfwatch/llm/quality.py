@@ -36,7 +36,7 @@ class QualityModel(NamedTuple):
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) of the distinct n-grams of each row."""
-    found = tokens.words(data, offsets, tokens.LEXICAL)
+    found = tokens.words(data, offsets, tokens.LEXICAL, quick=True)
     n = len(found.hash)
     if not n:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)

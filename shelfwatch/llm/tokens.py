@@ -128,8 +128,8 @@ def pieces(column: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[int
 
 
 def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = PLAIN,
-          stems: tuple[int, ...] = ()) -> Words:
-    """Words of all rows of a piece, A-Z lower-cased for the hash."""
+          stems: tuple[int, ...] = (), quick: bool = False) -> Words:
+    """Words of all rows of a piece, A-Z lower-cased for the hash (``quick``: see SpanHashes)."""
     n, rows = len(data), len(offsets) - 1
     kind = classes[data]
     edge = np.ones(n + 1, bool)
@@ -140,7 +140,7 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = PLAIN,
     start, end = bounds[:-1], bounds[1:]
     real = kind[start] > 0 if n else np.zeros(len(start), bool)
     start, end = start[real], end[real]
-    spans = SpanHashes(LOWER[data])
+    spans = SpanHashes(LOWER[data], quick)
     hashed = spans.of(start, end)
     first = np.searchsorted(start, offsets)
     heads = tuple(mix(spans.of(start, np.minimum(end, start + k)) + np.uint64(k)) for k in stems)

@@ -95,7 +95,7 @@ def _places(terms: np.ndarray, buckets: np.ndarray, wanted: np.ndarray) -> np.nd
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, hash) of every word and stem of a piece."""
-    found = tokens.words(data, offsets, tokens.LEXICAL, STEMS)
+    found = tokens.words(data, offsets, tokens.LEXICAL, STEMS, quick=True)
     return np.tile(found.row, 1 + len(STEMS)), np.concatenate([found.hash, *found.stems])
 
 
