@@ -113,13 +113,8 @@ def daily_measures(rows: DataFrame) -> DataFrame:
                  *[_median_positive(c).alias(c) for c in PRICE_COLUMNS]))
 
 
-def item_text_rollup(rows: DataFrame) -> DataFrame:
-    """Per item: the first non-empty name, and distinct SKU codes and names in first-seen order.
-
-    Values are first reduced to one row per item and distinct value (with
-    its first time), so the per-item list holds distinct values only and
-    never the item's raw rows.
-    """
+def first_seen_texts(rows: DataFrame) -> DataFrame:
+    """One row per item, kind of text and distinct value, with the time it was first seen."""
     texts = rows.select(
         "item_id", "obs_ts",
         F.explode(F.array(
@@ -127,10 +122,13 @@ def item_text_rollup(rows: DataFrame) -> DataFrame:
             F.struct(F.lit("sku_code").alias("kind"), clean_text("sku_code").alias("value")),
             F.struct(F.lit("sku_name").alias("kind"), clean_text("sku_name").alias("value")),
         )).alias("t"))
-    firsts = (texts.filter(F.col("t.value").isNotNull())
-              .groupBy("item_id", F.col("t.kind").alias("kind"), F.col("t.value").alias("value"))
-              .agg(F.min("obs_ts").alias("first_ts")))
+    return (texts.filter(F.col("t.value").isNotNull())
+            .groupBy("item_id", F.col("t.kind").alias("kind"), F.col("t.value").alias("value"))
+            .agg(F.min("obs_ts").alias("first_ts")))
 
+
+def texts_by_item(firsts: DataFrame) -> DataFrame:
+    """Per item, its first name and its SKU codes and names in first-seen order."""
     def joined(kind: str) -> Column:
         seen = F.array_sort(F.collect_list(
             F.when(F.col("kind") == kind, F.struct("first_ts", "value"))))
@@ -144,6 +142,16 @@ def item_text_rollup(rows: DataFrame) -> DataFrame:
                  joined("sku_name").alias("sku_name")))
 
 
+def item_text_rollup(rows: DataFrame) -> DataFrame:
+    """Per item: the first non-empty name, and distinct SKU codes and names in first-seen order.
+
+    Values are first reduced to one row per item and distinct value (with
+    its first time), so the per-item list holds distinct values only and
+    never the item's raw rows.
+    """
+    return texts_by_item(first_seen_texts(rows))
+
+
 def collapse_daily(feed: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """One row per item and day from the raw SKU rows (measures, weekday, item text).
 

@@ -67,9 +67,10 @@ class SliceStore:
                 .parquet(*[f"{self.path}/rows/version={v}" for v in sorted(versions)])
                 .select(*schema.fieldNames()))
 
-    def read(self) -> DataFrame:
-        """The rows of all slices."""
-        current = [(r[self.by], r["version"]) for r in self.current().filter("rows > 0").collect()]
+    def read(self, slices: Collection[dt.date] | None = None) -> DataFrame:
+        """The rows of all slices, or of the given ones, whose files alone are then looked at."""
+        current = [(r[self.by], r["version"]) for r in self.current().filter("rows > 0").collect()
+                   if slices is None or r[self.by] in slices]
         named = self.spark.createDataFrame(current, T.StructType(self._records.fields[:2]))
         # One row per stored date: a bounded side to broadcast.
         return (self._read({version for _, version in current})

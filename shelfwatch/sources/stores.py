@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +79,13 @@ def latest_by_load_day(feed: DataFrame) -> DataFrame:
                        & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")))
 
 
-def stored_dates(spark: SparkSession, store: str) -> list[dt.date]:
-    """Dates a date-partitioned store holds (at most one per calendar day)."""
+def stored_dates(spark: SparkSession, store: str, among: Collection[dt.date] | None = None) -> list[dt.date]:
+    """Dates a date-partitioned store holds (at most one per calendar day), of all or of the given ones."""
     try:
-        dates = spark.read.schema(STORED_PANEL_SCHEMA).parquet(store).select("obs_date").distinct()
-        return [r["obs_date"] for r in dates.collect()]
+        dates = spark.read.schema(STORED_PANEL_SCHEMA).parquet(store).select("obs_date")
+        if among is not None:
+            dates = dates.filter(F.col("obs_date").isin(*among))
+        return [r["obs_date"] for r in dates.distinct().collect()]
     except AnalysisException as exc:
         if not is_absent(exc):
             raise
@@ -97,13 +100,18 @@ def append_new_dates(spark: SparkSession, batch: DataFrame, store: str) -> int:
     """
     held = stored_dates(spark, store)
     new = batch.filter(~F.col("obs_date").isin(*[F.lit(d) for d in held])) if held else batch
-    new = new.withColumn("stored_at", F.localtimestamp()).select(*STORED_PANEL_SCHEMA.fieldNames())
     added = [r["obs_date"] for r in new.select("obs_date").distinct().collect()]
     if added:
-        new.hint("rebalance", "obs_date").write.mode("append").partitionBy("obs_date").parquet(store)
+        append_dates(new, store)
     return len(added)
 
 
+def append_dates(rows: DataFrame, store: str) -> None:
+    """Append panel rows under their dates, with the time of storing."""
+    (rows.withColumn("stored_at", F.localtimestamp()).select(*STORED_PANEL_SCHEMA.fieldNames())
+     .hint("rebalance", "obs_date").write.mode("append").partitionBy("obs_date").parquet(store))
+
+
 def read_panel_store(spark: SparkSession, store: str) -> DataFrame:
     return (spark.read.schema(STORED_PANEL_SCHEMA).parquet(store)
             .select(*STORED_PANEL_SCHEMA.fieldNames()))

@@ -3,15 +3,15 @@
 Each micro-batch is merged into the store: rows already stored are left
 out with a null-safe anti-join on every column, so a repeat is kept once
 however batches fall, and a batch replayed after a restart adds nothing.
-The store is partitioned by load day; an exact repeat shares its
-``loaded_at`` and so its load day, which limits each merge to the
-partitions of the batch's own load days.
+The store is partitioned by the day of one of its times, by default by load
+day; an exact repeat shares that day, which limits each merge to the
+partitions of the batch's own days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,33 +27,39 @@ STORED_COLUMNS = ("obs_ts", "obs_date", "item_id", "sku_code", "own_stock", *STO
                   "loaded_at")
 
 
-def _stored(spark: SparkSession, store: str, load_days: list[dt.date]) -> DataFrame | None:
+def read_days(spark: SparkSession, store: str, days: Collection[dt.date] | None = None,
+              part: str = "load_day") -> DataFrame | None:
+    """Stored rows of the given days (of all without them); None if there is no store yet."""
     try:
-        stored_schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("load_day", T.DateType())])
+        stored_schema = T.StructType(FEED_SCHEMA.fields + [T.StructField(part, T.DateType())])
         held = spark.read.schema(stored_schema).parquet(store)
     except AnalysisException as exc:
         if not is_absent(exc):
             raise
         return None
-    return held.filter(F.col("load_day").isin(*[F.lit(d) for d in load_days])).drop("load_day")
+    return (held if days is None else held.filter(F.col(part).isin(*days))).drop(part)
 
 
-def merge_into_store(batch: DataFrame, store: str) -> None:
-    """Append the batch's rows that the store does not hold yet, each once."""
+def merge_into_store(batch: DataFrame, store: str, part: str = "load_day",
+                     time: str = "loaded_at") -> list[dt.date]:
+    """Append the batch's rows that the store does not hold yet, each once.
+
+    The store's partitions ``part`` are the days of the column ``time``; returns those of the batch.
+    """
     spark = batch.sparkSession
     rows = batch.select(*FEED_SCHEMA.fieldNames()).distinct()
-    days = [r["d"] for r in rows.select(F.to_date("loaded_at").alias("d")).distinct().collect()]
+    days = [r["d"] for r in batch.select(F.to_date(time).alias("d")).distinct().collect()]
     if not days:
-        return
-    held = _stored(spark, store, days)
+        return days
+    held = read_days(spark, store, days, part)
     if held is not None:
         cond = None
         for c in FEED_SCHEMA.fieldNames():
             eq = rows[c].eqNullSafe(held[c])
             cond = eq if cond is None else cond & eq
         rows = rows.join(held, cond, "left_anti")
-    (rows.withColumn("load_day", F.to_date("loaded_at"))
-     .write.mode("append").partitionBy("load_day").parquet(store))
+    rows.withColumn(part, F.to_date(time)).write.mode("append").partitionBy(part).parquet(store)
+    return days
 
 
 def start_feed_ingest(spark: SparkSession, landing: str, store: str, checkpoint: str,

@@ -2,15 +2,17 @@
 
 import datetime as dt
 import itertools
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from helpers import feed
-from shelfwatch.sources.stores import read_panel_store
+from shelfwatch.operators.cleaning import clean_panel
+from shelfwatch.sources.stores import append_new_dates, read_panel_store
 from shelfwatch.streaming.alerts import item_alerts, read_alerts, read_missed_restocks, start_live_alerts
 from shelfwatch.streaming.feed import run_until_drained
-from shelfwatch.streaming.panel import start_panel_append
+from shelfwatch.streaming.panel import append_batch, start_panel_append
 
 MONDAY = dt.datetime(2026, 1, 12)
 
@@ -37,6 +39,42 @@ def test_gap_repair_does_not_depend_on_batches(spark, tmp_path):
     assert _stored_series(spark, tmp_path / "two", [[1000.0, 0.0, 0.0], [1010.0, 1010.0, 1010.0]]) == expected
 
 
+def _random_feed(seed):
+    """Feed rows made up for the test: absences, corrections and rows that come late."""
+    rng, rows = random.Random(seed), []
+    for item in range(1, 9):
+        for day in range(75):
+            if rng.random() < 0.2 or item == 3 and 10 < day < 70:
+                continue
+            ts = MONDAY + dt.timedelta(days=day)
+            for sku in "ab"[:rng.randint(1, 2)]:
+                for copy in range(rng.choice([1, 1, 1, 2])):
+                    late = rng.choice([0, 0, 0, 0, 0, 3, 12]) + copy
+                    stocks = {f"stock_c{c}": rng.choice([0.0, 0.0, 7.0, 99.0, 100.0, 101.0 + (day > 40) * item])
+                              for c in (1, 2, 3, 4)}
+                    rows.append({"obs_ts": ts, "item_id": item, "item_name": f"item {item}", "sku_code": sku,
+                                 "own_stock": rng.choice([0.0, 4.0, 60.0]), "loaded_at": ts + dt.timedelta(days=late),
+                                 "price_c1": rng.choice([None, 0.0, 2.5]), **stocks})
+    return sorted(rows, key=lambda r: r["loaded_at"])
+
+
+def test_panel_stream_equals_cleaning_everything_known_at_each_batch(spark, tmp_path):
+    holidays = spark.createDataFrame([(dt.date(2026, 1, 20), "holiday")], "holiday_date date, kind string")
+    streamed, whole = str(tmp_path / "streamed"), str(tmp_path / "whole")
+    rows, raw = _random_feed(5), str(tmp_path / "raw")
+    cuts = [0, len(rows) // 2, len(rows) * 3 // 4, len(rows) * 3 // 4 + 9, len(rows)]
+    for batch, (start, end) in enumerate(itertools.pairwise(cuts)):
+        for _ in range(1 + (batch == 2)):
+            # The third batch is replayed, as after a crash.
+            append_batch(feed(spark, rows[start:end]), batch, raw, streamed, str(tmp_path / "state"), holidays)
+        panel = clean_panel(feed(spark, rows[:end]), holidays).persist()
+        dates = sorted(r[0] for r in panel.select("obs_date").distinct().collect())
+        append_new_dates(spark, panel.filter(F.col("obs_date") <= dates[-3]), whole)
+    got, expected = (read_panel_store(spark, p).drop("stored_at").orderBy("item_id", "obs_date").collect()
+                     for p in (streamed, whole))
+    assert len(got) > 200 and got == expected
+
+
 def _panel_rows(*rows):
     """Rows of one item from (day, stored on, own stock, stock of c1)."""
     return pd.DataFrame([{"item_id": 1, "obs_date": dt.date(2026, 1, day), "own_stock": own,
