@@ -41,6 +41,49 @@ def last_seen_dates(panel: DataFrame, n: int = 5) -> DataFrame:
             .orderBy(F.desc("items"), F.desc("last_date")).limit(n))
 
 
+# Values that one task may sort, and parts that a wider range is cut into.
+SORTED_VALUES = 100_000
+RANGE_PARTS = 1000
+
+
+def _value_at(values: DataFrame, rank: int, low: float, high: float, count: int, sorted_values: int) -> float:
+    """The value with ``rank`` others before it, all ``count`` values lying between ``low`` and ``high``.
+
+    Values are counted by part of their range, and the search goes on in the part that holds the rank,
+    so no task ever holds more than ``sorted_values`` of them.
+    """
+    v = F.col("v")
+    while low < high and count > sorted_values:
+        width = (high - low) / RANGE_PARTS
+        part = F.least(F.floor((v - low) / width), F.lit(RANGE_PARTS - 1)) if width else F.lit(0)
+        parts = (values.filter(v.between(low, high)).groupBy(part.alias("part"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+                 .orderBy("part").collect())
+        if len(parts) == 1:
+            # Neighbouring floating point numbers: count them one by one.
+            parts = (values.filter(v.between(low, high)).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+                     .select("n", v.alias("low"), v.alias("high")).orderBy("low").collect())
+        for found in parts:
+            if rank < found["n"]:
+                break
+            rank -= found["n"]
+        low, high, count = found["low"], found["high"], found["n"]
+    if low == high:
+        return low
+    held = values.filter(v.between(low, high)).agg(F.sort_array(F.collect_list("v")).alias("all"))
+    return held.select(F.get("all", F.lit(rank))).first()[0]
+
+
+def exact_median(values: DataFrame, column: str, sorted_values: int = SORTED_VALUES) -> float | None:
+    """The exact median of a column, interpolated between the two middle values; NULL and NaN don't count."""
+    values = values.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    n, low, high = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    if not n:
+        return None
+    middle = [_value_at(values, rank, low, high, n, sorted_values) for rank in sorted({(n - 1) // 2, n // 2})]
+    return sum(middle) / len(middle)
+
+
 def own_stock_profile(panel: DataFrame) -> DataFrame:
     """Zero, positive and negative own stock, with shares and a warning band."""
     own = F.col("own_stock")
@@ -49,14 +92,14 @@ def own_stock_profile(panel: DataFrame) -> DataFrame:
         F.count_if(own == 0).alias("zero_rows"),
         F.count_if(own > 0).alias("positive_rows"),
         F.count_if(own < 0).alias("negative_rows"),
-        F.median(F.when(own > 0, own)).alias("median_positive"),
         F.max(F.when(own > 0, own)).alias("max_positive"))
     zero_share = F.col("zero_rows") / F.col("_n")
     return stats.select(
         "zero_rows", "positive_rows", "negative_rows",
         zero_share.alias("zero_share"),
         (F.col("positive_rows") / F.col("_n")).alias("positive_share"),
-        "median_positive", "max_positive",
+        F.lit(exact_median(panel.filter(own > 0), "own_stock")).cast("double").alias("median_positive"),
+        "max_positive",
         F.when(zero_share > 0.5, "high_zero").when(zero_share < 0.1, "low_zero")
         .otherwise("normal").alias("band"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MEASURE_COLUMNS, PRICE_COLUMNS
@@ -48,6 +48,34 @@ def quarantined(parsed: DataFrame) -> DataFrame:
         "raw_obs_date", "raw_item_id", "source_file", "reject_reason")
 
 
+def known_name(c: str) -> Column:
+    """An item name for comparison: trimmed, in lower case, NULL if it says nothing."""
+    name = F.lower(F.trim(c))
+    return F.when(~name.isin("", "nan", "none"), name)
+
+
+def _only(value: Column) -> Column:
+    """The one value of a group other than NULL; NULL if there are several."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
+
+
+def rescued(parsed: DataFrame, feed: DataFrame) -> DataFrame:
+    """Rows with an unreadable date or key, completed where the rest leaves no doubt.
+
+    A missing key is that of the one item with the row's name in the feed; a missing day is the one
+    day that its file's readable dates fall on.  Readable keys and dates stay.  ``rescued`` tells
+    whether both are known now.
+    """
+    items = feed.groupBy(known_name("item_name").alias("_name")).agg(_only(F.col("item_id")).alias("_item"))
+    files = parsed.groupBy("source_file").agg(_only(F.to_date("obs_ts")).alias("_day"))
+    rows = (parsed.filter(F.col("reject_reason").isNotNull()).withColumn("_name", known_name("item_name"))
+            .join(items.filter("_name IS NOT NULL AND _item IS NOT NULL"), "_name", "left")
+            .join(files.filter("_day IS NOT NULL"), "source_file", "left")
+            .withColumn("item_id", F.coalesce("item_id", "_item"))
+            .withColumn("obs_ts", F.coalesce("obs_ts", F.col("_day").cast("timestamp_ntz"))))
+    return rows.select(*parsed.columns, (F.col("item_id").isNotNull() & F.col("obs_ts").isNotNull()).alias("rescued"))
+
+
 def filling_gaps(uploads: DataFrame, feed: DataFrame) -> DataFrame:
     """Uploads, as feed rows, for the item-days of which the feed has no row, active or not.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from ..operators import cleaning as C
 from ..operators import episodes as E
 from ..operators import reports as R
 from ..operators import restating
+from ..operators.hindsight import seen_on
 from ..operators.periods import restocks_in_periods
 from ..session import run_folder
 from ..sources.extract import extract_slices
@@ -65,18 +66,6 @@ def panel_restate(spark: SparkSession, data_dir: str, store: str | None = None)
             .select(*STORED_PANEL_SCHEMA.fieldNames(), "change"))
 
 
-def seen_on(rows: DataFrame, run_dates: list[dt.date], since: Column | None = None) -> DataFrame:
-    """Each row once per run date from ``since`` on (every run date without it).
-
-    ``item_id`` then names an item as seen on a run date, so that whatever is worked out per item
-    sees nothing later.
-    """
-    dates = F.array(*[F.lit(d) for d in run_dates])
-    seen = dates if since is None else F.filter(dates, lambda d: d >= since)
-    return rows.withColumn("_run", F.explode(seen)).withColumn(
-        "item_id", F.struct(F.col("_run").alias("run_date"), F.col("item_id").alias("id"))).drop("_run")
-
-
 def past_reports(ctx: RunContext, run_dates: list[dt.date]) -> DataFrame:
     """Current and finished stock-outs as the loss report of each run date had them, in one plan.
 

@@ -78,6 +78,20 @@ def manual_feed_parse(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.parquet(f"{folder}/accepted")
 
 
+def quarantine_rescue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Complete quarantined upload rows from the item's name and the rest of the file.
+
+    Below ``output``, rescued rows lie in ``rescued=true`` and those that stay in quarantine in
+    ``rescued=false``.
+    """
+    ctx = context(spark, data_dir)
+    path = f"{output or run_folder(spark, 'quarantine-rescue')}/rows"
+    judged = U.rescued(U.parse_uploads(ctx.table("manual_feed")), ctx.feed)
+    judged.write.mode("overwrite").partitionBy("rescued").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).select(
+        "source_file", "sku_code", "item_name", "item_id", F.to_date("obs_ts").alias("obs_date"), "rescued")
+
+
 def panel_with_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The clean panel from the feed and the manual uploads, which fill the item-days the feed lacks.
 
