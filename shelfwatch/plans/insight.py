@@ -42,15 +42,15 @@ def stockout_forecast(spark: SparkSession, data_dir: str, horizon: int = forecas
     A second forecast, for the last date whose outcome is known by now, shows how good such forecasts are.
     """
     ctx = context(spark, data_dir)
-    path = f"{run_folder(spark, 'forecast-kinds')}/rows"
-    forecasting.with_kinds(ctx.panel, ctx.demand, horizon).write.parquet(path)
-    kinds = spark.read.parquet(path)
-    forecasts = forecasting.forecast(kinds, ctx.work_date, horizon).withColumn("ran_out", F.lit(None).cast("boolean"))
+    path = f"{run_folder(spark, 'forecast-outcomes')}/rows"
+    forecasting.with_outcomes(ctx.panel, ctx.demand, horizon).write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    forecasts = forecasting.forecast(outcomes, ctx.work_date, horizon).withColumn("ran_out", F.lit(None).cast("boolean"))
     dates = [ctx.work_date]
     checked = (ctx.panel.filter(F.col("obs_date") <= F.lit(ctx.work_date - dt.timedelta(days=horizon)))
                .agg(F.max("obs_date")).first()[0])
     if checked:
-        forecasts = forecasts.unionByName(forecasting.forecast(kinds, checked, horizon))
+        forecasts = forecasts.unionByName(forecasting.forecast(outcomes, checked, horizon))
         dates.append(checked)
     slices = SliceStore(spark, store or f"{run_folder(spark, 'forecast')}/forecasts", FORECAST_SCHEMA, "as_of")
     slices.replace(forecasts, dates)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import duckdb_connection, frames_match
 from folders import data_dir
 from helpers import days, panel, series
-from shelfwatch.operators.forecast import forecast, with_kinds
+from shelfwatch.operators.forecast import forecast, with_outcomes
 from shelfwatch.operators.quality import exact_median
 from shelfwatch.operators.service import diverted_sales
 from shelfwatch.plans import ingest, insight, insight_sql, reference_sql
@@ -83,11 +83,11 @@ def test_forecasts_rank_items_and_look_back_only(spark):
     stock = panel(spark, rows)
     demand = spark.createDataFrame([], "item_id long, monthly_demand double")
     as_of = dates[-11]
-    found = forecast(with_kinds(stock, demand, 14), as_of).toPandas()
+    found = forecast(with_outcomes(stock, demand, 14), as_of).toPandas()
     out, kept = found.risk[found.ran_out], found.risk[~found.ran_out]
     wins = sum((o > k) + (o == k) / 2 for o in out for k in kept) / (len(out) * len(kept))
     assert wins > 0.8 and abs(found.risk.mean() - found.ran_out.mean()) < 0.15
-    past = forecast(with_kinds(stock.filter(F.col("obs_date") <= as_of), demand, 14), as_of).toPandas()
+    past = forecast(with_outcomes(stock.filter(F.col("obs_date") <= as_of), demand, 14), as_of).toPandas()
     columns = ["item_id", "risk"]
     assert sorted(found[columns].itertuples(index=False)) == sorted(past[columns].itertuples(index=False))
 
