@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfwatch.operators.ordering import with_position
+
 MAX_REPEATS = 3
 # Documents of a source are strung together in this many runs, by hash.
 RUNS_PER_SOURCE = 4096
@@ -120,3 +122,19 @@ def training_order(mixed: DataFrame) -> DataFrame:
     return (mixed.withColumn("position", F.explode("positions")).drop("positions")
             .repartitionByRange("position", "doc_id")
             .sortWithinPartitions("position", "doc_id"))
+
+
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Adds ``places``: where each copy of a document stands in the order of training, from 1.
+
+    All copies are sorted by their position, as in ``training_order``.  Documents that
+    are not taken stay, without places.
+    """
+    copies = (mixed.withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_position", F.explode_outer("positions")))
+    ordered = with_position(copies, [F.asc_nulls_last("_position"), F.asc("doc_id")], "_place")
+    place = F.when(F.col("_position").isNotNull(), F.col("_place"))
+    return (ordered.groupBy("_row")
+            .agg(*[F.first(c).alias(c) for c in mixed.columns],
+                 F.array_sort(F.collect_list(place)).alias("places"))
+            .drop("_row"))

@@ -36,9 +36,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a weighted mix takes from each document, and when."""
-    return mixing.mix(table(spark, data_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "positions")
+    """Words that a weighted mix takes from each document, and its places in the order of training."""
+    return mixing.with_places(mixing.mix(table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "positions"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

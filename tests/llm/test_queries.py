@@ -197,3 +197,11 @@ def test_source_mix(spark, folder):
         assert abs(taken[s] - target[s]) <= largest[s]
     again = {r["doc_id"]: r["positions"] for r in result(spark, queries.source_mix, folder)}
     assert again == {r["doc_id"]: r["positions"] for r in found}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_source_mix_sorts_all_copies(spark, folder):
+    found = result(spark, queries.source_mix, folder)
+    assert all(len(r["places"]) == len(r["positions"]) for r in found)
+    copies = sorted((p, r["doc_id"], place) for r in found for p, place in zip(r["positions"], r["places"]))
+    assert [place for _, _, place in copies] == list(range(1, len(copies) + 1))
