@@ -68,7 +68,12 @@ def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units:
     """Alerts for one item's new rows, as sink rows without the item, and its new state."""
     known = json.loads(state) if state else {"before": None, "stored_at": "", "rows": {}, "revision": -1}
     found: list[tuple] = []
-    for stored_at, part in sorted(rows.groupby("stored_at", sort=False), key=lambda group: group[0]):
+    # Most storing times hold one row of an item, too few for a data frame of each.
+    parts: dict[pd.Timestamp, list[list]] = {}
+    for stored_at, *row in zip(*[rows[c].tolist() for c in ("stored_at", "obs_date", *_STOCKS)]):
+        if not pd.isna(stored_at):
+            parts.setdefault(stored_at, []).append(row)
+    for stored_at, part in sorted(parts.items()):
         time = stored_at.isoformat()
         if time < known["stored_at"]:
             continue
@@ -77,7 +82,7 @@ def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units:
                 known["before"] = _follow(known["before"], day, stocks)
             known |= {"stored_at": time, "rows": {}, "revision": -1}
         before = known["before"]
-        for day, *stocks in part[["obs_date", *_STOCKS]].itertuples(index=False, name=None):
+        for day, *stocks in part:
             # A row repeated within its storing time counts once.
             if before is None or day.isoformat() > before["day"]:
                 known["rows"].setdefault(day.isoformat(), [0.0 if s is None or math.isnan(s) else s for s in stocks])
@@ -99,7 +104,8 @@ def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units:
 
 def _alerts_fn(share: float, min_units: float):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         found, standing = item_alerts(rows, state.get[0] if state.exists else None, share, min_units)
         state.update((standing,))
         if found:

@@ -134,3 +134,21 @@ def test_one_file_a_batch_gives_the_same_alerts(spark, tmp_path):
     assert sorted((r.obs_date.day, r.volume) for r in read_alerts(spark, sink).collect()) == [(7, 200.0), (8, 200.0)]
     (missed,) = read_missed_restocks(spark, sink).collect()
     assert (missed.competitor, missed.obs_date.day, missed.start_date.day, missed.days_out) == ("c1", 8, 6, 2)
+
+
+def test_alerts_of_a_long_history_take_little_time():
+    """A data frame for each of these storing times took about 15 seconds."""
+    import time
+
+    import pandas as pd
+
+    from shelfwatch.streaming.alerts import item_alerts
+
+    n = 20_000
+    days = pd.date_range("2000-01-01", periods=n)
+    rows = pd.DataFrame({"obs_date": days.date, "stored_at": days, "own_stock": 1.0,
+                         **{f"stock_c{k}": [0.0, 500.0] * (n // 2) for k in range(1, 5)}})
+    started = time.process_time()
+    found, _ = item_alerts(rows, None, 0.2, 100.0)
+    assert len(found) == 4 * n // 2
+    assert time.process_time() - started < 5
