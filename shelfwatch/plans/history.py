@@ -72,7 +72,7 @@ def past_reports(ctx: RunContext, run_dates: list[dt.date]) -> DataFrame:
     The daily collapse doesn't depend on later days, so all runs share it; each run then cleans and
     judges the days up to its own date.
     """
-    days = ctx.collapsed.withColumns({c: F.lit(None).cast("string") for c in ("item_name", "sku_code", "sku_name")})
+    days = ctx.days.drop("texts", "repeats").withColumns({c: F.lit(None).cast("string") for c in ("item_name", "sku_code", "sku_name")})
     panel = C.panel_from_collapsed(seen_on(days, run_dates, F.col("obs_date")), ctx.holidays)
     path = f"{run_folder(ctx.spark, 'past-panels')}/panel"
     panel.write.parquet(path)

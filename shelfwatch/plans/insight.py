@@ -74,7 +74,7 @@ def report_accuracy(spark: SparkSession, data_dir: str, first: dt.date | None =
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = [f.name for f in PANEL_SCHEMA.fields if f.dataType == T.StringType()]
-    days = ctx.collapsed.withColumns({c: F.lit(None).cast("string") for c in texts})
+    days = ctx.days.drop("texts", "repeats").withColumns({c: F.lit(None).cast("string") for c in texts})
     changed, known = hindsight.feed_as_known(ctx.feed, run_dates, ctx.cutoff)
     changed = stored(changed, "changed")
     then = hindsight.days_as_known(days, changed, known, run_dates, ctx.cutoff)

@@ -52,6 +52,12 @@ def test_repeats_collapse_before_the_raw_shuffle(spark):
     assert any("HashAggregate" in line for line in lines[first_exchange + 1:scan])
 
 
+def test_raw_rows_cross_two_exchanges(spark):
+    """One removes repeats, one brings an item's week together; measures and texts need no further one."""
+    text = plan_text(C.daily_rows(read_table(spark, data_dir("sf0.001"), "stock_feed")))
+    assert text.count("Exchange") == 2
+
+
 def test_many_copies_count_once(spark):
     import datetime as dt
 
