@@ -53,9 +53,21 @@ def test_repeats_collapse_before_the_raw_shuffle(spark):
 
 
 def test_raw_rows_cross_two_exchanges(spark):
-    """One removes repeats, one brings an item's week together; measures and texts need no further one."""
+    """At most: one exchange removes repeats and brings an item's day together for measures and texts."""
     text = plan_text(C.daily_rows(read_table(spark, data_dir("sf0.001"), "stock_feed")))
-    assert text.count("Exchange") == 2
+    assert text.count("Exchange") == 1
+
+
+def test_zeros_and_nans_of_repeated_rows_are_equal(spark):
+    import datetime as dt
+
+    from helpers import feed
+
+    ts = dt.datetime(2025, 9, 1)
+    row = {"obs_ts": ts, "item_id": 7, "sku_code": "1", "own_stock": 5.0, "stock_c1": 0.0,
+           "price_c1": float("nan"), "price_c2": None, "loaded_at": ts}
+    rows = C.counted_rows(feed(spark, [row, {**row, "stock_c1": -0.0}, {**row, "price_c2": float("nan")}]).repartition(3)).collect()
+    assert [r["repeats"] for r in rows] == [1, 1]
 
 
 def test_many_copies_count_once(spark):
