@@ -7,6 +7,8 @@ State per item holds where it stood before the newest storing time, and the rows
 more of these rows arrive in a later batch, their alerts are worked out anew and appended under a
 higher revision; readers take the last one.  So alerts go out at once, nothing in the sink is
 rewritten, and the Parquet sink and the checkpoint make the output exactly-once across restarts.
+
+Items share state by bucket, since a call of the state function costs more than an item's few rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import datetime as dt
 import json
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -41,6 +43,8 @@ SINK_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("stored_at", T.T
                             T.StructField("revision", T.IntegerType())])
 STATE_SCHEMA = T.StructType([T.StructField("standing", T.StringType())])
 _STOCKS = ["own_stock", *[f"stock_{c}" for c in COMPETITORS]]
+# A checkpoint holds for one number of buckets.
+BUCKETS = 4096
 
 # The state function runs in Python workers; shipping this module's code with
 # it means executors need not have the package installed.
@@ -64,13 +68,12 @@ def _follow(standing: dict | None, day: str, stocks: list[float]) -> dict:
     return {"day": day, "stocks": stocks, "out": out}
 
 
-def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units: float) -> tuple[list[tuple], str]:
-    """Alerts for one item's new rows, as sink rows without the item, and its new state."""
-    known = json.loads(state) if state else {"before": None, "stored_at": "", "rows": {}, "revision": -1}
+def _new_alerts(rows: Iterable[tuple], known: dict, share: float, min_units: float) -> list[tuple]:
+    """Alerts for one item's new rows (storing time, day, stocks), as sink rows without the item; updates ``known``."""
     found: list[tuple] = []
     # Most storing times hold one row of an item, too few for a data frame of each.
     parts: dict[pd.Timestamp, list[list]] = {}
-    for stored_at, *row in zip(*[rows[c].tolist() for c in ("stored_at", "obs_date", *_STOCKS)]):
+    for stored_at, *row in rows:
         if not pd.isna(stored_at):
             parts.setdefault(stored_at, []).append(row)
     for stored_at, part in sorted(parts.items()):
@@ -99,17 +102,42 @@ def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units:
             before = now
         # A revision without alerts still has to replace the one before it.
         found += alerts or ([(None, None, None, None, None, stored_at, known["revision"])] if known["revision"] else [])
+    return found
+
+
+def _columns(rows: pd.DataFrame, *names: str) -> Iterator[tuple]:
+    return zip(*[rows[c].tolist() for c in (*names, "stored_at", "obs_date", *_STOCKS)])
+
+
+def _unseen() -> dict:
+    return {"before": None, "stored_at": "", "rows": {}, "revision": -1}
+
+
+def item_alerts(rows: pd.DataFrame, state: str | None, share: float, min_units: float) -> tuple[list[tuple], str]:
+    """Alerts for one item's new rows, as sink rows without the item, and its new state."""
+    known = json.loads(state) if state else _unseen()
+    return _new_alerts(_columns(rows), known, share, min_units), json.dumps(known)
+
+
+def bucket_alerts(batches: Iterable[pd.DataFrame], state: str | None, share: float,
+                  min_units: float) -> tuple[list[tuple], str]:
+    """Alerts for the new rows of a bucket's items, as sink rows, and the bucket's new state."""
+    known = json.loads(state) if state else {}
+    items: dict[int | None, list[tuple]] = {}
+    for batch in batches:
+        for item, *row in _columns(batch, "item_id"):
+            items.setdefault(None if pd.isna(item) else item, []).append(row)
+    found = [(item, *alert) for item, rows in items.items()
+             for alert in _new_alerts(rows, known.setdefault(str(item), _unseen()), share, min_units)]
     return found, json.dumps(known)
 
 
 def _alerts_fn(share: float, min_units: float):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        found, standing = item_alerts(rows, state.get[0] if state.exists else None, share, min_units)
+        found, standing = bucket_alerts(batches, state.get[0] if state.exists else None, share, min_units)
         state.update((standing,))
         if found:
-            yield pd.DataFrame([(key[0], *row) for row in found], columns=SINK_SCHEMA.fieldNames())
+            yield pd.DataFrame(found, columns=SINK_SCHEMA.fieldNames())
     return fn
 
 
@@ -121,7 +149,9 @@ def start_live_alerts(spark: SparkSession, landing: str, sink: str, checkpoint:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     panel = reader.parquet(landing).select("item_id", "obs_date", *_STOCKS, "stored_at")
-    alerts = panel.groupBy("item_id").applyInPandasWithState(
+    # Rows without an item get a bucket of their own: among others they would turn the keys into floats.
+    bucket = F.when(F.col("item_id").isNull(), -1).otherwise(F.pmod(F.xxhash64("item_id"), F.lit(BUCKETS)))
+    alerts = panel.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         _alerts_fn(share, min_units), SINK_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     return (alerts.writeStream.format("parquet").option("path", sink)

@@ -152,3 +152,16 @@ def test_alerts_of_a_long_history_take_little_time():
     found, _ = item_alerts(rows, None, 0.2, 100.0)
     assert len(found) == 4 * n // 2
     assert time.process_time() - started < 5
+
+
+def test_items_of_a_bucket_share_one_call():
+    """There are more items than calls, and each item's alerts are its own, also from a resumed state."""
+    import pandas as pd
+
+    from shelfwatch.streaming.alerts import bucket_alerts
+
+    one = _panel_rows((5, 8, 9.0, 0.0), (6, 8, 9.0, 200.0), (7, 9, 9.0, 500.0))
+    both = pd.concat([one, one.assign(item_id=2 ** 62 + 1, stock_c1=[100.0, 100.0, 900.0])])
+    first, state = bucket_alerts([both[both["stored_at"] < "2026-01-09"]], None, 0.2, 100.0)
+    second, _ = bucket_alerts([both[both["stored_at"] >= "2026-01-09"]], state, 0.2, 100.0)
+    assert [(a[0], a[2].day, a[4]) for a in first + second] == [(1, 6, 200.0), (1, 7, 300.0), (2 ** 62 + 1, 7, 800.0)]
