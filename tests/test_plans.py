@@ -107,3 +107,20 @@ def test_reports_read_and_exchange_the_panel_once_per_side(spark):
     panel_scans = [line for line in plan_text(build_loss_report(ctx)).splitlines()
                    if "FileScan" in line and "own_stock" in line]
     assert len(panel_scans) == 2
+
+
+def test_raw_rows_are_read_in_small_splits(spark, monkeypatch):
+    """Only while the daily rows are made, and the session's own setting returns after a failure too."""
+    import pytest
+
+    from shelfwatch.session import small_splits
+
+    key = "spark.sql.files.maxPartitionBytes"
+    before, seen = spark.conf.get(key), []
+    ctx = RunContext(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(ctx, "_materialise", lambda built, name: seen.append((name, spark.conf.get(key))) or built)
+    ctx.days
+    assert seen == [("days", "16m")] and spark.conf.get(key) == before
+    with pytest.raises(ValueError), small_splits(spark):
+        raise ValueError
+    assert spark.conf.get(key) == before
