@@ -124,3 +124,18 @@ def test_raw_rows_are_read_in_small_splits(spark, monkeypatch):
     with pytest.raises(ValueError), small_splits(spark):
         raise ValueError
     assert spark.conf.get(key) == before
+
+
+def splits_while_stored(spark, monkeypatch, query) -> dict:
+    """Largest split of input files at the time each intermediate table of a query is stored."""
+    seen, store = {}, RunContext._materialise
+    monkeypatch.setattr(RunContext, "_materialise", lambda ctx, built, name: seen.update(
+        {name: spark.conf.get("spark.sql.files.maxPartitionBytes")}) or store(ctx, built, name))
+    query(spark, data_dir("sf0.001"))
+    return seen
+
+
+def test_daily_measures_read_small_splits(spark, monkeypatch):
+    from shelfwatch.plans.panel import median_price_daily
+
+    assert splits_while_stored(spark, monkeypatch, median_price_daily) == {"daily_measures": "16m"}
