@@ -139,3 +139,9 @@ def test_daily_measures_read_small_splits(spark, monkeypatch):
     from shelfwatch.plans.panel import median_price_daily
 
     assert splits_while_stored(spark, monkeypatch, median_price_daily) == {"daily_measures": "16m"}
+
+
+def test_item_texts_read_small_splits(spark, monkeypatch):
+    from shelfwatch.plans.panel import item_text_rollup
+
+    assert splits_while_stored(spark, monkeypatch, item_text_rollup) == {"item_texts": "16m"}
