@@ -145,3 +145,9 @@ def test_item_texts_read_small_splits(spark, monkeypatch):
     from shelfwatch.plans.panel import item_text_rollup
 
     assert splits_while_stored(spark, monkeypatch, item_text_rollup) == {"item_texts": "16m"}
+
+
+def test_uploads_and_feed_are_collapsed_once_in_small_splits(spark, monkeypatch):
+    from shelfwatch.plans.ingest import panel_with_uploads
+
+    assert splits_while_stored(spark, monkeypatch, panel_with_uploads) == {"days_with_uploads": "16m"}
