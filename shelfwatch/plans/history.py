@@ -31,6 +31,8 @@ BACKFILL_SCHEMA = T.StructType([
     T.StructField("duration_days", T.IntegerType()),
     T.StructField("lost_sales", T.DoubleType()),
 ])
+# Restated slices also tell what was done to each row when it was stored.
+RESTATED_SCHEMA = T.StructType([*STORED_PANEL_SCHEMA.fields, T.StructField("change", T.StringType())])
 SLICE_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("obs_date", T.DateType())])
 # Days back from the last run date that a backfill covers by default.
 BACKFILL_DAYS = 6
@@ -49,21 +51,21 @@ def panel_restate(spark: SparkSession, data_dir: str, store: str | None = None)
     'added' or 'kept'.  Without a ``store``, the run starts one from the data folder's stored panel.
     """
     ctx = context(spark, data_dir)
-    slices = SliceStore(spark, store or f"{run_folder(spark, 'panel-restate')}/panel", STORED_PANEL_SCHEMA, "obs_date")
+    slices = SliceStore(spark, store or f"{run_folder(spark, 'panel-restate')}/panel", RESTATED_SCHEMA, "obs_date")
     if store is None:
         snapshot = ctx.table("panel_store")
-        slices.replace(snapshot, _dates(snapshot, "obs_date"))
-    before = slices.read()
+        slices.replace(snapshot.withColumn("change", F.lit("kept")), _dates(snapshot, "obs_date"))
+    before = slices.read().drop("change")
     fresh = restating.on_dates(ctx.panel, _dates(slices.current().filter("rows > 0"), "obs_date"))
     path = f"{run_folder(spark, 'restated')}/rows"
-    restating.restated_rows(before, fresh, ctx.feed).write.parquet(path)
+    restating.restated_rows(before, fresh, ctx.feed).write.option("compression", "zstd").parquet(path)
     changed = spark.read.parquet(path)
     touched = _dates(changed, "obs_date")
-    kept = restating.on_dates(before, touched).join(changed, restating.KEYS, "left_anti")
-    slices.replace(kept.unionByName(changed.drop("change").withColumn("stored_at", F.localtimestamp())), touched)
-    return (slices.read().join(changed.select(*restating.KEYS, "change"), restating.KEYS, "left")
-            .withColumn("change", F.coalesce("change", F.lit("kept")))
-            .select(*STORED_PANEL_SCHEMA.fieldNames(), "change"))
+    kept = restating.on_dates(before, touched).join(changed.select(restating.KEYS), restating.KEYS, "left_anti")
+    slices.replace(kept.withColumn("change", F.lit("kept"))
+                   .unionByName(changed.withColumn("stored_at", F.localtimestamp())), touched)
+    # Slices that this run did not touch still hold what an earlier one did.
+    return slices.read().withColumn("change", F.when(F.col("obs_date").isin(*touched), F.col("change")).otherwise("kept"))
 
 
 def past_reports(ctx: RunContext, run_dates: list[dt.date]) -> DataFrame:

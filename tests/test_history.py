@@ -69,6 +69,13 @@ def test_restating_again_changes_nothing(spark, tmp_path):
     assert sorted(target.current().collect()) == sorted(versions)
 
 
+def test_restated_panel_is_read_without_joining_it_again(spark):
+    """What was done to each row is stored with it; the one join looks up each day's version."""
+    restated = history.panel_restate(spark, data_dir("sf0.001"))
+    assert restated._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert {r[0] for r in restated.select("change").distinct().collect()} >= {"replaced", "kept"}
+
+
 def test_rows_loaded_after_they_were_stored(spark):
     fresh = panel(spark, series(1, days("2026-01-05", 3), [1, 2, 3]) + series(2, days("2026-01-05", 1), [4]))
     stored_at = dt.datetime(2026, 1, 8)
