@@ -31,7 +31,8 @@ from pyspark.sql.utils import AnalysisException
 from ..config import BIG_STOCK, DEFAULT_CUTOFF, MAX_GAP_ROWS, MEASURE_COLUMNS, PRICE_COLUMNS, SMALL_STOCK
 from ..functions.columns import weekday
 from ..operators.cleaning import (PANEL_COLUMNS, active_after_cutoff, business_days, counted_rows, daily_measures,
-                                  first_seen_texts, repair_stock_gaps, texts_by_item)
+                                  day_texts, first_seen_texts, repair_stock_gaps, spread_texts, texts_by_item)
+from ..session import small_splits
 from ..sources.slices import SliceStore
 from ..sources.stores import append_dates, stored_dates
 from ..sources.tables import FEED_SCHEMA, is_absent
@@ -165,14 +166,18 @@ def append_batch(batch: DataFrame, batch_id: int, raw_store: str, panel_store: s
 
     rows = counted_rows(read_days(spark, raw_store, touched, "obs_day"), cutoff)
     path = f"{state}/collapsed/{uuid.uuid4().hex}"
-    daily_measures(rows).write.parquet(path)
-    collapsed = spark.read.schema(DAY_SCHEMA).parquet(path)
+    # Measures and texts come from one pass over the raw rows.
+    built = daily_measures(rows, day_texts())
+    with small_splits(spark):
+        built.write.option("compression", "zstd").parquet(path)
+    stored = spark.read.schema(built.schema).parquet(path)
+    collapsed = stored.select(*DAY_SCHEMA.fieldNames())
     held = {r["obs_date"] for r in days.current().filter("rows > 0").collect()}
     held |= {r["obs_date"] for r in collapsed.select("obs_date").distinct().collect()}
     dates = spark.createDataFrame([(d,) for d in held], "obs_date date")
     known = sorted(r["obs_date"] for r in business_days(dates, holidays).collect())
     if now is None or now["batch_id"] != batch_id:
-        texts = (states.texts(before).unionByName(first_seen_texts(rows))
+        texts = (states.texts(before).unionByName(first_seen_texts(spread_texts(stored)))
                  .groupBy("item_id", "kind", "value").agg(F.min("first_ts").alias("first_ts")))
         states.record(batch_id, items_after(states.items(before), days.read(touched), collapsed, holidays),
                       texts, settled_until(known))

@@ -75,6 +75,20 @@ def test_panel_stream_equals_cleaning_everything_known_at_each_batch(spark, tmp_
     assert len(got) > 200 and got == expected
 
 
+def test_a_batch_collapses_its_raw_rows_once(spark, tmp_path, monkeypatch):
+    """The item's texts come from the stored days, not from a second pass over the raw rows."""
+    from shelfwatch.streaming import panel as stream
+
+    plans, real = [], stream.first_seen_texts
+    monkeypatch.setattr(stream, "first_seen_texts", lambda rows: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or real(rows))
+    row = {"obs_ts": MONDAY, "item_id": 1, "sku_code": "1", "own_stock": 5.0, "loaded_at": MONDAY}
+    raw, store, state = (str(tmp_path / p) for p in ("raw", "panel", "state"))
+    append_batch(feed(spark, [row]), 0, raw, store, state,
+                 spark.createDataFrame([], "holiday_date date, kind string"))
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def _panel_rows(*rows):
     """Rows of one item from (day, stored on, own stock, stock of c1)."""
     return pd.DataFrame([{"item_id": 1, "obs_date": dt.date(2026, 1, day), "own_stock": own,
