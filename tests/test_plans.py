@@ -151,3 +151,10 @@ def test_uploads_and_feed_are_collapsed_once_in_small_splits(spark, monkeypatch)
     from shelfwatch.plans.ingest import panel_with_uploads
 
     assert splits_while_stored(spark, monkeypatch, panel_with_uploads) == {"days_with_uploads": "16m"}
+
+
+def test_new_rows_are_stored_twice_but_worked_out_once(spark):
+    from shelfwatch.plans.reporting import with_new_section
+
+    loss = build_loss_report(RunContext(spark, data_dir("sf0.001")))
+    assert plan_text(with_new_section(loss)).count("FileScan") == plan_text(loss).count("FileScan")
