@@ -158,3 +158,11 @@ def test_new_rows_are_stored_twice_but_worked_out_once(spark):
 
     loss = build_loss_report(RunContext(spark, data_dir("sf0.001")))
     assert plan_text(with_new_section(loss)).count("FileScan") == plan_text(loss).count("FileScan")
+
+
+def test_the_panel_by_date_is_stored_compactly(spark, tmp_path):
+    from shelfwatch.plans.panel import clean_panel_run
+
+    clean_panel_run(spark, data_dir("sf0.001"), str(tmp_path))
+    files = list((tmp_path / "panel").glob("obs_date=*/*.parquet"))
+    assert files and all(".zstd." in file.name for file in files)
