@@ -166,3 +166,11 @@ def test_the_panel_by_date_is_stored_compactly(spark, tmp_path):
     clean_panel_run(spark, data_dir("sf0.001"), str(tmp_path))
     files = list((tmp_path / "panel").glob("obs_date=*/*.parquet"))
     assert files and all(".zstd." in file.name for file in files)
+
+
+def test_the_audit_exchanges_daily_rows_once(spark):
+    from shelfwatch.operators.quality import cleaning_audit
+
+    ctx = RunContext(spark, data_dir("sf0.001"))
+    text = plan_text(cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff, ctx.days))
+    assert text.count("Exchange hashpartitioning(item_id#") == 1
