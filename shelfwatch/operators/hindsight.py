@@ -32,27 +32,43 @@ def seen_on(rows: DataFrame, run_dates: list[dt.date], since: Column | None = No
     return as_run_items(rows.withColumn("_run", F.explode(seen)))
 
 
-def feed_as_known(feed: DataFrame, run_dates: list[dt.date], cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """Item-days that a run knew otherwise than today, and their feed rows loaded in time, both by run.
+def _counted(feed: DataFrame, cutoff: str) -> DataFrame:
+    return C.active_after_cutoff(feed, cutoff).filter(F.col("item_id").isNotNull()).withColumn("obs_date", F.to_date("obs_ts"))
+
+
+def changed_days(feed: DataFrame, run_dates: list[dt.date], cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Item-days that a run (``_run``) knew otherwise than today.
 
     Only rows loaded after the first run can make a difference, so few item-days are compared.
     """
-    rows = C.active_after_cutoff(feed, cutoff).filter(F.col("item_id").isNotNull()).withColumn("obs_date", F.to_date("obs_ts"))
-    late = (rows.filter(F.col("loaded_at") >= F.lit(run_dates[0] + dt.timedelta(days=LOADED_DAYS)).cast("timestamp_ntz"))
+    late = (_counted(feed, cutoff)
+            .filter(F.col("loaded_at") >= F.lit(run_dates[0] + dt.timedelta(days=LOADED_DAYS)).cast("timestamp_ntz"))
             .groupBy(*KEYS).agg(F.to_date(F.max("loaded_at")).alias("_loaded")))
     dates = F.array(*[F.lit(d) for d in run_dates])
-    changed = late.withColumn("_run", F.explode(F.filter(dates, lambda d: (d >= F.col("obs_date")) & (
+    return late.withColumn("_run", F.explode(F.filter(dates, lambda d: (d >= F.col("obs_date")) & (
         F.date_add(d, LOADED_DAYS) <= F.col("_loaded"))))).drop("_loaded")
-    known = rows.join(changed, KEYS).filter(F.to_date("loaded_at") < F.date_add("_run", LOADED_DAYS))
-    return as_run_items(changed), as_run_items(known.drop("obs_date"))
+
+
+def feed_as_known(feed: DataFrame, changed: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The feed rows of changed item-days that each run had loaded in time."""
+    # At most one date per calendar day.  Rows of all others stay out of the join, and so of its exchange.
+    dates = [r[0] for r in changed.select("obs_date").distinct().collect()]
+    known = (_counted(feed, cutoff).filter(F.col("obs_date").isin(*dates)).join(changed, KEYS)
+             .filter(F.to_date("loaded_at") < F.date_add("_run", LOADED_DAYS)))
+    return as_run_items(known.drop("obs_date"))
 
 
 def days_as_known(collapsed: DataFrame, changed: DataFrame, known: DataFrame, run_dates: list[dt.date],
                   cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The daily collapse as each run had it, of the items that have changed since."""
-    again = C.daily_measures(C.counted_rows(known, cutoff)).withColumn("weekday", F.weekday("obs_date"))
-    return (seen_on(collapsed, run_dates, F.col("obs_date")).join(changed.select("item_id").distinct(), "item_id", "left_semi")
-            .join(changed, KEYS, "left_anti").unionByName(again, allowMissingColumns=True))
+    again = C.daily_measures(C.counted_rows(known, cutoff)).select(*collapsed.columns)
+    # An item's changes come as one array, so its days meet them before they are repeated per run.
+    changes = changed.groupBy("item_id").agg(F.collect_set(F.struct("_run", "obs_date")).alias("_changes"))
+    runs = F.filter(F.array(*[F.lit(d) for d in run_dates]), lambda d: (
+        d >= F.col("obs_date")) & F.exists("_changes", lambda c: c["_run"] == d)
+        & ~F.exists("_changes", lambda c: (c["_run"] == d) & (c["obs_date"] == F.col("obs_date"))))
+    unchanged = collapsed.join(changes, "item_id").withColumn("_run", F.explode(runs)).drop("_changes")
+    return as_run_items(unchanged).unionByName(again)
 
 
 def standings(panel: DataFrame, demand: DataFrame) -> DataFrame:
@@ -64,9 +80,10 @@ def standings(panel: DataFrame, demand: DataFrame) -> DataFrame:
 
 def verdicts(now: DataFrame, then: DataFrame, changed: DataFrame) -> DataFrame:
     """Items on either list with the verdict; an item that has not changed stood then as it does now."""
+    changed = as_run_items(changed.select("item_id", "_run").distinct())
     both = (now.select("item_id", F.col("own").alias("own_now"), F.col("listed").alias("_now"))
             .join(then.select("item_id", "own", "listed"), "item_id", "left")
-            .join(changed.select("item_id", F.lit(True).alias("_changed")).distinct(), "item_id", "left"))
+            .join(changed.select("item_id", F.lit(True).alias("_changed")), "item_id", "left"))
     same = F.col("_changed").isNull()
     on_then = F.when(same, F.col("_now")).otherwise(F.coalesce("listed", F.lit(False)))
     return (both.withColumn("_then", on_then).filter(F.col("_then") | F.col("_now"))

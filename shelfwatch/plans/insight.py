@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import MEASURE_COLUMNS
 from ..operators import cleaning, hindsight, service
 from ..operators import forecast as forecasting
 from ..session import run_folder
 from ..sources.slices import SliceStore
-from ..sources.tables import PANEL_SCHEMA
 from .context import context
 
 FORECAST_SCHEMA = T.StructType([
@@ -70,13 +70,13 @@ def report_accuracy(spark: SparkSession, data_dir: str, first: dt.date | None =
     folder = run_folder(spark, "report-accuracy")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = [f.name for f in PANEL_SCHEMA.fields if f.dataType == T.StringType()]
-    days = ctx.days.drop("texts", "repeats").withColumns({c: F.lit(None).cast("string") for c in texts})
-    changed, known = hindsight.feed_as_known(ctx.feed, run_dates, ctx.cutoff)
-    changed = stored(changed, "changed")
+    # The lists are made of stocks alone, and each run's days are stored and exchanged.
+    days = ctx.days.select(*cleaning.DAY_KEYS, *MEASURE_COLUMNS)
+    changed = stored(hindsight.changed_days(ctx.feed, run_dates, ctx.cutoff), "changed")
+    known = hindsight.feed_as_known(ctx.feed, changed, ctx.cutoff)
     then = hindsight.days_as_known(days, changed, known, run_dates, ctx.cutoff)
     demand = hindsight.seen_on(ctx.demand, run_dates)
     now, then = (hindsight.standings(stored(cleaning.panel_from_collapsed(rows, ctx.holidays), name), demand)

@@ -174,3 +174,33 @@ def test_the_audit_exchanges_daily_rows_once(spark):
     ctx = RunContext(spark, data_dir("sf0.001"))
     text = plan_text(cleaning_audit(ctx.feed, ctx.holidays, ctx.cutoff, ctx.days))
     assert text.count("Exchange hashpartitioning(item_id#") == 1
+
+
+def test_latest_rows_are_aggregated_unsorted(spark):
+    from shelfwatch.operators.episodes import current_stockouts
+
+    ctx = RunContext(spark, data_dir("sf0.001"))
+    text = plan_text(current_stockouts(ctx.panel, ctx.work_date, ctx.demand.limit(0)))
+    lines = text.splitlines()
+    assert [i for i, line in enumerate(lines) if "FileScan" in line and "own_stock" in line]
+    for i, line in enumerate(lines):
+        if "FileScan" in line and "own_stock" in line:
+            above = next(x for x in reversed(lines[:i]) if "Aggregate" in x or "Exchange" in x or "Sort" in x)
+            assert "HashAggregate" in above
+
+
+def test_past_lists_join_only_the_feed_rows_of_changed_dates(spark):
+    import datetime as dt
+
+    from helpers import feed
+    from shelfwatch.operators import hindsight
+
+    day, late = dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 9)
+    row = {"item_id": 1, "obs_ts": day, "loaded_at": day, "own_stock": 1.0}
+    rows = feed(spark, [row, {**row, "own_stock": 2.0, "loaded_at": late},
+                        {**row, "obs_ts": day - dt.timedelta(days=1)}])
+    changed = hindsight.changed_days(rows, [day.date()])
+    assert [(r.item_id, r.obs_date, r._run) for r in changed.collect()] == [(1, day.date(), day.date())]
+    known = hindsight.feed_as_known(rows, changed)
+    assert [r.own_stock for r in known.collect()] == [1.0]
+    assert "2026-01-05" in plan_text(known)
